@@ -28,6 +28,35 @@ def _num_partitions(df: DataFrame, rows_per_partition: int = 4_000_000) -> int:
     return max(1, base)
 
 
+def _ranged(df: DataFrame, order: list[Column | str], num_partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, checkpointed so partition and place are fixed.
+
+    Adds ``_pid`` (partition) and ``_local`` (0-based place within it).
+    """
+    checkpoint_dir(df.sparkSession)
+    n_parts = num_partitions or _num_partitions(df)
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = (df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
+              .withColumn("_pid", F.spark_partition_id()))
+    ranged = ranged.checkpoint(eager=True)
+    return ranged.withColumn("_local", F.monotonically_increasing_id() - (F.col("_pid").cast("long") * (1 << 33)))
+
+
+def _partition_offsets(local: DataFrame, sum_cols: list[str]) -> DataFrame:
+    """Per partition: rows and column totals of all earlier partitions, plus grand totals.
+
+    One row per partition, so the result is safe to broadcast.
+    """
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(F.lit(1))
+    cols = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"), F.sum("_n").over(whole).alias("_total")]
+    for c in sum_cols:
+        cols.append(F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_off_{c}"))
+        cols.append(F.sum(f"_t_{c}").over(whole).alias(f"total_{c}"))
+    return sizes.select("_pid", *cols)
+
+
 def global_index(df: DataFrame, order: list[Column | str], idx_col: str = "idx",
                  num_partitions: int | None = None) -> tuple[DataFrame, Column]:
     """0-based position of every row in ``order`` (ties broken by the order's last columns).
@@ -40,23 +69,33 @@ def global_index(df: DataFrame, order: list[Column | str], idx_col: str = "idx",
 
     Returns the indexed frame and a column holding the total row count.
     """
-    checkpoint_dir(df.sparkSession)
-    n_parts = num_partitions or _num_partitions(df)
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(n_parts, *cols).sortWithinPartitions(*cols)
-              .withColumn("_pid", F.spark_partition_id()))
-    ranged = ranged.checkpoint(eager=True)
-    local = ranged.withColumn("_local", F.monotonically_increasing_id() - (F.col("_pid").cast("long") * (1 << 33)))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"),
-                           F.sum("_n").over(Window.partitionBy(F.lit(1))).alias("_total"))
+    local = _ranged(df, order, num_partitions)
+    offsets = _partition_offsets(local, [])
     out = (local.join(F.broadcast(offsets), "_pid")
            .withColumn(idx_col, (F.col("_off") + F.col("_local")).cast("long"))
            .drop("_pid", "_local", "_off"))
     return out, F.col("_total")
 
 
+def running_totals(df: DataFrame, order: list[Column | str], sum_cols: list[str], idx_col: str = "idx",
+                   num_partitions: int | None = None) -> DataFrame:
+    """Inclusive running sums ``cum_<c>`` of ``sum_cols`` in ``order``, with position and totals.
+
+    Same layout as ``global_index``: running sums within each range partition,
+    plus the totals of earlier partitions. Adds ``idx``, ``_total`` and ``total_<c>``.
+    """
+    local = _ranged(df, order, num_partitions)
+    w = Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    local_cum = local.select("*", *[F.sum(c).over(w).alias(f"_lc_{c}") for c in sum_cols])
+    offsets = _partition_offsets(local, sum_cols)
+    out = local_cum.join(F.broadcast(offsets), "_pid").withColumn(
+        idx_col, (F.col("_off") + F.col("_local")).cast("long"))
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_lc_{c}"))
+    drop = ["_pid", "_local", "_off"] + [f"_lc_{c}" for c in sum_cols] + [f"_off_{c}" for c in sum_cols]
+    return out.drop(*drop)
+
+
 def dense_index(df: DataFrame, key: str, idx_col: str = "idx") -> DataFrame:
     """Consecutive 0-based ids for the distinct values of ``key`` in ascending order."""
     distinct = df.select(key).distinct()

@@ -46,9 +46,20 @@ def rows_of(df, digits=6):
     return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_key)
 
 
-def assert_same_rows(spark_df, duck_rows, digits=6):
-    got = rows_of(spark_df, digits)
-    want = sorted((tuple(_norm(v, digits) for v in r) for r in duck_rows), key=_key)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_df, duck_rows, digits=6, tol=1e-6):
+    """Same multiset of rows; floats compared with a tolerance after sorting on rounded values."""
+    raw_got = [tuple(_norm(v, 12) for v in r) for r in spark_df.collect()]
+    raw_want = [tuple(_norm(v, 12) for v in r) for r in duck_rows]
+    assert len(raw_got) == len(raw_want), f"row count {len(raw_got)} != {len(raw_want)}"
+    got = sorted(raw_got, key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
+    want = sorted(raw_want, key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w, tol), f"{g} != {w}"
