@@ -10,8 +10,9 @@ step a model stops once ||w_new - w_old|| < tol * max(||w_new||, 1).
 
 Several models (a parameter grid) advance together: each step is one pass over
 the cached rows computing every still-running model's gradient, so a sweep of
-k settings costs as many passes as its longest run, not k times that. Only
-weight vectors (model-sized) come back to the driver.
+k settings costs as many passes as its longest run, not k times that. A row's
+gradient is one array expression, summed element-wise by ``Summarizer`` with
+partial sums per task; only weight vectors (model-sized) reach the driver.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+
 from tessera.operators.vectors import dot_literal
 
 
@@ -46,6 +50,16 @@ class GDResult:
     history: list = field(default_factory=list)
 
 
+def array_dot(x: Column, w) -> Column:
+    """x . w with the weights as one literal array (compact code for wide vectors)."""
+    w_arr = F.array(*[F.lit(float(v)) for v in w])
+    return F.aggregate(F.zip_with(x, w_arr, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def _scaled_by(coef: Column):
+    return lambda v: v * coef
+
+
 def _coef(loss: str, margin: Column, y: Column) -> Column:
     """Per-row scalar c such that the row's gradient is c * x."""
     if loss == "logistic":
@@ -75,12 +89,13 @@ def run_gd(df: DataFrame, features: str, label: str, d: int, configs: list[GDCon
                 break
             aggs = []
             for m in active:
-                coef = _coef(configs[m].loss, dot_literal(F.col("x"), ws[m]), F.col("y"))
-                aggs.extend(F.sum(coef * F.col("x")[j]).alias(f"g{m}_{j}") for j in range(d))
+                coef = _coef(configs[m].loss, array_dot(F.col("x"), ws[m]), F.col("y"))
+                grad = array_to_vector(F.transform("x", _scaled_by(coef)))
+                aggs.append(Summarizer.sum(grad).alias(f"g{m}"))
             row = data.agg(*aggs).first()
             for m in active:
                 c = configs[m]
-                g = np.array([row[f"g{m}_{j}"] or 0.0 for j in range(d)])
+                g = row[f"g{m}"].toArray() if row[f"g{m}"] is not None else np.zeros(d)
                 if c.reduce == "mean":
                     g = g / max(n, 1)
                 eta = c.step / np.sqrt(t) if c.decay else c.step
