@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.agents import AGENT_FIELDS, classify_agent, ua_id
+from tessera.functions.agents import AGENT_FIELDS, ua_id, with_agent_attributes
 from tessera.functions.ids import stable_id
 from tessera.functions.query_args import device_pairs, first_present, parse_field_spec, tag_pairs
 from tessera.functions.text import part, split_keep_inner, split_nonempty
@@ -59,29 +59,35 @@ def compact_time(iso_time: Column) -> Column:
     return F.translate(F.substring(iso_time, 1, TIME_LENGTH), "T-:", " ")
 
 
-def visitor_key(fields: Column) -> Column:
-    """Struct ``(visitor_key, key_source)`` of one valid hit's fields."""
-    pairs = device_pairs(part(fields, 5), part(fields, 6))
+def with_visitor_key(df: DataFrame, fields: str = "fields") -> DataFrame:
+    """Add ``visitor_key`` and ``key_source`` for valid hits' fields.
+
+    Each intermediate (argument pairs, ranked pairs, best rank, chosen pair) is
+    its own projection, so the array functions run once per line.
+    """
+    f = F.col(fields)
     prio = F.array(*[F.lit(k) for k in VISITOR_KEYS])
-    ranked = F.filter(
-        F.transform(pairs, lambda p: F.struct(F.array_position(prio, p["k"]).alias("r"), p["k"].alias("k"),
-                                              p["v"].alias("v"))),
-        lambda x: x["r"] > 0)
-    best = F.array_min(F.transform(ranked, lambda x: x["r"]))
-    chosen = F.try_element_at(F.filter(ranked, lambda x: x["r"] == best), F.lit(-1))
-    value = chosen["v"]
-    cookie = part(fields, 10)
-    blank = value.isNull() | value.rlike(r"^\s*$")
-    key = (F.when(~blank, value).when(cookie != "", cookie)
-           .otherwise(F.concat(part(fields, 2), F.lit("#"), part(fields, 8))))
-    source = (F.when(~blank, chosen["k"]).when(cookie != "", F.lit("cookie"))
+    staged = (df.withColumn("_pairs", device_pairs(part(f, 5), part(f, 6)))
+              .withColumn("_ranked", F.filter(
+                  F.transform("_pairs", lambda p: F.struct(F.array_position(prio, p["k"]).alias("r"),
+                                                           p["k"].alias("k"), p["v"].alias("v"))),
+                  lambda x: x["r"] > 0))
+              .withColumn("_best", F.array_min(F.transform("_ranked", lambda x: x["r"]))))
+    staged = staged.withColumn("_chosen", F.try_element_at(F.filter("_ranked", lambda x: x["r"] == F.col("_best")),
+                                                           F.lit(-1)))
+    staged = staged.withColumn("_blank", F.col("_chosen.v").isNull() | F.col("_chosen.v").rlike(r"^\s*$"))
+    cookie = part(f, 10)
+    key = (F.when(~F.col("_blank"), F.col("_chosen.v")).when(cookie != "", cookie)
+           .otherwise(F.concat(part(f, 2), F.lit("#"), part(f, 8))))
+    source = (F.when(~F.col("_blank"), F.col("_chosen.k")).when(cookie != "", F.lit("cookie"))
               .otherwise(F.lit("address_agent")))
-    return F.struct(key.alias("visitor_key"), source.alias("key_source"))
+    return (staged.withColumn("visitor_key", key).withColumn("key_source", source)
+            .drop("_pairs", "_ranked", "_best", "_chosen", "_blank"))
 
 
 def resolve_visitors(valid: DataFrame) -> DataFrame:
-    return valid.select("file_name", "line_no", visitor_key(F.col("fields")).alias("v")).select(
-        "file_name", "line_no", "v.visitor_key", "v.key_source")
+    return with_visitor_key(valid.select("file_name", "line_no", "fields")).select(
+        "file_name", "line_no", "visitor_key", "key_source")
 
 
 def track_ad_hits(valid: DataFrame) -> DataFrame:
@@ -91,20 +97,18 @@ def track_ad_hits(valid: DataFrame) -> DataFrame:
     the rules are pure expressions, so per-line evaluation avoids shuffling the
     largest table by a key where one value holds a tenth of all rows.
     """
-    attrs = classify_agent(part(F.col("fields"), 8))
-    return valid.select(
-        "file_name", "line_no",
-        compact_time(part(F.col("fields"), 0)).alias("daytime"),
-        ua_id(attrs).alias("ua_id"),
-        stable_id(visitor_key(F.col("fields"))["visitor_key"]).alias("visitor_id"),
-        attrs["catalog"].alias("catalog"),
-    )
+    staged = with_visitor_key(valid.select("file_name", "line_no", "fields"))
+    staged = with_agent_attributes(staged, part(F.col("fields"), 8), "a")
+    staged = staged.select("file_name", "line_no", compact_time(part(F.col("fields"), 0)).alias("daytime"), "a",
+                           "visitor_key")
+    return staged.select("file_name", "line_no", "daytime", ua_id(F.col("a")).alias("ua_id"),
+                         stable_id(F.col("visitor_key")).alias("visitor_id"), F.col("a.catalog").alias("catalog"))
 
 
 def agent_attributes(valid: DataFrame) -> DataFrame:
     """Distinct agents of valid hits with their eight attributes (classified once per agent)."""
     agents = valid.select(part(F.col("fields"), 8).alias("agent")).distinct()
-    return agents.select("agent", classify_agent(F.col("agent")).alias("a")).select(
+    return with_agent_attributes(agents, F.col("agent"), "a").select(
         "agent", *[F.col("a")[n].alias(n) for n in AGENT_FIELDS])
 
 
@@ -180,8 +184,8 @@ def tag_log_profiles(tag_log: DataFrame, spec: str = TAG_SPEC, names=("mobile",
     """Distinct (query fields, eight client attributes) of valid tag lines."""
     valid = tag_lines(tag_log).where("valid")
     agent = F.translate(part(F.col("tokens"), 11), "+", " ")
-    df = valid.select(*query_fields(part(F.col("tokens"), 7), spec, list(names)),
-                      classify_agent(agent).alias("a"))
+    df = valid.select(*query_fields(part(F.col("tokens"), 7), spec, list(names)), agent.alias("agent"))
+    df = with_agent_attributes(df, F.col("agent"), "a")
     return df.select(*names, *[F.col("a")[n].alias(n) for n in AGENT_FIELDS]).distinct()
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tessera.operators import logs
 from tessera.operators.dimension_merge import run_daily_merge
-from tessera.session import fresh_dir, table
+from tessera.session import fresh_dir, spread, table
 
 
 def _ad_log(spark, root):
-    return table(spark, root, "ad_log").select("file_name", "line_no", "line")
+    return spread(table(spark, root, "ad_log").select("file_name", "line_no", "line"))
 
 
 def ad_line_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -94,16 +94,16 @@ def skewed_agent_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_query_fields(spark: SparkSession, root: str) -> DataFrame:
-    return logs.tag_query_fields(table(spark, root, "tag_log"))
+    return logs.tag_query_fields(spread(table(spark, root, "tag_log")))
 
 
 def tag_log_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return logs.tag_log_profiles(table(spark, root, "tag_log"))
+    return logs.tag_log_profiles(spread(table(spark, root, "tag_log")))
 
 
 def tag_log_profiles_job(spark: SparkSession, root: str, out_dir: str) -> dict:
     """Reject lines without 15 fields and write distinct profiles as tab-joined text."""
-    lines = logs.tag_lines(table(spark, root, "tag_log"))
+    lines = logs.tag_lines(spread(table(spark, root, "tag_log")))
     lines.where("NOT valid").select("file_name", "line_no", "line").write.mode("overwrite").parquet(
         f"{out_dir}/rejects")
     prof = tag_log_profiles(spark, root)
@@ -112,7 +112,7 @@ def tag_log_profiles_job(spark: SparkSession, root: str, out_dir: str) -> dict:
 
 
 def access_log_stats(spark: SparkSession, root: str) -> DataFrame:
-    return logs.access_log_stats(table(spark, root, "access_log"))
+    return logs.access_log_stats(spread(table(spark, root, "access_log")))
 
 
 def access_log_stats_job(spark: SparkSession, root: str, out_dir: str) -> str:

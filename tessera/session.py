@@ -21,6 +21,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Parsed log columns are large expressions; inferring constraints from them on
+    # joins copies them into many filters and can exhaust the driver while planning.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.driver.memory": "4g",
 }
 
 
@@ -75,3 +79,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table(spark: SparkSession, root: str, name: str):
     """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def spread(df):
+    """Spread rows over the cluster when the scan gives fewer partitions than cores.
+
+    Few, unsplittable inputs (one row group, gzip text) would otherwise parse on
+    a handful of tasks. Large inputs already arrive in many splits and pass
+    through untouched, so no shuffle is added where it is not needed.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.agents import AGENT_FIELDS, classify_agent, ua_id
+from tessera.functions.agents import AGENT_FIELDS, ua_id, with_agent_attributes
 from tessera.functions.ids import stable_id
 from tessera.operators import logs
 from tessera.plans import adlog
@@ -30,7 +30,7 @@ AGENT_CASES = [
 
 @pytest.mark.parametrize("agent,attrs,expected_id", AGENT_CASES)
 def test_agent_rules(spark, agent, attrs, expected_id):
-    df = spark.createDataFrame([(agent,)], "agent string").select(classify_agent(F.col("agent")).alias("a"))
+    df = with_agent_attributes(spark.createDataFrame([(agent,)], "agent string"), "agent", "a")
     row = df.select(*[F.col("a")[n] for n in AGENT_FIELDS], ua_id(F.col("a")).alias("id")).first()
     assert list(row)[:8] == attrs
     if expected_id:
