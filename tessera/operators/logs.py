@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.agents import AGENT_FIELDS, ua_id, with_agent_attributes
 from tessera.functions.ids import stable_id
-from tessera.functions.query_args import device_pairs, first_present, parse_field_spec, tag_pairs
+from tessera.functions.query_args import first_present, parse_field_spec, tag_pairs
 from tessera.functions.text import part, split_keep_inner, split_nonempty
 
 AD_FIELD_COUNT = 12
@@ -59,30 +59,39 @@ def compact_time(iso_time: Column) -> Column:
     return F.translate(F.substring(iso_time, 1, TIME_LENGTH), "T-:", " ")
 
 
+def _pair_pattern(key: str) -> str:
+    """A ``,``/``&`` piece that is exactly ``key`` and one value once empty ``=``-parts are dropped."""
+    return rf"(?:^|[,&])=*{key}=+([^=,&]+)=*(?=[,&]|$)"
+
+
 def with_visitor_key(df: DataFrame, fields: str = "fields") -> DataFrame:
     """Add ``visitor_key`` and ``key_source`` for valid hits' fields.
 
-    Each intermediate (argument pairs, ranked pairs, best rank, chosen pair) is
-    its own projection, so the array functions run once per line.
+    Fields 5 and 6 are joined with ',' and read as ','/'&'-separated pieces. The
+    first priority key with a valid piece wins, taking its last such piece; the
+    tests are anchored regular expressions, evaluated in generated code, and the
+    value is extracted only for the winning key.
     """
     f = F.col(fields)
-    prio = F.array(*[F.lit(k) for k in VISITOR_KEYS])
-    staged = (df.withColumn("_pairs", device_pairs(part(f, 5), part(f, 6)))
-              .withColumn("_ranked", F.filter(
-                  F.transform("_pairs", lambda p: F.struct(F.array_position(prio, p["k"]).alias("r"),
-                                                           p["k"].alias("k"), p["v"].alias("v"))),
-                  lambda x: x["r"] > 0))
-              .withColumn("_best", F.array_min(F.transform("_ranked", lambda x: x["r"]))))
-    staged = staged.withColumn("_chosen", F.try_element_at(F.filter("_ranked", lambda x: x["r"] == F.col("_best")),
-                                                           F.lit(-1)))
-    staged = staged.withColumn("_blank", F.col("_chosen.v").isNull() | F.col("_chosen.v").rlike(r"^\s*$"))
+    present = None
+    for i, key in enumerate(VISITOR_KEYS):
+        cond = F.col("_args").rlike(_pair_pattern(key))
+        present = F.when(cond, F.lit(i)) if present is None else present.when(cond, F.lit(i))
+    last = F.array(*[F.lit(r"^.*" + _pair_pattern(k)) for k in VISITOR_KEYS])
+    staged = (df.withColumn("_args", F.concat(part(f, 5), F.lit(","), part(f, 6)))
+              .withColumn("_ki", present.otherwise(F.lit(-1))))
+    staged = staged.withColumn("_kpat", F.when(F.col("_ki") >= 0, F.element_at(last, F.col("_ki") + 1)))
+    raw = F.when(F.col("_kpat").isNotNull(), F.expr("regexp_extract(_args, _kpat, 1)"))
+    staged = staged.withColumn("_kv", F.when(raw.startswith("__") & raw.endswith("__"), F.lit(None)).otherwise(raw))
+    blank = F.col("_kv").isNull() | F.col("_kv").rlike(r"^\s*$")
+    names = F.array(*[F.lit(k) for k in VISITOR_KEYS])
     cookie = part(f, 10)
-    key = (F.when(~F.col("_blank"), F.col("_chosen.v")).when(cookie != "", cookie)
+    key = (F.when(~blank, F.col("_kv")).when(cookie != "", cookie)
            .otherwise(F.concat(part(f, 2), F.lit("#"), part(f, 8))))
-    source = (F.when(~F.col("_blank"), F.col("_chosen.k")).when(cookie != "", F.lit("cookie"))
+    source = (F.when(~blank, F.element_at(names, F.col("_ki") + 1)).when(cookie != "", F.lit("cookie"))
               .otherwise(F.lit("address_agent")))
     return (staged.withColumn("visitor_key", key).withColumn("key_source", source)
-            .drop("_pairs", "_ranked", "_best", "_chosen", "_blank"))
+            .drop("_args", "_ki", "_kpat", "_kv"))
 
 
 def resolve_visitors(valid: DataFrame) -> DataFrame:
