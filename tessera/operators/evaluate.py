@@ -73,6 +73,37 @@ def areas(scored: DataFrame, score: str = "score", label: str = "label", pr_orig
     return curve_areas(threshold_curve(scored, score, label), pr_origin)
 
 
+def points_areas(points, pr_origin: str = "first") -> tuple[float, float]:
+    """ROC and PR trapezoid areas of curve points ``(fpr, recall, precision)`` in descending threshold."""
+    roc, pr = 0.0, 0.0
+    f0, r0, p0 = 0.0, 0.0, None
+    for f, r, p in points:
+        roc += (f - f0) * (r + r0) / 2.0
+        start = (p if pr_origin == "first" else 1.0) if p0 is None else p0
+        pr += (r - r0) * (p + start) / 2.0
+        f0, r0, p0 = f, r, p
+    roc += (1.0 - f0) * (r0 + 1.0) / 2.0
+    return roc, pr
+
+
+def hard_prediction_areas(scored: DataFrame, score: str = "score", label: str = "label",
+                          pr_origin: str = "first") -> tuple[float, float]:
+    """Areas for 0/1 predictions from the four confusion counts (one aggregation, at most two
+    curve points), equal to ``curve_areas`` over the same scores."""
+    cells = scored.groupBy(F.col(score).cast("double").alias("t")).agg(
+        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
+        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg")).collect()
+    if len(cells) > 2:
+        raise ValueError("scores are not 0/1 predictions")
+    P = sum(c.pos for c in cells)
+    N = sum(c.neg for c in cells)
+    points, tp, fp = [], 0, 0
+    for c in sorted(cells, key=lambda c: -c.t):
+        tp, fp = tp + c.pos, fp + c.neg
+        points.append((fp / N if N else 0.0, tp / P if P else 0.0, tp / (tp + fp) if tp + fp else 0.0))
+    return points_areas(points, pr_origin)
+
+
 def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """mse, rmse, mae, r2 = 1 - SSE/SST, explained variance = mean((p - mean y)^2),
     msle over rows with p > -1 and y > -1, rmsle, and the count of rows left out of msle.

@@ -88,11 +88,11 @@ def pagerank_normalized(edges: DataFrame, iters: int = 20, damping: float = 0.9)
     n = verts.count()
     ranks = verts.select("id", "sink", F.lit(1.0 / n).alias("rank"))
     for _ in range(iters):
-        sink_mass = ranks.agg(F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0)).alias("S"))
+        sink_mass = ranks.agg(F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0))).first()[0]
         contrib = _contributions(w_edges, ranks.select("id", "rank"))
-        ranks = (verts.join(contrib, "id", "left").crossJoin(F.broadcast(sink_mass))
+        ranks = (verts.join(contrib, "id", "left")
                  .select("id", "sink", (F.lit((1.0 - damping) / n) +
-                                        F.lit(damping) * (F.col("S") / F.lit(float(n)) +
+                                        F.lit(damping) * (F.lit(float(sink_mass) / n) +
                                                           F.coalesce("c", F.lit(0.0)))).alias("rank")))
         ranks = ranks.checkpoint(eager=True)
     w_edges.unpersist()

@@ -20,6 +20,8 @@ from tessera.session import checkpoint_dir
 
 # Item factors shipped to tasks at once: at most this many items per block.
 ITEM_BLOCK = 200_000
+# Slices of one user's relevant items scored per row.
+REL_CHUNKS = 16
 
 
 def fit_als(ratings: DataFrame, rank: int, max_iter: int = 10, reg: float = 0.01, seed: int = 7,
@@ -56,16 +58,17 @@ def cosine(a, b):
 def nearest_by_cosine(vectors: DataFrame, id_col: str, query_id, k: int) -> DataFrame:
     """The ``k`` rows with highest cosine to the query row's vector, excluding the query by id.
 
-    The query vector is one row, so broadcasting it is safe; the top-k is a
+    The query vector (one row) enters the plan as a literal; the top-k is a
     ``TakeOrderedAndProject``, which keeps k rows per task.
     """
     if k <= 0:
         raise ValueError("k must be positive")
-    q = vectors.where(F.col(id_col) == F.lit(query_id)).select(F.col("features").alias("_q")).limit(1)
-    if q.count() == 0:
+    q = vectors.where(F.col(id_col) == F.lit(query_id)).select("features").limit(1).collect()
+    if not q:
         raise KeyError(f"{query_id!r} not found")
-    scored = (vectors.where(F.col(id_col) != F.lit(query_id)).crossJoin(F.broadcast(q))
-              .select(id_col, cosine(F.col("features"), F.col("_q")).alias("cosine")))
+    q_vec = F.array(*[F.lit(float(x)) for x in q[0]["features"]])
+    scored = (vectors.where(F.col(id_col) != F.lit(query_id))
+              .select(id_col, cosine(F.col("features"), q_vec).alias("cosine")))
     top = scored.orderBy(F.col("cosine").desc(), F.col(id_col).asc()).limit(k)
     return top.withColumn("pos", F.row_number().over(Window.orderBy(F.col("cosine").desc(), F.col(id_col).asc())))
 
@@ -120,7 +123,10 @@ def relevant_item_ranks(user_factors: DataFrame, item_factors: DataFrame, releva
     """
     rel = (relevant.join(item_factors.withColumnRenamed("features", "item_vec"), item_col)
            .join(user_factors, user_col))
-    per_user = rel.groupBy(user_col).agg(F.first("features").alias("features"),
+    # Chunk each user's relevant items by item hash, so no row holds more than a
+    # slice of one heavy user's items.
+    rel = rel.withColumn("_chunk", F.pmod(F.xxhash64(item_col), F.lit(REL_CHUNKS)))
+    per_user = rel.groupBy(user_col, "_chunk").agg(F.first("features").alias("features"),
                                          F.collect_list(item_col).alias("rel_items"),
                                          F.collect_list("item_vec").alias("rel_vecs"))
     schema = T.StructType([T.StructField(user_col, T.LongType()), T.StructField(item_col, T.LongType()),

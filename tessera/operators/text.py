@@ -56,7 +56,7 @@ def vocabulary_profile(docs: DataFrame, text: str = "text", stop_words=STOP_WORD
                        min_count: int = 2) -> DataFrame:
     """(stage, token, n) after each cleaning stage: space, nonword, nodigit, nostop, minlen, mincount."""
     space = token_counts(docs, space_tokens(F.col(text))).withColumn("stage", F.lit("space"))
-    nonword = token_counts(docs, nonword_tokens(F.col(text))).persist()
+    nonword = token_counts(docs, nonword_tokens(F.col(text)))
     t = F.col("token")
     nodigit = nonword.where(~t.rlike("[0-9]"))
     nostop = nodigit.where(~t.isin(*stop_words))

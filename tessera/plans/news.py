@@ -70,13 +70,13 @@ def hashed_term_counts(spark: SparkSession, root: str, n_features: int = N_BUCKE
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """tf x ln((N + 1) / (df + 1)) for every (post, term)."""
     posts = _posts(spark, root)
-    n_docs = posts.agg(F.count(F.lit(1)).alias("N"))
+    n_docs = posts.count()
     tf = (posts.select("path", F.explode(tx.whitespace_tokens(F.col("text"))).alias("term"))
           .groupBy("path", "term").agg(F.count(F.lit(1)).cast("double").alias("tf")))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    weighted = tf.join(broadcast_if_small(df), "term").crossJoin(F.broadcast(n_docs))
+    weighted = tf.join(broadcast_if_small(df), "term")
     return weighted.select("path", "term", "tf",
-                           (F.col("tf") * F.log((F.col("N") + 1) / (F.col("df") + 1))).alias("weight"))
+                           (F.col("tf") * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))).alias("weight"))
 
 
 def corpus_vocabulary(posts: DataFrame, min_count: int = 5) -> DataFrame:

@@ -272,8 +272,8 @@ def with_category_features(pts: DataFrame, levels: list[str], scaled: str, out:
 def _hard_scores(pts: DataFrame, pred) -> tuple[float, float, float]:
     scored = pts.select(pred.alias("score"), "label")
     acc = scored.agg(F.avg((F.col("score") == F.col("label")).cast("double"))).first()[0]
-    a = ev.areas(scored).first()
-    return float(acc), float(a.auc_pr), float(a.auc_roc)
+    roc, pr = ev.hard_prediction_areas(scored)
+    return float(acc), float(pr), float(roc)
 
 
 def page_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:

@@ -99,7 +99,10 @@ def reconcile_copy(source: DataFrame, value: str, path: str) -> DataFrame:
     """Write a text column to ``path``, read it back and compare token totals (both on Spark)."""
     spark = source.sparkSession
     source.select(F.col(value).alias("value")).write.mode("overwrite").text(path)
-    before = source.agg(F.coalesce(F.sum(count_tokens(F.col(value))), F.lit(0)).cast("long").alias("before"))
-    after = spark.read.text(path).agg(F.coalesce(F.sum(count_tokens(F.col("value"))), F.lit(0)).cast("long")
-                                      .alias("after"))
-    return before.crossJoin(after).withColumn("agree", F.col("before") == F.col("after"))
+    sides = (source.select(F.lit("before").alias("side"), F.col(value).alias("value"))
+             .unionByName(spark.read.text(path).select(F.lit("after").alias("side"), "value")))
+    n = count_tokens(F.col("value"))
+    totals = sides.agg(
+        F.coalesce(F.sum(F.when(F.col("side") == "before", n)), F.lit(0)).cast("long").alias("before"),
+        F.coalesce(F.sum(F.when(F.col("side") == "after", n)), F.lit(0)).cast("long").alias("after"))
+    return totals.withColumn("agree", F.col("before") == F.col("after"))

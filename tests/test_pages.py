@@ -98,6 +98,8 @@ def test_curve_area_examples(spark):
     assert a.auc_pr == pytest.approx(0.5140297193, abs=1e-9)
     a = ev.areas(df, pr_origin="one").first()
     assert a.auc_pr == pytest.approx(0.7567586294, abs=1e-9)
+    assert ev.hard_prediction_areas(df) == pytest.approx((0.5014181143, 0.5140297193), abs=1e-9)
+    assert ev.hard_prediction_areas(df, pr_origin="one")[1] == pytest.approx(0.7567586294, abs=1e-9)
 
 
 def test_regression_metrics_example(spark):
