@@ -26,16 +26,30 @@ VISITOR_KEYS = ["m2", "m1c", "m1a", "m9b", "m9", "m2a", "uuid", "m1", "m3", "m1b
 # Ad log
 # ---------------------------------------------------------------------------
 
+def field_count(line: Column, sep: str = "\t") -> Column:
+    """Fields of ``line`` split on ``sep`` with trailing empty fields dropped, counted without splitting:
+    an empty line has one field, a line of separators none."""
+    stripped = F.regexp_replace(line, f"(?:{sep})+$", "")
+    seps = F.length(stripped) - F.length(F.translate(stripped, sep, ""))
+    return F.when(line == "", F.lit(1)).when(stripped == "", F.lit(0)).otherwise(seps + 1)
+
+
 def split_ad_lines(ad_log: DataFrame) -> DataFrame:
-    """Add ``fields``, ``n_fields``, ``reason`` and ``valid`` to ad log rows."""
-    fields = split_keep_inner("line", "\t")
-    df = ad_log.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
+    """Add ``n_fields``, ``reason`` and ``valid`` to ad log rows, then ``fields`` (the split line).
+
+    Validity needs only counts and the first field's length, so it is decided
+    without building the field array; filters on ``valid`` therefore do not
+    repeat the split.
+    """
+    line = F.col("line")
+    df = ad_log.withColumn("n_fields", field_count(line))
     reason = (
-        F.when(F.col("line") == "", F.lit("empty"))
+        F.when(line == "", F.lit("empty"))
         .when(F.col("n_fields") != AD_FIELD_COUNT, F.lit("field_count"))
-        .when(F.length(part(F.col("fields"), 0)) < TIME_LENGTH, F.lit("short_time"))
+        .when(F.length(F.substring_index(line, "\t", 1)) < TIME_LENGTH, F.lit("short_time"))
     )
-    return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    df = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return df.withColumn("fields", split_keep_inner("line", "\t"))
 
 
 def validate_ad_lines(ad_log: DataFrame) -> DataFrame:
@@ -75,7 +89,7 @@ def with_visitor_key(df: DataFrame, fields: str = "fields") -> DataFrame:
     f = F.col(fields)
     present = None
     for i, key in enumerate(VISITOR_KEYS):
-        cond = F.col("_args").rlike(_pair_pattern(key))
+        cond = F.col("_args").contains(f"{key}=") & F.col("_args").rlike(_pair_pattern(key))
         present = F.when(cond, F.lit(i)) if present is None else present.when(cond, F.lit(i))
     last = F.array(*[F.lit(r"^.*" + _pair_pattern(k)) for k in VISITOR_KEYS])
     staged = (df.withColumn("_args", F.concat(part(f, 5), F.lit(","), part(f, 6)))

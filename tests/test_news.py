@@ -32,6 +32,15 @@ def test_sample_is_repeatable(spark, root):
     assert abs(a.count() - 0.3 * n) <= 3 * (0.3 * n) ** 0.5
 
 
+def test_text_classifier_beats_largest_group(spark):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    acc = {r.split: r.accuracy for r in news.text_classifier_bayes(spark, root).collect()}
+    groups = news.posts_per_group(spark, root).collect()
+    largest = max(r.n for r in groups) / sum(r.n for r in groups)
+    assert acc["test"] > largest
+
+
 def test_model_laws(spark, root):
     vecs = news.word_vectors(spark, root)
     assert vecs.where(F.size("vector") != 100).count() == 0
