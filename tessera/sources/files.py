@@ -85,6 +85,13 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None
     return reader.json(path)
 
 
+def json_to_parquet(spark: SparkSession, src: str, dst: str, columns: list[str],
+                    schema: T.StructType | str | None = None) -> DataFrame:
+    """Project JSON lines to ``columns`` and store them as Parquet; returns the stored table."""
+    df = read_json(spark, src, schema).select(*columns)
+    return round_trip_parquet(df, dst)
+
+
 def expand_json(df: DataFrame, col: str, schema: T.StructType | str, alias: str = "parsed") -> DataFrame:
     """A column of JSON text becomes a nested struct; invalid JSON gives NULL fields."""
     return df.withColumn(alias, F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"}))
