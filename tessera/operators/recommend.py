@@ -8,8 +8,11 @@ best k items) is done in NumPy inside ``mapInPandas``.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +21,10 @@ from pyspark.sql import types as T
 from tessera.operators.relational import top_k_per_group
 from tessera.session import checkpoint_dir
 
+# The functions below run inside Python workers; shipping this module's code with
+# them means executors need NumPy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Item factors shipped to tasks at once: at most this many items per block.
 ITEM_BLOCK = 200_000
 # Slices of one user's relevant items scored per row.

@@ -136,11 +136,14 @@ def rentals_pca_compare(spark: SparkSession, root: str) -> DataFrame:
     load = [list(map(float, v)) for _, v in comps]
 
     def project(df):
-        return df.withColumn("pca", F.array(*[vec.dot_literal(F.col("features"), w) for w in load]))
+        return df.withColumn("pca", vec.project(F.col("features"), load))
 
     rows = []
     for variant, col, tr, te in (("raw", "features", train, test), ("pca", "pca", project(train), project(test))):
-        lr = LinearRegression(featuresCol="v", labelCol="label", solver="l-bfgs", maxIter=100, regParam=0.0)
+        # Normal equations: one distributed pass for the d x d statistics; the tiny ridge keeps the
+        # full one-hot blocks (which sum to one) solvable.
+        lr = LinearRegression(featuresCol="v", labelCol="label", solver="normal", regParam=1e-6,
+                              elasticNetParam=0.0)
         model = lr.fit(tr.withColumn("v", array_to_vector(col)))
         pred = model.transform(te.withColumn("v", array_to_vector(col)))
         rows.append((variant, pred.agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).first()[0]))
