@@ -25,52 +25,60 @@ def _f_beta(p: Column, r: Column, beta: float) -> Column:
     return F.when(denom == 0, F.lit(0.0)).otherwise(F.lit(1.0 + b2) * p * r / denom)
 
 
-def threshold_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """One row per distinct score t (positive when score >= t): counts, precision, recall, fpr, F1, F0.5."""
-    per = scored.groupBy(F.col(score).cast("double").alias("threshold")).agg(
+def threshold_curve(scored: DataFrame, score: str = "score", label: str = "label",
+                    group: list[str] | None = None) -> DataFrame:
+    """One row per distinct score t (positive when score >= t): counts, precision, recall, fpr, F1, F0.5.
+
+    With ``group`` (for example a model id), one curve per group value, all in one pass.
+    """
+    group = group or []
+    per = scored.groupBy(*group, F.col(score).cast("double").alias("threshold")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"))
-    run = running_totals(per, [F.col("threshold").desc()], ["pos", "neg"])
+    run = running_totals(per, [F.col("threshold").desc()], ["pos", "neg"], group=group)
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     P, N = F.col("total_pos"), F.col("total_neg")
     precision = F.when(tp + fp == 0, F.lit(0.0)).otherwise(tp / (tp + fp))
     recall = F.when(P == 0, F.lit(0.0)).otherwise(tp / P)
     fpr = F.when(N == 0, F.lit(0.0)).otherwise(fp / N)
-    out = run.select("idx", "threshold", tp.cast("long").alias("tp"), fp.cast("long").alias("fp"),
+    out = run.select(*group, "idx", "threshold", tp.cast("long").alias("tp"), fp.cast("long").alias("fp"),
                      precision.alias("precision"), recall.alias("recall"), fpr.alias("fpr"))
     return (out.withColumn("f1", _f_beta(F.col("precision"), F.col("recall"), 1.0))
             .withColumn("f05", _f_beta(F.col("precision"), F.col("recall"), 0.5)))
 
 
-def curve_areas(curve: DataFrame, pr_origin: str = "first") -> DataFrame:
+def curve_areas(curve: DataFrame, pr_origin: str = "first", group: list[str] | None = None) -> DataFrame:
     """Trapezoid areas under ROC (from (0,0) to (1,1)) and PR curves of ``threshold_curve`` output.
 
     ``pr_origin='first'`` starts PR at (0, precision of the highest threshold);
     ``'one'`` starts it at (0, 1).
     """
-    pts = curve.select("idx", "fpr", "recall", "precision")
-    prev = pts.select((F.col("idx") + 1).alias("idx"), F.col("fpr").alias("fpr0"),
+    group = group or []
+    pts = curve.select(*group, "idx", "fpr", "recall", "precision")
+    prev = pts.select(*group, (F.col("idx") + 1).alias("idx"), F.col("fpr").alias("fpr0"),
                       F.col("recall").alias("rec0"), F.col("precision").alias("prec0"))
-    j = pts.join(prev, "idx", "left")
+    j = pts.join(prev, [*group, "idx"], "left")
     fpr0 = F.coalesce(F.col("fpr0"), F.lit(0.0))
     rec0 = F.coalesce(F.col("rec0"), F.lit(0.0))
     roc_seg = (F.col("fpr") - fpr0) * (F.col("recall") + rec0) / 2.0
     pr_seg_inner = (F.col("recall") - rec0) * (F.col("precision") + F.col("prec0")) / 2.0
-    agg = j.agg(
+    agg = j.groupBy(*group).agg(
         F.sum(roc_seg).alias("roc_inner"),
         F.sum(F.when(F.col("prec0").isNotNull(), pr_seg_inner).otherwise(F.lit(0.0))).alias("pr_inner"),
         F.max_by("fpr", "idx").alias("last_fpr"), F.max_by("recall", "idx").alias("last_rec"),
         F.min_by("precision", "idx").alias("p_first"), F.min_by("recall", "idx").alias("r_first"))
     start_prec = F.col("p_first") if pr_origin == "first" else F.lit(1.0)
     return agg.select(
+        *group,
         (F.coalesce(F.col("roc_inner"), F.lit(0.0)) +
          (F.lit(1.0) - F.col("last_fpr")) * (F.col("last_rec") + F.lit(1.0)) / 2.0).alias("auc_roc"),
         (F.coalesce(F.col("pr_inner"), F.lit(0.0)) +
          F.col("r_first") * (start_prec + F.col("p_first")) / 2.0).alias("auc_pr"))
 
 
-def areas(scored: DataFrame, score: str = "score", label: str = "label", pr_origin: str = "first") -> DataFrame:
-    return curve_areas(threshold_curve(scored, score, label), pr_origin)
+def areas(scored: DataFrame, score: str = "score", label: str = "label", pr_origin: str = "first",
+          group: list[str] | None = None) -> DataFrame:
+    return curve_areas(threshold_curve(scored, score, label, group), pr_origin, group)
 
 
 def points_areas(points, pr_origin: str = "first") -> tuple[float, float]:

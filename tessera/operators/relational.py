@@ -42,19 +42,21 @@ def _ranged(df: DataFrame, order: list[Column | str], num_partitions: int | None
     return ranged.withColumn("_local", F.monotonically_increasing_id() - (F.col("_pid").cast("long") * (1 << 33)))
 
 
-def _partition_offsets(local: DataFrame, sum_cols: list[str]) -> DataFrame:
-    """Per partition: rows and column totals of all earlier partitions, plus grand totals.
+def _partition_offsets(local: DataFrame, sum_cols: list[str], group: list[str] | None = None) -> DataFrame:
+    """Per partition (and group): rows and column totals of all earlier partitions, plus totals.
 
-    One row per partition, so the result is safe to broadcast.
+    One row per partition and group, so the result is safe to broadcast.
     """
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(F.lit(1))
+    group = group or []
+    sizes = local.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"),
+                                               *[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(1))
     cols = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"), F.sum("_n").over(whole).alias("_total")]
     for c in sum_cols:
         cols.append(F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_off_{c}"))
         cols.append(F.sum(f"_t_{c}").over(whole).alias(f"total_{c}"))
-    return sizes.select("_pid", *cols)
+    return sizes.select("_pid", *group, *cols)
 
 
 def global_index(df: DataFrame, order: list[Column | str], idx_col: str = "idx",
@@ -78,17 +80,23 @@ def global_index(df: DataFrame, order: list[Column | str], idx_col: str = "idx",
 
 
 def running_totals(df: DataFrame, order: list[Column | str], sum_cols: list[str], idx_col: str = "idx",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, group: list[str] | None = None) -> DataFrame:
     """Inclusive running sums ``cum_<c>`` of ``sum_cols`` in ``order``, with position and totals.
 
     Same layout as ``global_index``: running sums within each range partition,
-    plus the totals of earlier partitions. Adds ``idx``, ``_total`` and ``total_<c>``.
+    plus the totals of earlier partitions. With ``group``, sums and positions
+    restart for every group value, and all groups share one ordering pass.
+    Adds ``idx``, ``_total`` and ``total_<c>``.
     """
-    local = _ranged(df, order, num_partitions)
-    w = Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    group = group or []
+    local = _ranged(df, [*group, *order], num_partitions)
+    if group:
+        local = local.withColumn("_local", F.row_number().over(
+            Window.partitionBy("_pid", *group).orderBy("_local")) - 1)
+    w = Window.partitionBy("_pid", *group).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
     local_cum = local.select("*", *[F.sum(c).over(w).alias(f"_lc_{c}") for c in sum_cols])
-    offsets = _partition_offsets(local, sum_cols)
-    out = local_cum.join(F.broadcast(offsets), "_pid").withColumn(
+    offsets = _partition_offsets(local, sum_cols, group)
+    out = local_cum.join(F.broadcast(offsets), ["_pid", *group]).withColumn(
         idx_col, (F.col("_off") + F.col("_local")).cast("long"))
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.col(f"_lc_{c}"))

@@ -340,32 +340,40 @@ def page_logistic_sweep(spark: SparkSession, root: str) -> DataFrame:
             + [("l2", v, GDConfig("logistic", 10, l2=v)) for v in (0.001, 0.01, 0.1, 1.0, 10.0)]
             + [("l2_fine", v, GDConfig("logistic", 10, l2=v)) for v in (0.0, 0.001, 0.0025, 0.005, 0.01)])
     results = run_gd(train, "x", "label", d, [g[2] for g in grid])
+    # One scored copy of the test rows per setting, all curves in one grouped pass.
     test = test.select("x", "label").persist()
     try:
-        rows = []
-        for (param, value, _), res in zip(grid, results):
-            a = ev.areas(test.select(margin("x", res.weights).alias("score"), "label")).first()
-            rows.append((param, float(value), float(a.auc_roc)))
+        scored = None
+        for m, res in enumerate(results):
+            part_df = test.select(F.lit(m).alias("m"), margin("x", res.weights).alias("score"), "label")
+            scored = part_df if scored is None else scored.unionByName(part_df)
+        auc = {r.m: r.auc_roc for r in ev.areas(scored, group=["m"]).collect()}
     finally:
         test.unpersist()
+    rows = [(param, float(value), float(auc[m])) for m, (param, value, _) in enumerate(grid)]
     return spark.createDataFrame(rows, "param string, value double, auc_roc double")
 
 
 def page_tree_depth_sweep(spark: SparkSession, root: str) -> DataFrame:
     train, test = _split_points(spark, root)
     test_v = _vector_points(test).persist()
-    rows = []
+    settings = [(impurity, depth) for impurity in ("gini", "entropy") for depth in (1, 2, 3, 4, 5, 10, 20)]
+    scored = None
+    for m, (impurity, depth) in enumerate(settings):
+        model = fit_tree(train, impurity, depth)
+        part_df = model.transform(test_v).select(F.lit(m).alias("m"),
+                                                 vector_to_array("probability")[1].alias("score"),
+                                                 F.col("prediction").cast("int").alias("pred"), "label")
+        scored = part_df if scored is None else scored.unionByName(part_df)
+    scored = scored.persist()
     try:
-        for impurity in ("gini", "entropy"):
-            for depth in (1, 2, 3, 4, 5, 10, 20):
-                model = fit_tree(train, impurity, depth)
-                scored = model.transform(test_v).select(vector_to_array("probability")[1].alias("score"),
-                                                        F.col("prediction").cast("int").alias("pred"), "label")
-                acc = scored.agg(F.avg((F.col("pred") == F.col("label")).cast("double"))).first()[0]
-                a = ev.areas(scored).first()
-                rows.append((impurity, depth, float(acc or 0.0), float(a.auc_roc)))
+        acc = {r.m: r.acc for r in scored.groupBy("m").agg(
+            F.avg((F.col("pred") == F.col("label")).cast("double")).alias("acc")).collect()}
+        auc = {r.m: r.auc_roc for r in ev.areas(scored, group=["m"]).collect()}
     finally:
+        scored.unpersist()
         test_v.unpersist()
+    rows = [(imp, dep, float(acc.get(m) or 0.0), float(auc[m])) for m, (imp, dep) in enumerate(settings)]
     return spark.createDataFrame(rows, "impurity string, depth int, accuracy double, auc_roc double")
 
 

@@ -124,3 +124,14 @@ def test_model_laws(spark, root):
     assert scores.where("probability < 0 OR probability > 1").count() == 0
     sweep = pages.page_logistic_sweep(spark, root).collect()
     assert len(sweep) == 19 and all(0 <= r.auc_roc <= 1 for r in sweep)
+
+
+def test_grouped_curves_equal_separate_curves(spark):
+    rows = [(.9, 1), (.9, 0), (.6, 1), (.4, 0), (.2, 1), (.1, 0)]
+    a = spark.createDataFrame(rows, "score double, label int")
+    b = spark.createDataFrame([(s * 2 % 1, 1 - y) for s, y in rows], "score double, label int")
+    both = a.withColumn("g", F.lit("a")).unionByName(b.withColumn("g", F.lit("b")))
+    grouped = {r.g: (r.auc_roc, r.auc_pr) for r in ev.areas(both, group=["g"]).collect()}
+    for g, df in (("a", a), ("b", b)):
+        one = ev.areas(df).first()
+        assert grouped[g] == pytest.approx((one.auc_roc, one.auc_pr), abs=1e-12)
