@@ -68,8 +68,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the shared work area for one job run."""
-    root = spark.conf.get("spark.tessera.workDir", None) or checkpoint_dir(spark).rstrip("/") + "-work"
+    """A new, unused folder path for one job run, inside the shared checkpoint folder
+    (``spark.tessera.workDir`` overrides it)."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.tessera.workDir", None)
+            or f"{(configured or checkpoint_dir(spark)).rstrip('/')}/tessera-work")
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
