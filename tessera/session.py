@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     # joins copies them into many filters and can exhaust the driver while planning.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.driver.memory": "4g",
+    # Checkpoint files of frames that are no longer referenced are removed by Spark itself.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -40,3 +40,25 @@ def test_holdout_cap_takes_users_in_order(spark, root):
     first_users = [r.user_id for r in full.orderBy("user_id", "pos").limit(25).collect()]
     got = [r.user_id for r in capped.orderBy("user_id", "pos").collect()]
     assert got == first_users
+
+
+def test_text_readers(spark, tmp_path):
+    # Made-up files for the test: two groups of posts and a header CSV.
+    for group, name, text in (("alt.one", "1", "first post\nsecond line"), ("alt.two", "7", "other")):
+        d = tmp_path / "corpus" / group
+        d.mkdir(parents=True, exist_ok=True)
+        (d / name).write_text(text)
+    corpus = {r.label: r.text for r in files.read_corpus(spark, str(tmp_path / "corpus" / "*" / "*")).collect()}
+    assert corpus == {"alt.one": "first post\nsecond line", "alt.two": "other"}
+    assert files.read_lines(spark, str(tmp_path / "corpus" / "alt.one")).count() == 2
+    (tmp_path / "t.csv").write_text("name,age\nann,30\nbo,\n")
+    rows = [tuple(r) for r in files.read_header_csv(spark, str(tmp_path / "t.csv")).collect()]
+    assert rows == [("ann", "30"), ("bo", None)]
+
+
+def test_isotonic_predictions_at_chosen_points(spark, root):
+    from tessera.plans import rentals
+    fitted = sorted((r.temp, r.fitted) for r in rentals.rentals_isotonic(spark, root).collect())
+    lo, hi = fitted[0], fitted[-1]
+    got = {r.temp: r.prediction for r in rentals.isotonic_predict(spark, root, [lo[0] - 1, hi[0] + 1]).collect()}
+    assert got[lo[0] - 1] == lo[1] and got[hi[0] + 1] == hi[1]  # clamped outside the data
