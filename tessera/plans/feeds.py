@@ -47,8 +47,12 @@ def stream_file_word_counts(spark: SparkSession, root: str, work_dir: str | None
 
 def socket_word_counts(spark: SparkSession, root: str, seconds: int = 2) -> DataFrame:
     """The counts a two-second socket stream would emit, computed over the feed's arrival times:
-    one batch per ``seconds``-long slot of ``arrived_at``, counts within each batch only.
+    one batch per ``seconds``-long slot of ``arrived_at`` (``seconds`` divides a day), counts
+    within each batch only.
     """
+    ts = F.date_trunc("second", F.col("arrived_at")).cast("timestamp_ntz")
+    into_day = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    # Wall-clock arithmetic keeps the arrival type and ignores the session time zone.
     feed = _feed(spark, root).withColumn(
-        "batch_start", F.timestamp_seconds(F.floor(F.unix_timestamp("arrived_at") / seconds) * seconds))
+        "batch_start", ts - F.make_dt_interval(secs=(into_day % F.lit(seconds)).cast("decimal(18,6)")))
     return wc.word_counts(feed, ["batch_start"])
