@@ -29,7 +29,7 @@ VISITOR_KEYS = ["m2", "m1c", "m1a", "m9b", "m9", "m2a", "uuid", "m1", "m3", "m1b
 def field_count(line: Column, sep: str = "\t") -> Column:
     """Fields of ``line`` split on ``sep`` with trailing empty fields dropped, counted without splitting:
     an empty line has one field, a line of separators none."""
-    stripped = F.regexp_replace(line, f"(?:{sep})+$", "")
+    stripped = F.rtrim(line, F.lit(sep))
     seps = F.length(stripped) - F.length(F.translate(stripped, sep, ""))
     return F.when(line == "", F.lit(1)).when(stripped == "", F.lit(0)).otherwise(seps + 1)
 
