@@ -3,9 +3,9 @@
 Equal texts are one text from the start. For the others, two of them that are similar enough must
 share a signature, and only texts with a common signature are compared:
 
-* Shingles are ordered: rare ones first, frequent ones last, each by hash. Frequent are those that
-  start more than ``FREQUENT`` texts' lists; they are held in a bitmap of fixed size, and a wrong
-  place in it only moves a shingle in the order.
+* Shingles are ordered: rare ones first, frequent ones last, each by hash. Frequent are those found
+  more than ``FREQUENT`` times at the start of texts' lists; they are held in a bitmap of fixed size,
+  and a wrong place in it only moves a shingle in the order.
 * A text with enough rare shingles is indexed under each of the first quarter, one by one.
 * Otherwise all its rare ones are indexed so, and frequent ones in pairs of neighbours, over a longer
   prefix: a shingle that only one text has parts at most two pairs of its own text and one of the
@@ -34,8 +34,9 @@ from tessera.llm.common import bitmap_of, in_bitmap, saved
 from tessera.session import table
 
 SHINGLE = 5
-FREQUENT = 8
-BITS = 24
+FREQUENT = 1
+#: Size of the bitmaps, as a power of two; with far more texts, more bits keep them sparse.
+BITS = 25
 #: Larger groups are compared in blocks of this many texts.
 BLOCK = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -106,7 +107,8 @@ LONGS = pa.list_(pa.int64())
 
 def _heads(words, hashes):
     s = shingle_set(words, hashes)
-    return _text_key(words), len(s), s[:len(s) // 4 + 1].view(np.int64)
+    # Beyond the first quarter, as many rare shingles take the place of frequent ones there.
+    return _text_key(words), len(s), s[:len(s) * 5 // 16 + 1].astype(np.uint32).view(np.int32)
 
 
 def _signed(bitmap):
@@ -192,7 +194,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """Columns doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
     kind = dict(docs.dtypes)["doc_id"]
     texts = saved(docs.select("doc_id", "text").mapInArrow(
-        _scan(_heads, ["key", "n", "head"], [pa.int64(), pa.int64(), LONGS]), f"key long, n long, head array<long>, doc_id {kind}"), "join-texts")
+        _scan(_heads, ["key", "n", "head"], [pa.int64(), pa.int64(), pa.list_(pa.int32())]), f"key long, n long, head array<int>, doc_id {kind}"), "join-texts")
     frequent = texts.select(F.explode("head").alias("h")).groupBy("h").count().where(F.col("count") > FREQUENT)
     bitmap = bitmap_of(frequent, "h", BITS)
 
