@@ -19,7 +19,7 @@ def _col(c) -> Column:
 def split_keep_inner(c, pattern: str) -> Column:
     """Split on ``pattern`` dropping only trailing empty parts (Java ``split`` rules)."""
     c = _col(c)
-    stripped = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

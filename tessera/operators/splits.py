@@ -31,12 +31,14 @@ def split_label(key: str, train_share: float, seed: int, names=("train", "test")
     return F.when(uniform(key, seed) < train_share, F.lit(names[0])).otherwise(F.lit(names[1]))
 
 
-def poisson_copies(key: Column | str, mean: float, seed: int, max_k: int = 60) -> Column:
+def poisson_copies(key: Column | str, mean: float, seed: int) -> Column:
     """Copies of a row drawn from Poisson(mean) by inverting its CDF at a hashed uniform."""
+    if mean > 700:
+        raise ValueError("mean too large: exp(-mean) is no longer a number above 0")
     u = uniform(key, seed)
     cdf, p, k = [], math.exp(-mean), 0
     acc = p
-    while k < max_k and acc < 1.0 - 1e-15:
+    while acc < 1.0 - 1e-15 and (k <= mean or p > 1e-18):
         cdf.append(acc)
         k += 1
         p *= mean / k

@@ -117,9 +117,14 @@ def encode_corpus_job(spark: SparkSession, root: str, out_dir: str, min_count: i
     return {"vocabulary": f"{out_dir}/vocabulary", "chunks": f"{out_dir}/chunks"}
 
 
+# Word vectors train one copy for so many posts, then join the copies.
+POSTS_PER_TASK = 50_000
+
+
 def word_vector_model(spark: SparkSession, root: str, seed: int = 1):
     posts = _posts(spark, root).select(tx.whitespace_tokens(F.col("text")).alias("words"))
-    w2v = Word2Vec(vectorSize=100, minCount=5, windowSize=5, stepSize=0.025, maxIter=1, seed=seed,
+    parts = 1 + posts.count() // POSTS_PER_TASK
+    w2v = Word2Vec(vectorSize=100, minCount=5, windowSize=5, stepSize=0.025, maxIter=1, seed=seed, numPartitions=parts,
                    inputCol="words", outputCol="vec")
     return w2v.fit(posts)
 
@@ -145,7 +150,7 @@ def topics_lda(spark: SparkSession, root: str, k: int = 3, iters: int = 20) -> D
     """EM LDA over cleaned-token counts: k 3, concentrations 5, seed 0, checkpoint every 10 iterations."""
     checkpoint_dir(spark)
     docs = news_clean_tokens(spark, root).select("tokens")
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0).fit(docs)
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=2**31 - 1).fit(docs)
     vocab = spark.createDataFrame([(i, t) for i, t in enumerate(cv.vocabulary)], "idx int, term string")
     lda = LDA(k=k, maxIter=iters, optimizer="em", docConcentration=[5.0], topicConcentration=5.0, seed=0,
               checkpointInterval=10, featuresCol="features")

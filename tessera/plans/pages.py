@@ -23,6 +23,8 @@ from tessera.sources import files
 N_FIELDS = 27
 N_FEATURES = 22
 FIRST_FEATURE = 4
+# A decimal number; casts alone would also take NaN, padding and type suffixes.
+PLAIN_NUMBER = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 # ---------------------------------------------------------------------------
@@ -38,7 +40,7 @@ def parse_page_rows(page_rows: DataFrame) -> DataFrame:
     fields = F.transform(split_keep_inner("line", "\t"), lambda f: F.regexp_replace(f, '"', ""))
     df = page_rows.withColumn("f", fields)
     feats = F.transform(F.slice(F.col("f"), FIRST_FEATURE + 1, N_FEATURES),
-                        lambda x: F.when(x == "?", F.lit(0.0)).otherwise(x.try_cast("double")))
+                        lambda x: F.when(x == "?", F.lit(0.0)).otherwise(F.when(x.rlike(PLAIN_NUMBER), x.try_cast("double"))))
     df = df.select(
         "file_name", "line_no", "line", F.col("f"),
         part(F.col("f"), 1).try_cast("bigint").alias("url_id"),
@@ -74,7 +76,7 @@ def page_points_job(spark: SparkSession, root: str, out_dir: str) -> dict:
     return {"points": f"{out_dir}/points", "rejects": f"{out_dir}/rejects"}
 
 
-BOILERPLATE_SCHEMA = "title string, body string, url string"
+BOILERPLATE_SCHEMA = "array<struct<title:string,body:string,url:string>>"
 
 
 def boilerplate_expand(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -84,7 +86,10 @@ def boilerplate_expand(spark: SparkSession, root: str, out_dir: str | None = Non
     df = rows.select("file_name", "line_no", f.alias("f")).where(F.size("f") == N_FIELDS)
     raw = part(F.col("f"), 2)
     unquoted = F.regexp_replace(F.regexp_replace(raw, '^"|"$', ""), '""', '"')
-    parsed = F.from_json(unquoted, BOILERPLATE_SCHEMA, {"mode": "PERMISSIVE"})
+    # As the only element of a list, text after the object makes it invalid.
+    listed = F.from_json(F.concat(F.lit("["), unquoted, F.lit("]")), BOILERPLATE_SCHEMA,
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = F.when(F.size(listed) == 1, F.try_element_at(listed, F.lit(1)))
     out = df.select("file_name", "line_no",
                     F.regexp_replace(part(F.col("f"), 1), '"', "").try_cast("bigint").alias("url_id"),
                     parsed["title"].alias("title"), parsed["body"].alias("body"), parsed["url"].alias("page_url"))

@@ -44,9 +44,9 @@ def wholesale_csv_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_values(line: Column) -> Column:
-    """Cells split on ',', trimmed, blanks dropped, parsed as doubles in order."""
+    """Cells split on ',', trimmed, blanks dropped, parsed as doubles in order; NULL where a cell is no number."""
     cells = F.filter(F.transform(F.split(line, ",", -1), lambda c: F.trim(c)), lambda c: c != "")
-    return F.filter(F.transform(cells, lambda c: c.try_cast("double")), lambda v: v.isNotNull())
+    return F.transform(cells, lambda c: c.try_cast("double"))
 
 
 def wholesale_points_read(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +56,8 @@ def wholesale_points_read(spark: SparkSession, root: str) -> DataFrame:
 
 def full_points(spark: SparkSession, root: str) -> DataFrame:
     """Data lines with all eight values."""
-    return wholesale_points_read(spark, root).where(F.size("values") == DIM)
+    return wholesale_points_read(spark, root).where(
+        (F.size("values") == DIM) & F.forall("values", lambda v: v.isNotNull()))
 
 
 def squared_distance(a: Column, b: Column) -> Column:

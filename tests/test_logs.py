@@ -86,15 +86,16 @@ def test_tag_query_fields_spec(spark):
     assert got == [("1", "2"), ("0", None), (None, "2")]
 
 
-def test_access_log_two_hits(spark):
-    # Made-up access log lines for the test.
-    line = ('10.10.10.10 - "FRED" [18/Jan/2013:17:56:07 +1100] "GET http://images.example.com/a.jpg HTTP/1.1" '
-            '304 {} "http://www.example.com/" "Mozilla/5.0 (X11)" "x" 62.24.11.25 images.example.com 1358492167 - Whatup')
-    rows = [("f", 1, line.format(315)), ("f", 2, line.format(306)), ("f", 3, "garbage"),
-            ("f", 4, line.format("-").replace('"FRED"', '"-"'))]
-    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
-    got = {(r.ip, r.user): (r.n, r.bytes) for r in logs.access_log_stats(df).collect()}
-    assert got == {("10.10.10.10", '"FRED"'): (2, 621), (None, None): (2, 0)}
+def test_access_log_totals(spark):
+    # Made-up lines: two hits of one page, a request with quotes inside, no user, and lines cut short.
+    page = '192.0.2.7 - lena [03/Mar/2021:08:00:01 +0000] "GET /plants?id=4 HTTP/2" 200 {} "-" "probe/1"'
+    quoted = '192.0.2.9 x kim [03/Mar/2021:08:00:02 -0130] "GET /find?q="moss"&p=1 HTTP/2" 404 12 "/" "probe/1" extra "x" 9'
+    rows = [page.format(70), page.format(5), quoted, page.format("-").replace("lena", '"-"'), page[:60], "", None,
+            page.format(3).replace('/2" ', '/2" HTTP" ')]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(rows)], "file_name string, line_no long, line string")
+    got = {(r.ip, r.user, r.request): (r.n, r.bytes) for r in logs.access_log_stats(df).collect()}
+    assert got == {("192.0.2.7", "lena", "GET /plants?id=4 HTTP/2"): (2, 75), (None, None, None): (5, 0),
+                   ("192.0.2.9", "kim", 'GET /find?q="moss"&p=1 HTTP/2'): (1, 12)}
 
 
 ORACLE_QUERIES = ["ad_line_validation", "resolve_visitors", "agent_ids", "skewed_agent_totals",

@@ -22,15 +22,13 @@ def test_json_to_parquet_and_expand(spark, tmp_path):
 
 
 def test_merged_read_with_partition_column(spark, tmp_path):
-    root = str(tmp_path / "t")
-    spark.range(1, 6).select(F.col("id").cast("int").alias("value"),
-                             (F.col("id") * F.col("id")).cast("int").alias("square")).write.parquet(f"{root}/key=1")
-    spark.range(6, 11).select(F.col("id").cast("int").alias("value"),
-                              (F.col("id") ** 3).cast("int").alias("cube")).write.parquet(f"{root}/key=2")
-    df = files.read_merged(spark, root)
-    assert sorted(df.columns) == ["cube", "key", "square", "value"]
-    assert df.count() == 10
-    assert df.where("key = 2").select(F.max("cube")).first()[0] == 1000
+    # Made-up sensor readings: the second season also measured rain.
+    root = str(tmp_path / "readings")
+    spark.createDataFrame([("north", 3.5), ("south", 7.0)], "site string, wind double").write.parquet(f"{root}/season=2019")
+    spark.createDataFrame([("north", 12), ("east", 0), ("west", 4)], "site string, rain int").write.parquet(f"{root}/season=2020")
+    got = {(r.season, r.site): (r.wind, r.rain) for r in files.read_merged(spark, root).collect()}
+    assert got == {(2019, "north"): (3.5, None), (2019, "south"): (7.0, None), (2020, "north"): (None, 12),
+                   (2020, "east"): (None, 0), (2020, "west"): (None, 4)}
 
 
 def test_holdout_cap_takes_users_in_order(spark, root):
