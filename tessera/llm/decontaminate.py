@@ -111,7 +111,8 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
         index = saved(own.select("item_id", F.col("at").alias("item_at"), F.col("fingerprint").alias("item_print")),
                       "benchmark-windows")
         index = index.select("*", F.explode(F.array(*_blocks(F.col("item_print")))).alias("block"))
-        seen = _windows(texts, size, WINDOWS[size])
+        # Saved, so that the planner does not carry the adders' equations into the join.
+        seen = saved(_windows(texts, size, WINDOWS[size]), "text-windows")
         seen = seen.select("*", F.explode(F.array(*_blocks(F.col("fingerprint")))).alias("block"))
         near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS
         hits.append(seen.join(index, "block").where(near).select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at")))
