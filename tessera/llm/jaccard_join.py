@@ -1,15 +1,17 @@
 """Joins documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
-Equal texts are one text from the start. For the others, two of them that are similar enough must
-share a signature, and only texts with a common signature are compared:
+Equal texts are one text from the start. For the others, shingles are first counted over all texts,
+in a table of fixed size: a shingle is single (one text has it), rare, or frequent. Shingles that
+fall on the same place only look more frequent, which costs time and loses nothing.
 
-* Shingles are ordered: rare ones first, frequent ones last, each by hash. Frequent are those found
-  more than ``FREQUENT`` times at the start of texts' lists; they are held in a bitmap of fixed size,
-  and a wrong place in it only moves a shingle in the order.
-* A text with enough rare shingles is indexed under each of the first quarter, one by one.
+Two similar texts share all but a quarter of each one's shingles, so a text with more single ones
+than that links with nothing. The others are indexed under signatures, of which similar texts have
+one in common. In the order single, rare, frequent, and by hash within each:
+
+* A text with enough single and rare shingles is indexed under the rare ones of its first quarter.
 * Otherwise all its rare ones are indexed so, and frequent ones in pairs of neighbours, over a longer
   prefix: a shingle that only one text has parts at most two pairs of its own text and one of the
-  other's, so of ``n / 2 - 2 * rare + 1`` pairs one is left.
+  other's, so of ``n / 2 - 2 * others + 1`` pairs one is left.
 
 Comparing goes in two steps. First each text meets only the head of every signature's group, and
 the links found are joined to components. What then still shares a signature across components is
@@ -17,7 +19,7 @@ compared in full: small groups pair by pair, large ones in blocks, whose shared
 product counts. Texts of one component are not compared again.
 
 Texts are lower-cased (A-Z); with fewer than five words the whole text is one shingle. Null and
-blank texts link with nothing.
+blank texts link with nothing. Repeated rows count as one text; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -34,11 +36,15 @@ from tessera.llm.common import bitmap_of, in_bitmap, saved
 from tessera.session import table
 
 SHINGLE = 5
-FREQUENT = 1
-#: Size of the bitmaps, as a power of two; with far more texts, more bits keep them sparse.
+#: Shingles of more texts than this are indexed in pairs.
+FREQUENT = 8
+#: Size of the bitmaps of texts, as a power of two; with far more texts, more bits keep them sparse.
 BITS = 25
+#: Shingles are counted on ``2**16`` places in each of so many parts. With many more shingles than places
+#: all look shared, and every text is indexed; more parts then save work.
+PARTS = 4096
 #: Larger groups are compared in blocks of this many texts.
-BLOCK = 64
+BLOCK = 128
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,64 +73,115 @@ def shingle_set(words: list[bytes], hashes: WordHashes) -> np.ndarray:
     return np.unique(out)
 
 
-def _text_key(words: list[bytes]) -> int:
-    return int.from_bytes(hashlib.blake2b(b" ".join(words), digest_size=8).digest(), "big", signed=True)
+def _place(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(PARTS << 16)).astype(np.int64)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Hashes under which a text is indexed; ``frequent`` tells which of its shingles are."""
+def signatures(shingles: np.ndarray, shared: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Hashes under which a text is indexed; the flags tell which shingles several or many texts have."""
     n = len(shingles)
-    quarter = n - (3 * n + 3) // 4 + 1
-    rare, common = shingles[~frequent], shingles[frequent]
-    if n <= 4:
-        return shingles
-    if len(rare) >= quarter:
-        return rare[:quarter]
-    common = common[:max(n // 2 - 2 * len(rare), 0) + 2]
+    rare, common = shingles[shared & ~frequent], shingles[frequent]
+    single = n - len(rare) - len(common)
+    differ = n - (3 * n + 3) // 4  # so many shingles may be missing from a similar text
+    if n == 1:
+        return shingles[shared]
+    if single + len(rare) > differ:
+        return rare[:max(differ + 1 - single, 0)]
+    common = common[:max(n // 2 - 2 * (single + len(rare)), 0) + 2]
     return np.concatenate([rare, _mixed(common[:-1] * MIX + common[1:])])
 
 
-def _scan(make, names, types):
-    """A task that applies ``make(words, shingles)`` to each text with words; None leaves a text out."""
+def _sets(batch: pa.RecordBatch, hashes: WordHashes):
+    """The shingle set of each text of a batch, empty for those without words."""
+    for text in batch.column("text"):
+        words = (text.as_py() or "").encode().lower().split()
+        yield shingle_set(words, hashes) if words else np.zeros(0, np.uint64)
+
+
+def _chosen(batch: pa.RecordBatch, **bitmaps: np.ndarray) -> pa.RecordBatch:
+    """The rows whose columns are in the bitmaps of the same names."""
+    for name, bitmap in bitmaps.items():
+        batch = batch.filter(pa.array(in_bitmap(bitmap, batch.column(name).to_numpy().view(np.uint64))))
+    return batch
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    values = np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+def _by_part(places: list[np.ndarray]) -> pa.RecordBatch:
+    """Places as one row per part, each place in two bytes."""
+    every = np.sort(np.concatenate(places))
+    ends = np.searchsorted(every, np.arange(PARTS + 1) << 16).astype(np.int32)
+    data = pa.py_buffer((every & 0xFFFF).astype(np.uint16).tobytes())
+    rows = pa.Array.from_buffers(pa.binary(), PARTS, [None, pa.py_buffer((ends * 2).tobytes()), data])
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(PARTS, dtype=np.int32)), rows], ["part", "places"])
+    return batch.filter(pa.array(np.diff(ends) > 0))
+
+
+def _shingle_places(first: np.ndarray):
     def run(batches):
-        hashes = WordHashes()
-        for b in batches:
-            rows = []
-            for i, text in enumerate(b.column("text").to_pylist()):
-                words = (text or "").encode().lower().split()
-                if words and (row := make(words, hashes)) is not None:
-                    rows.append((i, *row))
-            cols = list(zip(*rows, strict=True)) or [[] for _ in range(len(names) + 1)]
-            out = [pa.array(c, t) for c, t in zip(cols[1:], types, strict=True)]
-            if "doc_id" in b.schema.names:
-                out.append(b.column("doc_id").take(pa.array(cols[0], pa.int64())))
-            yield pa.RecordBatch.from_arrays(out, [*names, *(["doc_id"] if "doc_id" in b.schema.names else [])])
+        hashes, places, size = WordHashes(), [], 0
+        for batch in batches:
+            for s in _sets(_chosen(batch, row=first), hashes):
+                places.append(_place(s))
+                size += len(s)
+                if size > 4_000_000:
+                    yield _by_part(places)
+                    places, size = [], 0
+        if size:
+            yield _by_part(places)
     return run
 
 
-LONGS = pa.list_(pa.int64())
+def _count_places(limit: int):
+    """Bit maps of the places with two texts or more, and with more than ``limit``."""
+    def run(batches):
+        counts = {}
+        for batch in batches:
+            for part, places in zip(batch.column("part").to_pylist(), batch.column("places"), strict=True):
+                own = counts.setdefault(part, np.zeros(1 << 16, np.uint8))
+                place, n = np.unique(np.frombuffer(places.as_buffer(), np.uint16), return_counts=True)
+                own[place] = np.minimum(own[place] + n, 255)
+        for part, own in counts.items():
+            maps = [np.packbits(own > most, bitorder="little").tobytes() for most in (1, min(limit, 254))]
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *[pa.array([m]) for m in maps]], ["part", "shared", "frequent"])
+    return run
 
 
-def _heads(words, hashes):
-    s = shingle_set(words, hashes)
-    # Beyond the first quarter, as many rare shingles take the place of frequent ones there.
-    return _text_key(words), len(s), s[:len(s) * 5 // 16 + 1].astype(np.uint32).view(np.int32)
+def _place_maps(counted: DataFrame) -> np.ndarray:
+    """Both bit maps of all parts; their size depends on ``PARTS`` alone."""
+    maps = np.zeros((2, PARTS, 1 << 13), np.uint8)
+    for part, *both in counted.collect():
+        for i, m in enumerate(both):
+            maps[i, part] = np.frombuffer(m, np.uint8)
+    return maps.reshape(2, -1)
 
 
-def _signed(bitmap):
-    def make(words, hashes):
-        s = shingle_set(words, hashes)
-        return _text_key(words), len(s), signatures(s, in_bitmap(bitmap, s)).view(np.int64)
-    return make
+def _signed(first: np.ndarray, maps):
+    def run(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            batch = _chosen(batch, row=first)
+            sizes, signed = [], []
+            for s in _sets(batch, hashes):
+                place = _place(s)
+                shared, frequent = ((m[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool) for m in maps.value)
+                sizes.append(len(s))
+                signed.append(signatures(s, shared, frequent))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes, pa.int64()), _lists(signed)], ["text", "n", "s"])
+    return run
 
 
-def _sets_of(bitmap):
-    def make(words, hashes):
-        key = _text_key(words)
-        if in_bitmap(bitmap, np.array([key]).view(np.uint64))[0]:
-            return key, shingle_set(words, hashes).view(np.int64)
-        return None
-    return make
+def _sets_of(first: np.ndarray, candidates: np.ndarray):
+    def run(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            batch = _chosen(batch, row=first, key=candidates)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), _lists(list(_sets(batch, hashes)))], ["text", "shingles"])
+    return run
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -144,7 +201,9 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs a, b that are similar enough."""
-    left, right = (sets.select(F.col("text").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
+    # Only the sets that a side needs are moved.
+    left, right = (sets.join(pairs.select(F.col(c).alias("text")).distinct(), "text", "left_semi")
+                   .select(F.col("text").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").join(right, "b").withColumn("shared", shared)
             .where(100 * F.col("shared") >= 75 * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b"))
@@ -192,24 +251,26 @@ def _large_groups(shared: DataFrame, labels: DataFrame, sets: DataFrame) -> Data
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Columns doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
-    kind = dict(docs.dtypes)["doc_id"]
-    texts = saved(docs.select("doc_id", "text").mapInArrow(
-        _scan(_heads, ["key", "n", "head"], [pa.int64(), pa.int64(), pa.list_(pa.int32())]), f"key long, n long, head array<int>, doc_id {kind}"), "join-texts")
-    frequent = texts.select(F.explode("head").alias("h")).groupBy("h").count().where(F.col("count") > FREQUENT)
-    bitmap = bitmap_of(frequent, "h", BITS)
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    rows = keyed.select("text", "key", F.xxhash64("key", "doc_id").alias("row"))
+    # One row of each text stands for its copies; others that the bitmap lets through cost time only.
+    first = bitmap_of(keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id")).select(F.xxhash64("key", "doc_id").alias("row")), "row", BITS)
+    counted = (rows.mapInArrow(_shingle_places(first), "part int, places binary").repartition("part")
+               .mapInArrow(_count_places(FREQUENT), "part int, shared binary, frequent binary"))
+    maps = docs.sparkSession.sparkContext.broadcast(_place_maps(counted))
+    texts = saved(rows.mapInArrow(_signed(first, maps), "text long, n long, s array<long>"), "join-texts")
 
-    index = docs.select("text").mapInArrow(_scan(_signed(bitmap), ["text", "n", "s"], [pa.int64(), pa.int64(), LONGS]), "text long, n long, s array<long>")
     same = Window.partitionBy("s")
-    shared = saved(index.select("text", "n", F.explode("s").alias("s"))
+    shared = saved(texts.select("text", "n", F.explode("s").alias("s"))
                    .select("*", F.min(F.struct("text", "n")).over(same).alias("h"), F.max("text").over(same).alias("last"), F.count("*").over(same).alias("size"))
                    .where(F.col("h.text") != F.col("last")).select("s", "text", "n", "size", F.col("h.text").alias("head"), F.col("h.n").alias("head_n")), "join-groups")
     close = lambda x, y: 4 * F.least(x, y) >= 3 * F.greatest(x, y)
-    first = saved(shared.where((F.col("text") != F.col("head")) & close(F.col("n"), F.col("head_n")))
+    heads = saved(shared.where((F.col("text") != F.col("head")) & close(F.col("n"), F.col("head_n")))
                   .select(F.col("text").alias("a"), F.col("head").alias("b")).distinct(), "join-first-pairs")
     candidates = bitmap_of(shared.select("text").distinct(), "text", BITS)
-    sets = saved(docs.select("text").mapInArrow(_scan(_sets_of(candidates), ["text", "shingles"], [pa.int64(), LONGS]), "text long, shingles array<long>")
+    sets = saved(rows.mapInArrow(_sets_of(first, candidates), "text long, shingles array<long>")
                  .groupBy("text").agg(F.first("shingles").alias("shingles")), "join-sets")
-    links = saved(_similar(first, sets), "join-links")
+    links = saved(_similar(heads, sets), "join-links")
     labels = components(links)
 
     # Groups that still hold several components.
@@ -219,15 +280,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     small = left.where(F.col("size") <= BLOCK)
     other = small.select("s", F.col("text").alias("b"), F.col("n").alias("m"), F.col("label").alias("label_b"))
     pairs = (small.withColumnRenamed("text", "a").join(other, "s").where((F.col("a") > F.col("b")) & (F.col("label") != F.col("label_b")) & close(F.col("n"), F.col("m")))
-             .select("a", "b").distinct().join(first, ["a", "b"], "left_anti"))
+             .select("a", "b").distinct().join(heads, ["a", "b"], "left_anti"))
     more = _similar(pairs, sets).union(_large_groups(left.where(F.col("size") > BLOCK), labels, sets))
     labels = components(links.union(more))
 
-    found = texts.select("doc_id", "n", "key").join(labels, F.col("key") == F.col("text"), "left").withColumn("label", F.coalesce("label", "key"))
+    known = texts.groupBy("text").agg(F.max("n").alias("n")).join(labels, "text", "left")
+    found = (keyed.select("doc_id", "key").join(known, F.col("key") == F.col("text"))
+             .select("doc_id", "n", F.coalesce("label", "key").alias("label")))
     lowest = found.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    linked = found.join(lowest, "label").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    blank = docs.where(~F.coalesce(docs["text"].rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return linked.union(blank.select("doc_id", F.lit(0).cast("long"), "doc_id"))
+    return found.join(lowest, "label").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
