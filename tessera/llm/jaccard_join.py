@@ -24,15 +24,13 @@ blank texts link with nothing. Repeated rows count as one text; an empty table g
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import bitmap_of, in_bitmap, saved
+from tessera.llm.common import SPACE, bitmap_of, in_bitmap, saved
 from tessera.session import table
 
 SHINGLE = 5
@@ -48,14 +46,18 @@ BLOCK = 128
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered."""
+STEP = 0xD1342543DE82EF95
+#: A random number for each byte, the same for A-Z and a-z, and 0 for white space.
+BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+BYTES[ord("A"):ord("Z") + 1] = BYTES[ord("a"):ord("z") + 1]
+BYTES[list(SPACE.encode())] = 0
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(n - 1, base, np.uint64)], dtype=np.uint64)
+
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "big")
-        return value
+PLACES = _powers(STEP, SHINGLE + 1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -63,14 +65,33 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(words: list[bytes], hashes: WordHashes) -> np.ndarray:
-    """Sorted hashes of the distinct shingles."""
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE, len(h))
-    out = np.zeros(len(h) - width + 1, np.uint64)
+class WordHashes:
+    """64-bit hashes of the words of a text: bytes times powers of ``STEP``, summed over each word."""
+
+    def __init__(self):
+        self.up = self.down = np.zeros(0, np.uint64)
+
+    def __call__(self, text: np.ndarray) -> np.ndarray:
+        if len(text) > len(self.up):
+            self.up, self.down = (_powers(base, 2 * len(text)) for base in (STEP, pow(STEP, -1, 1 << 64)))
+        values = BYTES[text]
+        inside = values != 0
+        starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+        if not len(starts):
+            return starts.astype(np.uint64)
+        return _mixed(np.add.reduceat(values * self.up[:len(text)], starts) * self.down[starts])
+
+
+def shingle_set(words: np.ndarray) -> np.ndarray:
+    """Sorted hashes of the distinct shingles, from the hashes of the words."""
+    if not len(words):
+        return words
+    width = min(SHINGLE, len(words))
+    out = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
-        out = _mixed(out + h[k:len(h) - width + 1 + k])
-    return np.unique(out)
+        out += words[k:len(words) - width + 1 + k] * PLACES[k + 1]
+    out = np.sort(_mixed(out))
+    return out[np.r_[True, out[1:] != out[:-1]]]
 
 
 def _place(shingles: np.ndarray) -> np.ndarray:
@@ -94,8 +115,7 @@ def signatures(shingles: np.ndarray, shared: np.ndarray, frequent: np.ndarray) -
 def _sets(batch: pa.RecordBatch, hashes: WordHashes):
     """The shingle set of each text of a batch, empty for those without words."""
     for text in batch.column("text"):
-        words = (text.as_py() or "").encode().lower().split()
-        yield shingle_set(words, hashes) if words else np.zeros(0, np.uint64)
+        yield shingle_set(hashes(np.frombuffer(text.as_buffer() or b"", np.uint8)))
 
 
 def _chosen(batch: pa.RecordBatch, **bitmaps: np.ndarray) -> pa.RecordBatch:
