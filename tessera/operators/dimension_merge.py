@@ -1,92 +1,26 @@
-"""Daily upsert of client types into a stored dimension, repeatable and resumable.
+"""A stored dimension of client types that grows day by day.
 
-Layout under ``state_dir``:
-
-* ``snapshots/day=<yyyyMMdd>/`` - the whole dimension as it stands after that day;
-* ``progress/`` - one row appended per merged day.
-
-Merging day ``d`` reads the snapshot of the latest merged day before ``d``, adds
-``d``'s rows (new ids inserted, counts added, the earliest day kept) and
-overwrites ``d``'s snapshot. The snapshot is written before progress is
-recorded, so a stop between the two just redoes that day, and re-running a day
-recomputes the same snapshot from the same inputs.
+``state_dir/days/day=<yyyyMMdd>/`` holds the hits of each client type on that day. Storing a day
+again replaces it, so a stopped or repeated run ends the same, and a day that arrives late, or
+again with more lines, counts in full. The dimension is derived from all stored days.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DIM_SCHEMA = T.StructType([
-    T.StructField("ua_id", T.StringType()),
-    T.StructField("catalog", T.StringType()),
-    T.StructField("first_day", T.StringType()),
-    T.StructField("hits", T.LongType()),
-])
-PROGRESS_SCHEMA = T.StructType([T.StructField("day", T.StringType())])
-
-
-def _snapshot(state_dir: str, day: str) -> str:
-    return f"{state_dir}/snapshots/day={day}"
-
-
-def merged_days(spark: SparkSession, state_dir: str) -> list[str]:
-    """Days already merged, ascending (one row per day, so the list is calendar-bounded)."""
-    try:
-        prog = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state_dir}/progress")
-    except Exception as exc:  # no progress folder yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return sorted({r["day"] for r in prog.distinct().collect()})
-
-
-def stage_daily_rows(tracked: DataFrame, stage_dir: str) -> str:
-    """One pass over the hits: per (day, ua_id, catalog) counts, stored partitioned by day."""
-    (tracked.select(F.substring("daytime", 1, 8).alias("day"), "ua_id", "catalog")
-     .groupBy("day", "ua_id", "catalog").agg(F.count(F.lit(1)).alias("hits"))
-     .write.mode("overwrite").partitionBy("day").parquet(stage_dir))
-    return stage_dir
-
-
-def merge_day(spark: SparkSession, state_dir: str, day: str, day_rows: DataFrame) -> str:
-    """Merge one day's (ua_id, catalog, hits) rows into the stored dimension."""
-    done = [d for d in merged_days(spark, state_dir) if d < day]
-    incoming = day_rows.select("ua_id", "catalog", F.lit(day).alias("first_day"),
-                               F.col("hits").cast("long").alias("hits"))
-    if done:
-        prev = spark.read.schema(DIM_SCHEMA).parquet(_snapshot(state_dir, done[-1]))
-        incoming = prev.unionByName(incoming)
-    merged = incoming.groupBy("ua_id").agg(
-        F.min("catalog").alias("catalog"), F.min("first_day").alias("first_day"),
-        F.sum("hits").cast("long").alias("hits"))
-    merged.write.mode("overwrite").parquet(_snapshot(state_dir, day))
-    spark.createDataFrame([(day,)], PROGRESS_SCHEMA).write.mode("append").parquet(f"{state_dir}/progress")
-    return _snapshot(state_dir, day)
 
+DAY_SCHEMA = "ua_id string, catalog string, hits long, day string"
 
-def run_daily_merge(spark: SparkSession, tracked: DataFrame, state_dir: str, stage_dir: str,
-                    stop_after: int | None = None) -> DataFrame:
-    """Merge every day of ``tracked`` in day order, resuming after the last merged day.
 
-    ``stop_after`` merges at most that many days in this call (to exercise resume).
-    Returns the current dimension.
-    """
-    stage_daily_rows(tracked, stage_dir)
-    staged = spark.read.parquet(stage_dir)
-    days = sorted(r["day"] for r in staged.select(F.col("day").cast("string").alias("day")).distinct().collect())
-    already = set(merged_days(spark, state_dir))
-    todo = [d for d in days if d not in already]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    for day in todo:
-        merge_day(spark, state_dir, day, staged.where(F.col("day").cast("string") == day))
+def run_daily_merge(spark: SparkSession, tracked: DataFrame, state_dir: str) -> DataFrame:
+    """Store every day of ``tracked``, each with all its hits, and return the current dimension."""
+    (tracked.groupBy(F.substring("daytime", 1, 8).alias("day"), "ua_id", "catalog").agg(F.count(F.lit(1)).alias("hits"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{state_dir}/days"))
     return current_dimension(spark, state_dir)
 
 
 def current_dimension(spark: SparkSession, state_dir: str) -> DataFrame:
-    done = merged_days(spark, state_dir)
-    if not done:
-        return spark.createDataFrame([], DIM_SCHEMA)
-    return spark.read.schema(DIM_SCHEMA).parquet(_snapshot(state_dir, done[-1]))
+    """Columns ua_id, catalog, first_day and hits over all stored days."""
+    return spark.read.schema(DAY_SCHEMA).parquet(f"{state_dir}/days").groupBy("ua_id").agg(
+        F.min("catalog").alias("catalog"), F.min("day").alias("first_day"), F.sum("hits").alias("hits"))

@@ -62,10 +62,10 @@ def ad_ua_dimension_job(spark: SparkSession, root: str, out_dir: str) -> str:
 
 
 def ua_dimension_merge(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """Merge each day's client types into a stored dimension; repeatable and resumable."""
+    """Merge each day's client types into a stored dimension; repeated and late days replace their own counts."""
     state_dir = state_dir or fresh_dir(spark, "ua-dimension")
     tracked = logs.track_ad_hits(logs.valid_ad_hits(_ad_log(spark, root)))
-    dim = run_daily_merge(spark, tracked, state_dir, f"{state_dir}/stage")
+    dim = run_daily_merge(spark, tracked, state_dir)
     return dim.select("ua_id", "catalog", "first_day", "hits")
 
 

@@ -119,21 +119,28 @@ def test_hit_tracking_is_one_row_per_valid_line(spark, root):
     assert hits.join(dim, "ua_id", "left_anti").count() == 0
 
 
-def test_daily_merge_is_repeatable_and_resumes(spark, root, tmp_path):
+def test_daily_merge_counts_late_and_repeated_days(spark, tmp_path):
     from tessera.operators.dimension_merge import current_dimension, run_daily_merge
-    ad = adlog._ad_log(spark, root)
-    tracked = logs.track_ad_hits(logs.valid_ad_hits(ad))
     state = str(tmp_path / "dim")
-    run_daily_merge(spark, tracked, state, state + "/stage", stop_after=2)   # stop part-way
-    run_daily_merge(spark, tracked, state, state + "/stage")                 # resume
-    first = sorted(tuple(r) for r in current_dimension(spark, state).collect())
-    run_daily_merge(spark, tracked, state, state + "/stage")                 # repeat: no change
-    again = sorted(tuple(r) for r in current_dimension(spark, state).collect())
-    assert first == again
-    expected = (tracked.groupBy("ua_id").agg(F.min(F.substring("daytime", 1, 8)).alias("first_day"),
-                                             F.count(F.lit(1)).alias("hits")))
-    exp = {r.ua_id: (r.first_day, r.hits) for r in expected.collect()}
-    assert {r[0]: (r[2], r[3]) for r in first} == exp
+
+    def merge(*hits):
+        tracked = spark.createDataFrame([(f"{day}080000", ua, "app") for day, ua in hits], "daytime string, ua_id string, catalog string")
+        return {r.ua_id: (r.catalog, r.first_day, r.hits) for r in run_daily_merge(spark, tracked, state).collect()}
+
+    first, second, third = ("20200101", "a"), ("20200102", "b"), ("20200103", "a")
+    assert merge(first, third) == {"a": ("app", "20200101", 2)}
+    assert merge(first, third) == {"a": ("app", "20200101", 2)}
+    want = {"a": ("app", "20200101", 3), "b": ("app", "20200102", 1)}
+    assert merge(second, third, third) == want  # a late day, and a day that has got one more hit
+    assert merge() == want
+    assert current_dimension(spark, state).count() == 2
+
+
+def test_daily_merge_covers_all_hits(spark, root, tmp_path):
+    tracked = logs.track_ad_hits(logs.valid_ad_hits(adlog._ad_log(spark, root)))
+    expected = tracked.groupBy("ua_id").agg(F.min(F.substring("daytime", 1, 8)).alias("first_day"), F.count(F.lit(1)).alias("hits"))
+    got = adlog.ua_dimension_merge(spark, root, str(tmp_path / "dim")).select("ua_id", "first_day", "hits")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_daily_visitors_within_error(spark, root):
