@@ -158,6 +158,14 @@ def hits_by_period(tracked: DataFrame, period_chars: int, period_name: str, appr
             .agg(F.count(F.lit(1)).alias("hits"), visitors.cast("long").alias("visitors")))
 
 
+def campaign_frequency(valid: DataFrame) -> DataFrame:
+    """Columns campaign, impressions and visitors: how many visitors had so many distinct requests."""
+    seen = with_visitor_key(valid.select("fields")).select(
+        part(F.col("fields"), 4).alias("campaign"), "visitor_key", part(F.col("fields"), 1).alias("request")).distinct()
+    per_visitor = seen.groupBy("campaign", "visitor_key").agg(F.count("*").alias("impressions"))
+    return per_visitor.groupBy("campaign", "impressions").agg(F.count("*").alias("visitors"))
+
+
 def agent_totals(ad_log: DataFrame) -> DataFrame:
     """Per raw agent: lines, distinct files and characters, over lines with 9+ fields.
 
@@ -192,6 +200,11 @@ def tag_lines(tag_log: DataFrame) -> DataFrame:
             .withColumn("valid", F.size("tokens") == TAG_FIELD_COUNT))
 
 
+def rejected_tag_lines(tag_log: DataFrame) -> DataFrame:
+    """Lines without 15 fields, with the number they have."""
+    return tag_lines(tag_log).where("NOT valid").select("file_name", "line_no", "line", F.size("tokens").alias("n_fields"))
+
+
 def query_fields(query: Column, spec: str, names: list[str]) -> list[Column]:
     """One column per spec entry; ``a?b`` takes the first key present."""
     pairs = tag_pairs(query)
@@ -261,5 +274,5 @@ def tab_text(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def write_tab_text(df: DataFrame, cols: list[str], path: str) -> str:
-    tab_text(df, cols).write.mode("overwrite").text(path)
+    tab_text(df, cols).write.text(path)
     return path

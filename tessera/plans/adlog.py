@@ -1,64 +1,74 @@
 """Ad, page-tag and access log jobs over the raw log tables.
 
-Each job takes the folder holding the tables and returns a DataFrame; the
-``*_job`` functions also write the outputs a scheduled run produces.
+Each job takes the folder holding the tables and returns a DataFrame. Jobs with
+an ``out_dir`` also write their outputs there; it must not exist yet, and is a new
+folder among the session's shared files if none is given.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import logs
 from tessera.operators.dimension_merge import run_daily_merge
 from tessera.session import fresh_dir, spread, table
+from tessera.sources import files
 
 
 def _ad_log(spark, root):
     return spread(table(spark, root, "ad_log").select("file_name", "line_no", "line"))
 
 
-def ad_line_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Per line: field count (trailing empty fields dropped), validity and reject reason."""
-    return logs.validate_ad_lines(_ad_log(spark, root))
+def ad_line_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per line: field count (trailing empty fields dropped), validity and reject reason.
 
+    Valid and rejected lines go to ``out_dir/valid`` and ``out_dir/rejects``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "ad-lines")
+    ad = _ad_log(spark, root)
+    logs.valid_ad_hits(ad).drop("fields").write.parquet(f"{out_dir}/valid")
+    logs.rejected_ad_lines(ad).write.parquet(f"{out_dir}/rejects")
+    return logs.validate_ad_lines(ad)
 
-def ad_line_validation_job(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Write valid lines and rejected lines (with reason) to separate outputs."""
-    checked = logs.split_ad_lines(_ad_log(spark, root))
-    checked.where("valid").select("file_name", "line_no", "line").write.mode("overwrite").parquet(f"{out_dir}/valid")
-    checked.where("NOT valid").select("file_name", "line_no", "line", "reason").write.mode("overwrite").parquet(
-        f"{out_dir}/rejects")
-    return {"valid": f"{out_dir}/valid", "rejects": f"{out_dir}/rejects"}
 
+def ad_hit_tracking(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One tracked hit per valid ad line: compact time, client-type id, visitor id.
 
-def ad_hit_tracking(spark: SparkSession, root: str) -> DataFrame:
-    """One tracked hit per valid ad line: compact time, client-type id, visitor id."""
-    hits = logs.track_ad_hits(logs.valid_ad_hits(_ad_log(spark, root)))
-    return hits.select("file_name", "line_no", "daytime", "ua_id", "visitor_id")
+    Hits are stored in ``out_dir/hits``, as tab-joined text in ``out_dir/text``; rejected lines
+    and their reasons in ``out_dir/rejects``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "ad-hits")
+    ad = _ad_log(spark, root)
+    logs.rejected_ad_lines(ad).write.parquet(f"{out_dir}/rejects")
+    tracked = logs.track_ad_hits(logs.valid_ad_hits(ad)).select("file_name", "line_no", "daytime", "ua_id", "visitor_id")
+    hits = files.round_trip_parquet(tracked, f"{out_dir}/hits")
+    logs.write_tab_text(hits, ["daytime", "ua_id", "visitor_id"], f"{out_dir}/text")
+    return hits
 
 
-def ad_hit_tracking_job(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Quarantine rejected lines with their reason and write hits as tab-joined text."""
-    ad = _ad_log(spark, root)
-    logs.rejected_ad_lines(ad).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    hits = logs.track_ad_hits(logs.valid_ad_hits(ad))
-    logs.write_tab_text(hits, ["daytime", "ua_id", "visitor_id"], f"{out_dir}/hits")
-    return {"hits": f"{out_dir}/hits", "rejects": f"{out_dir}/rejects"}
+def ad_hit_rejects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantine of hit tracking, as stored: ad lines that are no hits, each with its reason."""
+    return files.round_trip_parquet(logs.rejected_ad_lines(_ad_log(spark, root)), out_dir or fresh_dir(spark, "ad-rejects"))
 
 
-def ad_agent_attributes(spark: SparkSession, root: str) -> DataFrame:
-    return logs.agent_attributes(logs.valid_ad_hits(_ad_log(spark, root)))
+def ad_campaign_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """For each campaign, how many visitors saw it once, twice and so on.
 
+    An impression is a distinct request, so a line delivered twice counts once.
+    """
+    return logs.campaign_frequency(logs.valid_ad_hits(_ad_log(spark, root)))
 
-def ad_ua_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return logs.ua_dimension(logs.valid_ad_hits(_ad_log(spark, root)))
 
+def ad_agent_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return logs.agent_attributes(logs.valid_ad_hits(_ad_log(spark, root)))
 
-def ad_ua_dimension_job(spark: SparkSession, root: str, out_dir: str) -> str:
-    """Write the client-type dimension as tab-joined text lines."""
-    dim = ad_ua_dimension(spark, root)
-    return logs.write_tab_text(dim, ["ua_id", *logs.AGENT_FIELDS], out_dir)
+
+def ad_ua_dimension(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One row per distinct client type with its stable id; also written as tab-joined text lines."""
+    out_dir = out_dir or fresh_dir(spark, "client-types")
+    dim = files.round_trip_parquet(logs.ua_dimension(logs.valid_ad_hits(_ad_log(spark, root))), f"{out_dir}/table")
+    logs.write_tab_text(dim, ["ua_id", *logs.AGENT_FIELDS], f"{out_dir}/text")
+    return dim
 
 
 def ua_dimension_merge(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
@@ -97,25 +107,28 @@ def tag_query_fields(spark: SparkSession, root: str) -> DataFrame:
     return logs.tag_query_fields(spread(table(spark, root, "tag_log")))
 
 
-def tag_log_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return logs.tag_log_profiles(spread(table(spark, root, "tag_log")))
-
+def tag_log_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct query fields and client attributes of the tag log.
 
-def tag_log_profiles_job(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Reject lines without 15 fields and write distinct profiles as tab-joined text."""
-    lines = logs.tag_lines(spread(table(spark, root, "tag_log")))
-    lines.where("NOT valid").select("file_name", "line_no", "line").write.mode("overwrite").parquet(
-        f"{out_dir}/rejects")
-    prof = tag_log_profiles(spark, root)
-    logs.write_tab_text(prof, prof.columns, f"{out_dir}/profiles")
-    return {"profiles": f"{out_dir}/profiles", "rejects": f"{out_dir}/rejects"}
+    They are stored in ``out_dir/table``, as tab-joined text in ``out_dir/text``; lines without 15
+    fields in ``out_dir/rejects``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "tag-profiles")
+    tags = spread(table(spark, root, "tag_log"))
+    logs.rejected_tag_lines(tags).write.parquet(f"{out_dir}/rejects")
+    profiles = files.round_trip_parquet(logs.tag_log_profiles(tags), f"{out_dir}/table")
+    logs.write_tab_text(profiles, profiles.columns, f"{out_dir}/text")
+    return profiles
 
 
-def access_log_stats(spark: SparkSession, root: str) -> DataFrame:
-    return logs.access_log_stats(spread(table(spark, root, "access_log")))
+def tag_log_rejects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Tag log lines without 15 fields, as stored by the profile job."""
+    return files.round_trip_parquet(logs.rejected_tag_lines(table(spark, root, "tag_log")), out_dir or fresh_dir(spark, "tag-rejects"))
 
 
-def access_log_stats_job(spark: SparkSession, root: str, out_dir: str) -> str:
-    """Write per-key totals as text lines."""
-    stats = access_log_stats(spark, root)
-    return logs.write_tab_text(stats, ["ip", "user", "request", "n", "bytes"], out_dir)
+def access_log_stats(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Hits and bytes per client address, user and request; also written as tab-joined text lines."""
+    out_dir = out_dir or fresh_dir(spark, "access-stats")
+    stats = files.round_trip_parquet(logs.access_log_stats(spread(table(spark, root, "access_log"))), f"{out_dir}/table")
+    logs.write_tab_text(stats, ["ip", "user", "request", "n", "bytes"], f"{out_dir}/text")
+    return stats

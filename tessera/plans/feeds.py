@@ -16,14 +16,15 @@ def _feed(spark, root):
     return table(spark, root, "feed_lines")
 
 
-def word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Occurrences of each word of all feed lines, split on single spaces, case kept."""
-    return wc.word_counts(_feed(spark, root))
+def word_count(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Occurrences of each word of all feed lines, split on single spaces, case kept.
 
-
-def word_count_job(spark: SparkSession, root: str, out_dir: str) -> str:
-    """Write the counts as ``(word,n)`` text part files."""
-    return files.write_lines(word_count(spark, root), files.pair_lines("word", "n"), out_dir)
+    Also written as ``(word,n)`` text lines.
+    """
+    out_dir = out_dir or fresh_dir(spark, "word-counts")
+    counts = files.round_trip_parquet(wc.word_counts(_feed(spark, root)), f"{out_dir}/table")
+    files.write_lines(counts, files.pair_lines("word", "n"), f"{out_dir}/text")
+    return counts
 
 
 def reconcile_copy(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

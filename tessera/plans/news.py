@@ -17,6 +17,7 @@ from tessera.operators import text as tx
 from tessera.operators.relational import broadcast_if_small, global_index
 from tessera.operators.splits import hash_split, sample_with_replacement
 from tessera.session import checkpoint_dir, fresh_dir, table
+from tessera.sources import files
 
 N_BUCKETS = 500_000
 
@@ -25,6 +26,13 @@ def _posts(spark, root):
     return table(spark, root, "posts").select("path", "text")
 
 
+def posts_folder_read(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Posts written as a tree of text files, one each, and read back with their folder's name as label."""
+    out_dir = out_dir or fresh_dir(spark, "posts-tree")
+    files.write_tree(_posts(spark, root), out_dir)
+    return files.read_tree(spark, out_dir)
+
+
 def posts_sample(spark: SparkSession, root: str, fraction: float = 0.3, seed: int = 42) -> DataFrame:
     """Posts sampled with replacement: each post repeated Poisson(fraction) times, keyed by its path."""
     return sample_with_replacement(_posts(spark, root), "path", fraction, seed)
@@ -96,25 +104,23 @@ def encode_posts(posts: DataFrame, vocab: DataFrame, max_len: int = 1000) -> Dat
             .select("path", "chunk", F.transform("s", lambda x: x["index"]).alias("word_idx")))
 
 
-def encode_corpus(spark: SparkSession, root: str, min_count: int = 5, max_len: int = 1000) -> DataFrame:
-    """Each post's known words as vocabulary indices, in chunks of at most ``max_len``."""
-    posts = _posts(spark, root)
-    vocab = corpus_vocabulary(posts, min_count)
-    if vocab.limit(1).count() == 0:
+def _stored_vocabulary(posts: DataFrame, min_count: int, path: str) -> DataFrame:
+    vocab = files.round_trip_parquet(corpus_vocabulary(posts, min_count), path)
+    if vocab.isEmpty():
         raise ValueError("empty vocabulary: no word occurs often enough")
-    return encode_posts(posts, vocab, max_len)
+    return vocab
 
 
-def encode_corpus_job(spark: SparkSession, root: str, out_dir: str, min_count: int = 5, max_len: int = 1000):
-    """Write the vocabulary (word, index, count) and the encoded chunks."""
+def encode_corpus(spark: SparkSession, root: str, min_count: int = 5, max_len: int = 1000, out_dir: str | None = None) -> DataFrame:
+    """Each post's known words as vocabulary indices, in chunks of at most ``max_len``; the vocabulary is stored in ``out_dir``."""
     posts = _posts(spark, root)
-    vocab = corpus_vocabulary(posts, min_count)
-    vocab.write.mode("overwrite").parquet(f"{out_dir}/vocabulary")
-    vocab = spark.read.parquet(f"{out_dir}/vocabulary")
-    if vocab.limit(1).count() == 0:
-        raise ValueError("empty vocabulary: no word occurs often enough")
-    encode_posts(posts, vocab, max_len).write.mode("overwrite").parquet(f"{out_dir}/chunks")
-    return {"vocabulary": f"{out_dir}/vocabulary", "chunks": f"{out_dir}/chunks"}
+    return encode_posts(posts, _stored_vocabulary(posts, min_count, out_dir or fresh_dir(spark, "vocabulary")), max_len)
+
+
+def encode_corpus_vocabulary(spark: SparkSession, root: str, min_count: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Frequent words with the index that the encoded corpus uses, and their count."""
+    vocab = _stored_vocabulary(_posts(spark, root), min_count, out_dir or fresh_dir(spark, "vocabulary"))
+    return vocab.select("word", F.col("index").alias("idx"), F.col("count").alias("n"))
 
 
 # Word vectors train one copy for so many posts, then join the copies.
@@ -175,7 +181,7 @@ def text_classifier_bayes(spark: SparkSession, root: str, model_dir: str | None
     ])
     model = pipe.fit(train)
     model_dir = model_dir or fresh_dir(spark, "text-bayes")
-    model.write().overwrite().save(model_dir)
+    model.write().save(model_dir)
     loaded = PipelineModel.load(model_dir)
     out = None
     for name, part_df in (("train", train), ("test", test)):

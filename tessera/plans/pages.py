@@ -4,6 +4,8 @@ transforms, classifiers, threshold curves, and parameter sweeps.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -25,6 +27,7 @@ N_FEATURES = 22
 FIRST_FEATURE = 4
 # A decimal number; casts alone would also take NaN, padding and type suffixes.
 PLAIN_NUMBER = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 # ---------------------------------------------------------------------------
@@ -37,15 +40,16 @@ def parse_page_rows(page_rows: DataFrame) -> DataFrame:
     ``ok`` is true for rows with 27 fields whose id, label and features parse;
     '?' features read as 0.0.
     """
-    fields = F.transform(split_keep_inner("line", "\t"), lambda f: F.regexp_replace(f, '"', ""))
+    fields = F.split(F.translate("line", '"', ""), "\t", -1)
     df = page_rows.withColumn("f", fields)
     feats = F.transform(F.slice(F.col("f"), FIRST_FEATURE + 1, N_FEATURES),
                         lambda x: F.when(x == "?", F.lit(0.0)).otherwise(F.when(x.rlike(PLAIN_NUMBER), x.try_cast("double"))))
+    integer = lambda x: F.when(x.rlike(PLAIN_INTEGER), x)
     df = df.select(
         "file_name", "line_no", "line", F.col("f"),
-        part(F.col("f"), 1).try_cast("bigint").alias("url_id"),
+        integer(part(F.col("f"), 1)).try_cast("bigint").alias("url_id"),
         part(F.col("f"), 3).alias("category"),
-        F.try_element_at(F.col("f"), F.lit(-1)).try_cast("int").alias("label"),
+        integer(F.try_element_at(F.col("f"), F.lit(-1))).try_cast("int").alias("label"),
         feats.alias("features"))
     ok = ((F.size("f") == N_FIELDS) & F.col("url_id").isNotNull() & F.col("label").isNotNull()
           & F.forall("features", lambda x: x.isNotNull()))
@@ -62,18 +66,21 @@ def _points(spark, root):
     return points_from(table(spark, root, "page_rows"))
 
 
-def page_points(spark: SparkSession, root: str) -> DataFrame:
-    """Label, 22 features ('?' as 0.0) and a non-negative copy per parsable row."""
-    return _points(spark, root)
+def page_points(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Label, 22 features ('?' as 0.0) and a non-negative copy per parsable row; others go to ``out_dir``."""
+    rows = table(spark, root, "page_rows")
+    _rejected(rows).write.parquet(out_dir or fresh_dir(spark, "page-rejects"))
+    return points_from(rows)
+
 
+def _rejected(rows: DataFrame) -> DataFrame:
+    return parse_page_rows(rows).where("NOT ok").select("file_name", "line_no", "line")
 
-def page_points_job(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Write parsed points and quarantine rows that do not parse."""
-    parsed = parse_page_rows(table(spark, root, "page_rows"))
-    parsed.where("NOT ok").select("file_name", "line_no", "line").write.mode("overwrite").parquet(
-        f"{out_dir}/rejects")
-    _points(spark, root).write.mode("overwrite").parquet(f"{out_dir}/points")
-    return {"points": f"{out_dir}/points", "rejects": f"{out_dir}/rejects"}
+
+def page_point_rejects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantine of labelled and uploaded page rows that do not parse, as stored."""
+    rejects = [_rejected(table(spark, root, name)).select(F.lit(name).alias("source"), "*") for name in ("page_rows", "page_uploads")]
+    return files.round_trip_parquet(rejects[0].unionByName(rejects[1]), out_dir or fresh_dir(spark, "page-rejects"))
 
 
 BOILERPLATE_SCHEMA = "array<struct<title:string,body:string,url:string>>"
@@ -242,23 +249,59 @@ def fit_tree(pts: DataFrame, impurity: str, depth: int, bins: int = 32, seed: in
                                   maxBins=bins, seed=seed).fit(_vector_points(pts))
 
 
-def page_tree_classifier(spark: SparkSession, root: str) -> DataFrame:
+def page_tree_classifier(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Predictions of a tree fitted to all pages; the tree and its description are saved in ``out_dir``."""
+    out_dir = out_dir or fresh_dir(spark, "page-tree")
     pts = _points(spark, root)
     model = fit_tree(pts, "entropy", 5)
-    scored = model.transform(_vector_points(pts))
-    return scored.select("url_id", F.col("prediction").cast("int").alias("prediction"),
-                         vector_to_array("probability")[1].alias("probability"))
+    model.save(f"{out_dir}/model")
+    spark.createDataFrame([(model.toDebugString,)], "value string").write.text(f"{out_dir}/description")
+    return _tree_scores(model, pts).select("url_id", "prediction", "probability")
+
 
+def _tree_scores(model: DecisionTreeClassificationModel, pts: DataFrame) -> DataFrame:
+    return (model.transform(pts.withColumn("v", array_to_vector("features")))
+            .withColumns({"prediction": F.col("prediction").cast("int"), "probability": vector_to_array("probability")[1]}))
 
-def page_tree_classifier_job(spark: SparkSession, root: str, out_dir: str) -> dict:
-    """Save the fitted tree, its text description and the scored rows."""
+
+def tree_nodes(description: str) -> list[tuple[int, int | None, float | None]]:
+    """Node number, feature and threshold of every node, from a tree's description.
+
+    The root is 1 and node k has the children 2k (at most the threshold) and 2k + 1. Leaves have
+    neither feature nor threshold.
+    """
+    nodes, waiting = [], [1]
+    for line in description.splitlines():
+        rule = re.match(r" *If \(feature ([0-9]+) <= (.+)\)$", line)
+        if rule:
+            node = waiting.pop()
+            nodes.append((node, int(rule[1]), float(rule[2])))
+            waiting += [2 * node + 1, 2 * node]
+        elif line.lstrip().startswith("Predict:"):
+            nodes.append((waiting.pop(), None, None))
+    return nodes
+
+
+def page_tree_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The nodes of the page classification tree, with the rows that reach each of them."""
     pts = _points(spark, root)
-    model = fit_tree(pts, "entropy", 5)
-    model.write().overwrite().save(f"{out_dir}/model")
-    desc = spark.createDataFrame([(line,) for line in model.toDebugString.splitlines()], "value string")
-    desc.coalesce(1).write.mode("overwrite").text(f"{out_dir}/description")
-    reloaded = DecisionTreeClassificationModel.load(f"{out_dir}/model")
-    return {"model": f"{out_dir}/model", "description": f"{out_dir}/description", "depth": reloaded.depth}
+    nodes = tree_nodes(fit_tree(pts, "entropy", 5).toDebugString)
+    splits = {node: (pos, threshold) for node, pos, threshold in nodes if pos is not None}
+
+    def leaf(node: int):
+        if node not in splits:
+            return F.lit(node)
+        pos, threshold = splits[node]
+        return F.when(F.col("features")[pos] <= threshold, leaf(2 * node)).otherwise(leaf(2 * node + 1))
+
+    leaves = pts.groupBy(leaf(1).alias("leaf")).agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("positives"))
+    above = F.transform(F.sequence(F.lit(0), F.floor(F.log2("leaf")).cast("int")), lambda up: F.floor(F.col("leaf") / F.pow(F.lit(2), up)).cast("int"))
+    reached = (leaves.select(F.explode(above).alias("node"), "n", "positives").groupBy("node")
+               .agg(F.sum("n").alias("n"), F.sum("positives").alias("positives")))
+    rules = spark.createDataFrame([(n, n.bit_length() - 1, pos, t) for n, pos, t in nodes], "node int, depth int, pos int, threshold double")
+    count = lambda c: F.coalesce(c, F.lit(0).cast("long")).alias(c)
+    return rules.join(reached, "node", "left").select(
+        *rules.columns, count("n"), count("positives"), F.coalesce(2 * F.col("positives") > F.col("n"), F.lit(False)).cast("int").alias("prediction"))
 
 
 # ---------------------------------------------------------------------------

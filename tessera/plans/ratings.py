@@ -4,6 +4,7 @@ orderings and splits, genre decoding, and factorisation-based recommendation.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.ml.clustering import KMeans
@@ -258,7 +259,7 @@ def ratings_als_fit_save(spark: SparkSession, root: str, model_dir: str | None =
     r = _ratings(spark, root)
     model = rec.fit_als(r, rank=10, max_iter=10, reg=0.01)
     model_dir = model_dir or fresh_dir(spark, "als-model")
-    model.write().overwrite().save(model_dir)
+    model.write().save(model_dir)
     loaded = ALSModel.load(model_dir)
     scored = loaded.transform(r.select("user_id", "movie_id", "rating"))
     return _mse(scored).select(F.col("n").cast("long"), "mse", "rmse")
@@ -309,25 +310,49 @@ def _segment(factors: DataFrame, id_col: str, side: str, k: int, seed: int) -> D
 
 
 def factor_profile(factors: DataFrame, side: str) -> DataFrame:
-    """Per-dimension mean and sample variance of a factor table."""
-    flat = factors.select(F.posexplode("features").alias("dim", "x"))
-    return flat.groupBy("dim").agg(F.avg("x").alias("mean"), F.var_samp("x").alias("variance")).select(
-        F.lit(side).alias("side"), F.col("dim").cast("int"), "mean", "variance")
+    """Number of vectors, mean and sample variance (0 for a single vector) for each dimension of a factor table."""
+    flat = factors.select(F.posexplode("features").alias("pos", "x"))
+    return flat.groupBy("pos").agg(F.count("*").alias("n"), F.avg("x").alias("mean"),
+                                   F.coalesce(F.var_samp("x"), F.lit(0.0)).alias("variance")).select(F.lit(side).alias("side"), "*")
 
 
-def factor_segments(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Five k-means segments each for user and movie factors of rank-10 ALS (lambda 0.1)."""
-    model = rec.fit_als(_ratings(spark, root), rank=10, max_iter=10, reg=0.1)
-    users, items = _factors(model)
+def _profiled_factors(spark: SparkSession, root: str, out_dir: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rank-10 user and movie factors (lambda 0.1), and their profile as stored."""
+    users, items = _factors(rec.fit_als(_ratings(spark, root), rank=10, max_iter=10, reg=0.1))
+    profile = factor_profile(users, "user").unionByName(factor_profile(items, "movie"))
+    return users, items, files.round_trip_parquet(profile, out_dir or fresh_dir(spark, "factor-profile"))
+
+
+def factor_segments(spark: SparkSession, root: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Five k-means segments each for user and movie factors; the factors' profile is stored in ``out_dir``."""
+    users, items, _ = _profiled_factors(spark, root, out_dir)
     return _segment(users, "user_id", "user", k, 11).unionByName(_segment(items, "movie_id", "movie", k, 13))
 
 
-def factor_segments_job(spark: SparkSession, root: str, out_dir: str, k: int = 5) -> dict:
-    """Write segments and the per-dimension profile of both factor sets."""
-    model = rec.fit_als(_ratings(spark, root), rank=10, max_iter=10, reg=0.1)
-    users, items = _factors(model)
-    seg = _segment(users, "user_id", "user", k, 11).unionByName(_segment(items, "movie_id", "movie", k, 13))
-    prof = factor_profile(users, "user").unionByName(factor_profile(items, "movie"))
-    seg.write.mode("overwrite").parquet(f"{out_dir}/segments")
-    prof.write.mode("overwrite").parquet(f"{out_dir}/profile")
-    return {"segments": f"{out_dir}/segments", "profile": f"{out_dir}/profile"}
+def factor_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Mean and variance of each factor dimension, to judge whether factors need scaling before clustering."""
+    return _profiled_factors(spark, root, out_dir)[2]
+
+
+def movie_pair_rules(spark: SparkSession, root: str, min_support: float = 0.01) -> DataFrame:
+    """Rules 'who likes A also likes B' over users' sets of movies rated 4 or more.
+
+    A pair cannot be more frequent than its rarer movie, so rare movies leave before pairs are built.
+    """
+    liked = files.round_trip_parquet(_ratings(spark, root).where("rating >= 4").select("user_id", "movie_id").distinct(),
+                                     fresh_dir(spark, "liked-movies"))
+    users = liked.select("user_id").distinct().count()
+    least = max(1, math.ceil(round(min_support * users, 6)))
+    counts = liked.groupBy("movie_id").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    frequent = liked.join(counts, "movie_id").select("user_id", "movie_id", F.col("n").alias("of"))
+    a, b = (frequent.select("user_id", F.col("movie_id").alias(f"movie_{x}"), F.col("of").alias(f"n_{x}")) for x in "ab")
+    pairs = (a.join(b, "user_id").where("movie_a < movie_b").groupBy("movie_a", "movie_b")
+             .agg(F.count("*").alias("n"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b")).where(F.col("n") >= least))
+    pairs = files.round_trip_parquet(pairs, fresh_dir(spark, "movie-pairs"))
+    turned = pairs.select(F.col("movie_b").alias("movie_a"), F.col("movie_a").alias("movie_b"), "n", F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"))
+    rules = pairs.unionByName(turned)
+    titles = table(spark, root, "movies")
+    for side in "ab":
+        rules = rules.join(titles.select(F.col("movie_id").alias(f"movie_{side}"), F.col("title").alias(f"title_{side}")), f"movie_{side}", "left")
+    return rules.select("movie_a", "movie_b", "title_a", "title_b", "n", (F.col("n") / users).alias("support"), (F.col("n") / F.col("n_a")).alias("confidence"),
+                        (F.col("n") * users / (F.col("n_a") * F.col("n_b"))).alias("lift"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 import itertools
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, IsotonicRegression, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, IsotonicRegression, IsotonicRegressionModel, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,20 +112,39 @@ def temp_count_correlation(spark: SparkSession, root: str) -> DataFrame:
     return r.groupBy("system_id").agg(F.count(F.lit(1)).alias("n"), pearson("temp", "cnt").alias("r"))
 
 
+def fit_isotonic(rows: DataFrame):
+    """Non-decreasing least-squares fit of cnt on temp, from the mean and number of rows of each temperature."""
+    means = rows.groupBy(F.col("temp").cast("double").alias("x")).agg(F.avg("cnt").alias("y"), F.count("*").cast("double").alias("weight"))
+    return IsotonicRegression(featuresCol="x", labelCol="y", weightCol="weight").fit(means)
+
+
 def rentals_isotonic(spark: SparkSession, root: str) -> DataFrame:
     """Non-decreasing least-squares fit of count on temperature, one value per distinct temperature."""
-    r = _rentals(spark, root).select(F.col("temp").cast("double").alias("x"), F.col("cnt").cast("double").alias("y"))
-    model = IsotonicRegression(featuresCol="x", labelCol="y", isotonic=True).fit(r)
-    temps = r.select("x").distinct()
-    return model.transform(temps).select(F.col("x").alias("temp"), F.col("prediction").alias("fitted"))
+    r = _rentals(spark, root)
+    temps = r.select(F.col("temp").cast("double").alias("x")).distinct()
+    return fit_isotonic(r).transform(temps).select(F.col("x").alias("temp"), F.col("prediction").alias("fitted"))
 
 
 def isotonic_predict(spark: SparkSession, root: str, temps: list[float]) -> DataFrame:
     """Predictions of the fitted curve at chosen temperatures (interpolated inside, clamped outside)."""
-    r = _rentals(spark, root).select(F.col("temp").cast("double").alias("x"), F.col("cnt").cast("double").alias("y"))
-    model = IsotonicRegression(featuresCol="x", labelCol="y").fit(r)
     q = spark.createDataFrame([(float(t),) for t in temps], "x double")
-    return model.transform(q).select(F.col("x").alias("temp"), F.col("prediction"))
+    return fit_isotonic(_rentals(spark, root)).transform(q).select(F.col("x").alias("temp"), F.col("prediction"))
+
+
+def rentals_isotonic_holdout(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Error of the isotonic fit on held-out rows, scored with the saved and reloaded model.
+
+    Rows whose instant ends in 0 to 5 teach, the others test. Without either there is no error.
+    """
+    r = _rentals(spark, root).select("temp", "cnt", (F.pmod("instant", F.lit(10)) < 6).alias("train"))
+    n_train, n_test = r.agg(F.count_if("train"), F.count_if(~F.col("train"))).first()
+    if not n_train or not n_test:
+        return spark.createDataFrame([(n_train, n_test, None)], "n_train long, n_test long, mse double")
+    model_dir = model_dir or fresh_dir(spark, "isotonic")
+    fit_isotonic(r.where("train")).save(model_dir)
+    scored = IsotonicRegressionModel.load(model_dir).transform(r.where("NOT train").withColumn("x", F.col("temp").cast("double")))
+    return scored.agg(F.lit(n_train).cast("long").alias("n_train"), F.lit(n_test).cast("long").alias("n_test"),
+                      F.avg(F.pow(F.col("cnt") - F.col("prediction"), 2)).alias("mse"))
 
 
 def rentals_pca_compare(spark: SparkSession, root: str) -> DataFrame:
@@ -161,8 +180,8 @@ def merged_schema_read(spark: SparkSession, root: str, out_dir: str | None = Non
     """yr=0 rows stored with casual, yr=1 rows with registered; read back as one merged table."""
     out_dir = out_dir or fresh_dir(spark, "rentals-merged")
     r = _rentals(spark, root)
-    r.where("yr = 0").select("instant", "cnt", "casual").write.mode("overwrite").parquet(f"{out_dir}/yr=0")
-    r.where("yr = 1").select("instant", "cnt", "registered").write.mode("overwrite").parquet(f"{out_dir}/yr=1")
+    r.where("yr = 0").select("instant", "cnt", "casual").write.parquet(f"{out_dir}/yr=0")
+    r.where("yr = 1").select("instant", "cnt", "registered").write.parquet(f"{out_dir}/yr=1")
     merged = spark.read.option("mergeSchema", "true").parquet(out_dir)
     return merged.select(F.col("instant").cast("long"), F.col("cnt").cast("int"), F.col("casual").cast("int"),
                          F.col("registered").cast("int"), F.col("yr").cast("int"))

@@ -8,7 +8,6 @@ create a private temporary folder, since there every task runs in one JVM.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,15 +69,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path for one job run, inside the shared checkpoint folder
+    """Path of a folder that does not exist yet, for one job run, inside the shared checkpoint folder
     (``spark.tessera.workDir`` overrides it)."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     root = (spark.conf.get("spark.tessera.workDir", None)
             or f"{(configured or checkpoint_dir(spark)).rstrip('/')}/tessera-work")
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def table(spark: SparkSession, root: str, name: str):

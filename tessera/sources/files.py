@@ -6,6 +6,10 @@ follow are pushed into the scan where the format allows it.
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +28,66 @@ def read_corpus(spark: SparkSession, pattern: str) -> DataFrame:
                      F.col("value").alias("text"))
 
 
+def _file_name(path: str) -> str:
+    """A relative path whose names hold only characters that every file system and reader takes."""
+    names = []
+    for name in path.split("/"):
+        quoted = quote(name, safe="").replace("~", "%7E")
+        # Readers skip files whose names begin with a dot or an underscore.
+        names.append(f"%{ord(name[0]):02X}{quoted[1:]}" if name[:1] in (".", "_") else quoted)
+    return "/".join(names)
+
+
+def write_tree(docs: DataFrame, root: str) -> None:
+    """Each row's ``text`` as one UTF-8 file at its ``path`` below ``root``, written by the tasks."""
+    def write(batches):
+        fs, base = FileSystem.from_uri(root)
+        made, n = set(), 0
+        for b in batches:
+            for path, text in zip(b.column("path").to_pylist(), b.column("text").to_pylist(), strict=True):
+                target = f"{base}/{_file_name(path)}"
+                folder = target.rpartition("/")[0]
+                if folder not in made:
+                    fs.create_dir(folder, recursive=True)
+                    made.add(folder)
+                with fs.open_output_stream(target) as out:
+                    out.write((text or "").encode())
+                n += 1
+        yield pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64())})
+
+    docs.select("path", "text").mapInArrow(write, "n long").agg(F.sum("n")).collect()
+
+
+def read_tree(spark: SparkSession, root: str) -> DataFrame:
+    """One row per file below ``root``: its path, the name of its folder (null at the top) and its text.
+
+    Spark's own readers leave out empty files, so tasks list the folders and open the files themselves.
+    """
+    fs, base = FileSystem.from_uri(root)
+    top = [(f.path[len(base):].lstrip("/"), f.type == FileType.Directory) for f in fs.get_file_info(FileSelector(base))]
+
+    def files_below(batches):
+        fs, base = FileSystem.from_uri(root)
+        for b in batches:
+            for name, folder in zip(b.column("name").to_pylist(), b.column("folder").to_pylist(), strict=True):
+                found = fs.get_file_info(FileSelector(f"{base}/{name}", recursive=True)) if folder else fs.get_file_info([f"{base}/{name}"])
+                names = [f.path[len(base):].lstrip("/") for f in found if f.type == FileType.File]
+                yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.string())})
+
+    def contents(batches):
+        fs, base = FileSystem.from_uri(root)
+        for b in batches:
+            for name in b.column("name").to_pylist():
+                with fs.open_input_stream(f"{base}/{name}") as f:
+                    text = f.read().decode()
+                yield pa.RecordBatch.from_pydict({"path": [unquote(name)], "text": pa.array([text], pa.string())})
+
+    listed = spark.createDataFrame(top, "name string, folder boolean").repartition("name").mapInArrow(files_below, "name string")
+    read = listed.repartition(F.xxhash64("name")).mapInArrow(contents, "path string, text string")
+    folder = F.try_element_at(F.split("path", "/"), F.lit(-2))
+    return read.select("path", folder.alias("label"), "text")
+
+
 def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV whose first line names the columns; every value stays text."""
     return spark.read.csv(path, header=True, inferSchema=False)
@@ -36,7 +100,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str, schema: T.StructTyp
 
 def write_lines(df: DataFrame, value: Column, path: str) -> str:
     """Write one text line per row."""
-    df.select(value.alias("value")).write.mode("overwrite").text(path)
+    df.select(value.alias("value")).write.text(path)
     return path
 
 
@@ -47,7 +111,7 @@ def pair_lines(key: str, n: str) -> Column:
 
 def round_trip_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write as Parquet and read back with the stored schema."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -65,7 +129,7 @@ def libsvm_line(label: Column, features: Column) -> Column:
 
 
 def write_libsvm(df: DataFrame, label: str, features: str, path: str) -> str:
-    df.select(F.rtrim(libsvm_line(F.col(label), F.col(features))).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.rtrim(libsvm_line(F.col(label), F.col(features))).alias("value")).write.text(path)
     return path
 
 
@@ -105,7 +169,7 @@ def count_tokens(value: Column) -> Column:
 def reconcile_copy(source: DataFrame, value: str, path: str) -> DataFrame:
     """Write a text column to ``path``, read it back and compare token totals (both on Spark)."""
     spark = source.sparkSession
-    source.select(F.col(value).alias("value")).write.mode("overwrite").text(path)
+    source.select(F.col(value).alias("value")).write.text(path)
     sides = (source.select(F.lit("before").alias("side"), F.col(value).alias("value"))
              .unionByName(spark.read.text(path).select(F.lit("after").alias("side"), "value")))
     n = count_tokens(F.col("value"))
