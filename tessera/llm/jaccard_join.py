@@ -24,6 +24,8 @@ blank texts link with nothing. Repeated rows count as one text; an empty table g
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -118,6 +120,13 @@ def _sets(batch: pa.RecordBatch, hashes: WordHashes):
         yield shingle_set(hashes(np.frombuffer(text.as_buffer() or b"", np.uint8)))
 
 
+def _portions(batches, rows: int = 1000):
+    """Batches of at most ``rows`` rows, so that what is made of one stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _chosen(batch: pa.RecordBatch, **bitmaps: np.ndarray) -> pa.RecordBatch:
     """The rows whose columns are in the bitmaps of the same names."""
     for name, bitmap in bitmaps.items():
@@ -144,11 +153,11 @@ def _by_part(places: list[np.ndarray]) -> pa.RecordBatch:
 def _shingle_places(first: np.ndarray):
     def run(batches):
         hashes, places, size = WordHashes(), [], 0
-        for batch in batches:
+        for batch in _portions(batches):
             for s in _sets(_chosen(batch, row=first), hashes):
                 places.append(_place(s))
                 size += len(s)
-                if size > 4_000_000:
+                if size > 1_000_000:
                     yield _by_part(places)
                     places, size = [], 0
         if size:
@@ -157,15 +166,14 @@ def _shingle_places(first: np.ndarray):
 
 
 def _count_places(limit: int):
-    """Bit maps of the places with two texts or more, and with more than ``limit``."""
+    """Bit maps of the places with two texts or more, and with more than ``limit``, from rows sorted by part."""
     def run(batches):
-        counts = {}
-        for batch in batches:
-            for part, places in zip(batch.column("part").to_pylist(), batch.column("places"), strict=True):
-                own = counts.setdefault(part, np.zeros(1 << 16, np.uint8))
+        rows = ((part, places) for batch in batches for part, places in zip(batch.column("part").to_pylist(), batch.column("places"), strict=True))
+        for part, same in groupby(rows, lambda row: row[0]):
+            own = np.zeros(1 << 16, np.uint8)
+            for _, places in same:
                 place, n = np.unique(np.frombuffer(places.as_buffer(), np.uint16), return_counts=True)
                 own[place] = np.minimum(own[place] + n, 255)
-        for part, own in counts.items():
             maps = [np.packbits(own > most, bitorder="little").tobytes() for most in (1, min(limit, 254))]
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *[pa.array([m]) for m in maps]], ["part", "shared", "frequent"])
     return run
@@ -183,7 +191,7 @@ def _place_maps(counted: DataFrame) -> np.ndarray:
 def _signed(first: np.ndarray, maps):
     def run(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in _portions(batches):
             batch = _chosen(batch, row=first)
             sizes, signed = [], []
             for s in _sets(batch, hashes):
@@ -198,7 +206,7 @@ def _signed(first: np.ndarray, maps):
 def _sets_of(first: np.ndarray, candidates: np.ndarray):
     def run(batches):
         hashes = WordHashes()
-        for batch in batches:
+        for batch in _portions(batches):
             batch = _chosen(batch, row=first, key=candidates)
             yield pa.RecordBatch.from_arrays([batch.column("key"), _lists(list(_sets(batch, hashes)))], ["text", "shingles"])
     return run
@@ -275,7 +283,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows = keyed.select("text", "key", F.xxhash64("key", "doc_id").alias("row"))
     # One row of each text stands for its copies; others that the bitmap lets through cost time only.
     first = bitmap_of(keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id")).select(F.xxhash64("key", "doc_id").alias("row")), "row", BITS)
-    counted = (rows.mapInArrow(_shingle_places(first), "part int, places binary").repartition("part")
+    counted = (rows.mapInArrow(_shingle_places(first), "part int, places binary").repartition("part").sortWithinPartitions("part")
                .mapInArrow(_count_places(FREQUENT), "part int, shared binary, frequent binary"))
     maps = docs.sparkSession.sparkContext.broadcast(_place_maps(counted))
     texts = saved(rows.mapInArrow(_signed(first, maps), "text long, n long, s array<long>"), "join-texts")
