@@ -1,16 +1,19 @@
 """Log-bilinear language model, trained with noise-contrastive estimation in numpy.
 
-Tokens are words with A-Z lower-cased, then one end. The model predicts one of the ``CLASSES`` most
-frequent tokens or "another token"; which other one is left to smoothed counts. The context is the
-mean of the vectors of all earlier tokens, renewed after 8, 32 and 64 tokens and then every 64, so
-a score is a matrix product of contexts and output vectors, normalised over all classes.
-
-Training contrasts the tokens that follow a context with noise drawn from the token frequencies;
-its expected value is used in place of a sample. Every partition trains a copy on its own texts, and
-the copies are averaged in a tree, weighted by their tokens.
-
-Counts cover all training texts. The ``KNOWN`` most frequent tokens, a fixed number, go to every
-task; the rest is joined by hash. Null texts count as empty: one token, the end.
+Tokens are words with A-Z lower-cased, then one end. Each token is predicted from the ``ORDER`` tokens
+just before it: their vectors, weighted by place, add up to the context. Frequent tokens have vectors
+of their own, about ``OWN`` times the square root of the corpus' tokens, so the vocabulary grows with
+the corpus and still fits a task. All others share vectors by hash, and smoothed counts tell those
+that share one apart.
+
+Entries are dealt by frequency into classes, as many as a class has entries. The model predicts the
+class and then the entry in it, so a probability is normalised over both and costs the square root of
+the vocabulary. Training contrasts every class and entry with ``NOISE`` others drawn by frequency.
+Every task trains a copy on its own texts, and the copies are averaged in a tree, each vector
+weighted by how often a copy has used it. A copy has texts enough to be worth its size.
+
+Counts cover all training texts. Those of frequent tokens go to every task; the rest is joined by
+hash. Null texts count as empty: one token, the end.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from __future__ import annotations
 import hashlib
 import math
 from collections import Counter
+from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +33,14 @@ from pyspark.sql import functions as F
 from tessera.llm.common import saved
 from tessera.session import table
 
-CLASSES, KNOWN, WIDTH = 1024, 60_000, 16
-NOISE, RATE = 10.0, 0.1
-BATCH = 256
+OWN, ORDER, WIDTH = 16, 3, 16
+NOISE, RATE = 4, 0.1
+#: Tokens of one training step, and of one step of scoring.
+BATCH, SCORED = 4096, 65536
+#: Tokens that a copy is trained on for each entry of the vocabulary, at least.
+WORTH = 16
+#: Vectors in one row of a saved copy.
+PIECE = 16384
 FAN_IN = 32
 #: The end of a text; no word holds a space.
 END = b" "
@@ -65,168 +75,208 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """The frequent tokens, in order of frequency, and the totals of all."""
+    """Frequent tokens, in order of frequency, then the entries that the others share, and the totals of all."""
 
     def __init__(self, counts: DataFrame):
         self.total, self.distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        rows = counts.orderBy(F.col("n").desc(), "token").limit(KNOWN).collect()
-        self.place = {bytes(r.token): i for i, r in enumerate(rows)}
-        self.n = np.array([r.n for r in rows], float)
-        self.classes = min(CLASSES, len(rows))
+        level, most, low = F.floor(8 * F.log2("n")), OWN * math.sqrt(self.total), 0
+        for row in counts.groupBy(level.alias("level")).count().orderBy(F.col("level").desc()).collect():
+            most -= row["count"]
+            if most < 0:
+                low = row.level + 1
+                break
+        own = counts.where(level >= low).select("token", "n").toArrow()
+        rows = sorted(zip(own["n"].to_pylist(), own["token"].to_pylist(), strict=True), key=lambda r: (-r[0], r[1]))
+        self.place = {token: i for i, (_, token) in enumerate(rows)}
+        self.n = np.array([n for n, _ in rows], float)
         self.log_all = math.log10(self.total + 0.5 * (self.distinct + 1))
-        # All that is not a class of its own shares what is left, plus the share of unseen tokens.
-        self.log_rest = math.log10(max(self.total - self.n[:self.classes].sum(), 0) + 0.5 * (self.distinct - self.classes + 1))
+        # Every shared entry also stands for tokens never seen.
+        self.shared = np.full(len(rows) // 8 + 1, 0.5)
+        entry = (F.crc32("token") % len(self.shared)).alias("entry")
+        for i, n in counts.where(level < low).groupBy(entry).agg(F.sum(F.col("n") + 0.5)).collect():
+            self.shared[i] += n
 
     def frequencies(self) -> np.ndarray:
-        n = np.append(self.n[:self.classes], max(self.total - self.n[:self.classes].sum(), 0)) + 0.5
+        n = np.append(self.n + 0.5, self.shared)
         return n / n.sum()
 
-
-def _stretches(n: int) -> np.ndarray:
-    """Number of the context that each of ``n`` tokens has."""
-    at = np.arange(n)
-    return np.where(at < 64, (at >= 8).astype(int) + (at >= 32), 2 + at // 64)
-
-
-def _contexts(texts: list[np.ndarray], classes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For class numbers of texts: tokens by context and class, their mean before it, and each context's text."""
-    rows, keys, owner = 0, [], []
-    for k, ids in enumerate(texts):
-        part = _stretches(len(ids))
-        keys.append((rows + part) * (classes + 1) + ids)
-        owner.append(np.full(part[-1] + 1, k))
-        rows += part[-1] + 1
-    counts = np.bincount(np.concatenate(keys), minlength=rows * (classes + 1)).reshape(rows, classes + 1).astype(np.float32)
-    owner = np.concatenate(owner)
-    return counts, owner, np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-
-
-def _means(vectors: np.ndarray, sizes: np.ndarray, owner: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean vector of all earlier tokens of the same text for each context, and their number."""
-    sums, before = np.cumsum(vectors, 0) - vectors, np.cumsum(sizes) - sizes
-    sums, before = sums - sums[first][owner], before - before[first][owner]
-    return sums / np.maximum(before, 1)[:, None], before
+    def entries(self, words: list[bytes]) -> np.ndarray:
+        ids = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        for k in np.flatnonzero(ids < 0):
+            ids[k] = len(self.n) + crc32(words[k]) % len(self.shared)
+        return ids
 
 
 class Model:
-    """Input vectors, output vectors and biases."""
-
-    def __init__(self, classes: int, frequencies: np.ndarray):
-        rng = np.random.default_rng(1)
-        self.into, self.out = (rng.normal(0, 0.3, (classes + 1, WIDTH)).astype(np.float32) for _ in range(2))
-        self.bias = np.log(frequencies).astype(np.float32)
-        self.out *= 0.1
-        self.noise = (NOISE * frequencies).astype(np.float32)
-        self.squares = [np.full_like(p, 1e-2) for p in self.parts()]
-
-    def parts(self) -> list[np.ndarray]:
-        return [self.into, self.out, self.bias]
+    """Vectors of entries as context, of entries and classes as what follows, and weights by place.
+
+    ``own`` entries belong to one token each. The last number of a context is 1, so that of what follows is its bias.
+    """
+
+    def __init__(self, own: int, frequencies: np.ndarray):
+        self.own, self.n = own, len(frequencies)
+        self.side = math.isqrt(self.n - 1) + 1
+        classes = np.add.reduceat(frequencies, np.arange(0, self.n, self.side))
+        self.ends = np.cumsum(np.r_[0, frequencies, classes])
+        of_class = np.repeat(classes, self.side)[:self.n]
+        self.prior = np.log(np.r_[frequencies / of_class, classes]).astype(np.float32)
+        # One more vector stands for the places before a text.
+        self.vectors = np.zeros((self.n + 1 + len(self.prior) + ORDER, WIDTH), np.float32)
+        self.into, self.out, self.near = np.split(self.vectors, [self.n + 1, self.n + 1 + len(self.prior)])
+        self.into[...] = np.random.default_rng(1).normal(0, 0.5, self.into.shape)
+        self.near[...] = 1 / np.arange(1, ORDER + 1)[:, None]
+        self.squares = np.full_like(self.vectors, 1e-2)
+        self.used = np.full(len(self.vectors), 1e-6, np.float32)
+        self.random = np.random.default_rng(2)
+
+    def _before(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The entries before each token, the nearest first."""
+        padded = np.concatenate([x for t in texts for x in (np.full(ORDER, self.n), t)])
+        sizes = np.array([len(t) for t in texts])
+        at = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(texts) + 1) * ORDER, sizes)
+        return padded[at[:, None] - np.arange(1, ORDER + 1)]
+
+    def _contexts(self, vectors: np.ndarray) -> np.ndarray:
+        context = np.einsum("tow,ow->tw", vectors, self.near)
+        context[:, -1] = 1
+        return context
+
+    def _step(self, rows: np.ndarray, steps: np.ndarray) -> None:
+        """Moves vectors by the sum of their steps, those often moved less."""
+        order = np.argsort(rows)
+        rows = rows[order]
+        first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+        step, rows, n = np.add.reduceat(steps.take(order, 0), first), rows[first], np.diff(np.r_[first, len(rows)])
+        self.squares[rows] += step * step
+        self.vectors[rows] += RATE * step / np.sqrt(self.squares[rows])
+        self.used[rows] += n
 
     def train(self, texts: list[np.ndarray]) -> None:
         """One step of noise-contrastive estimation."""
-        counts, owner, first = _contexts(texts, len(self.bias) - 1)
-        sizes = counts.sum(1)
-        context, before = _means(counts @ self.into, sizes, owner, first)
-        # Probability that a token comes from the data and not from the noise.
-        real = 1 / (1 + np.exp(np.clip(np.log(self.noise) - context @ self.out.T - self.bias, -30, 30)))
-        error = (counts - (counts + sizes[:, None] * self.noise) * real) / sizes.sum()
-        into_context = error @ self.out / np.maximum(before, 1)[:, None]
-        # A token's vector takes part in all later contexts of its text.
-        later = np.cumsum(into_context[::-1], 0)[::-1]
-        ends = np.append(later, np.zeros((1, WIDTH), later.dtype), 0)[np.append(first[1:], len(later))]
-        steps = counts.T @ (later - into_context - ends[owner]), error.T @ context, error.sum(0)
-        for p, square, step in zip(self.parts(), self.squares, steps, strict=True):
-            step = step * 100
-            square += step * step
-            p += RATE * step / np.sqrt(square)
+        before, entry = self._before(texts), np.concatenate(texts)
+        vectors = self.into.take(before, 0)
+        context = self._contexts(vectors)
+        # For the entry in its class and for the class: the range that noise comes from.
+        start = entry // self.side * self.side
+        low = np.stack([self.ends[start], np.full(len(entry), self.ends[self.n])], 1)[..., None]
+        high = np.stack([self.ends[np.minimum(start + self.side, self.n)], np.full(len(entry), self.ends[-1])], 1)[..., None]
+        noise = np.searchsorted(self.ends, low + self.random.random((len(entry), 2, NOISE)) * (high - low), "right") - 1
+        true = np.stack([entry, self.n + entry // self.side], 1)[..., None]
+        picked = np.minimum(np.concatenate([true, noise], 2), len(self.out) - 1).reshape(len(entry), -1)
+        out = self.out.take(picked, 0)
+        # Probability that a pick comes from the data and not from the noise, which has the prior's frequencies.
+        real = 1 / (1 + NOISE * np.exp(-np.clip(np.einsum("tpw,tw->tp", out, context), -30, 30)))
+        error = -real
+        error[:, ::NOISE + 1] += 1
+        into_context = np.einsum("tp,tpw->tw", error, out)
+        into_context[:, -1] = 0
+        self._step(self.n + 1 + picked.ravel(), (error[..., None] * context[:, None]).reshape(-1, WIDTH))
+        by_place = np.einsum("tw,tow->ow", into_context, vectors)
+        self._step(before.ravel(), (into_context[:, None] * self.near).reshape(-1, WIDTH))
+        self._step(np.arange(len(self.vectors) - ORDER, len(self.vectors)), by_place)
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Log10 probability of each text's classes."""
-        counts, owner, first = _contexts(texts, len(self.bias) - 1)
-        sizes = counts.sum(1)
-        context, _ = _means(counts @ self.into, sizes, owner, first)
-        scores = context @ self.out.T + self.bias
-        top = scores.max(1)
-        norm = top + np.log(np.exp(scores - top[:, None]).sum(1))
-        return np.add.reduceat((counts * scores).sum(1) - sizes * norm, first) / math.log(10)
-
-
-def _classes(words: list[bytes], place: dict[bytes, int], classes: int) -> np.ndarray:
-    ids = np.fromiter((place.get(w, classes) for w in words), np.int64, len(words))
-    return np.minimum(ids, classes)
-
-
-def _groups(lengths, most: int = BATCH * 64):
-    """Ranges of neighbours with about ``most`` tokens."""
-    start = size = 0
-    for i, n in enumerate(lengths):
-        if size and size + n > most:
-            yield start, i
-            start, size = i, 0
-        size += n
-    if size:
-        yield start, len(lengths)
+        """Log10 probability of each text's entries."""
+        def log_shares(context, true, low, high):
+            scores = context @ self.out[low:high].T + self.prior[low:high]
+            top = scores.max(1)
+            right = scores[np.arange(len(true)), true - low]
+            scores -= top[:, None]
+            return right - top - np.log(np.exp(scores, out=scores).sum(1))
+
+        entry = np.concatenate(texts)
+        context, of_class = self._contexts(self.into.take(self._before(texts), 0)), entry // self.side
+        logs, order = np.zeros(len(entry)), np.argsort(of_class, kind="stable")
+        cuts = np.searchsorted(of_class[order], np.arange(of_class.max() + 2))
+        parts = [(order[i:min(i + 2048, hi)], c * self.side) for c, (lo, hi) in enumerate(zip(cuts, cuts[1:], strict=False)) for i in range(lo, hi, 2048)]
+        for rows, low in parts:
+            logs[rows] = log_shares(context.take(rows, 0), entry[rows], low, min(low + self.side, self.n))
+        for i in range(0, len(entry), 2048):
+            logs[i:i + 2048] += log_shares(context[i:i + 2048], self.n + of_class[i:i + 2048], self.n, len(self.out))
+        return np.add.reduceat(logs, np.cumsum([0, *map(len, texts[:-1])])) / math.log(10)
+
+
+def _groups(batches, most: int):
+    """Neighbouring rows with about ``most`` tokens: batch, first row, and the tokens of each."""
+    for b in batches:
+        start, words, size = 0, [], 0
+        for i, text in enumerate(b.column("text")):
+            words.append(tokens(text.as_py()))
+            size += len(words[-1])
+            if size >= most or i == b.num_rows - 1:
+                yield b, start, words
+                start, words, size = i + 1, [], 0
 
 
 def fit(texts: DataFrame, vocabulary: Vocabulary) -> Model:
     """Trains on all ``texts``."""
-    place, classes, frequencies = dict(list(vocabulary.place.items())[:vocabulary.classes]), vocabulary.classes, vocabulary.frequencies()
+    frequencies, own = vocabulary.frequencies(), len(vocabulary.n)
+    known = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def train(batches):
-        model, seen = Model(classes, frequencies), 0
-        for b in batches:
-            ids = [_classes(tokens(t), place, classes) for t in b.column("text").to_pylist()]
-            for lo, hi in _groups([len(i) for i in ids]):
-                model.train(ids[lo:hi])
-            seen += sum(map(len, ids))
-        if seen:
-            flat = np.concatenate([p.ravel() for p in model.parts()]).astype(np.float32).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([float(seen)]),
-                                              pa.array([flat], pa.binary())], ["copy", "weight", "model"])
+        model, seen = Model(own, frequencies), 0
+        for _, _, words in _groups(batches, BATCH):
+            ids = [known.value.entries(w) for w in words]
+            # A long text takes several steps.
+            pieces = [i[k:k + BATCH] for i in ids for k in range(0, len(i), BATCH)]
+            while pieces:
+                size, some = 0, []
+                while pieces and (not some or size + len(pieces[0]) <= BATCH):
+                    size += len(pieces[0])
+                    some.append(pieces.pop(0))
+                model.train(some)
+                seen += size
+        for k in range(0, len(model.vectors) if seen else 0, PIECE):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([k], pa.int64()),
+                 pa.array([model.used[k:k + PIECE].tobytes()]), pa.array([model.vectors[k:k + PIECE].tobytes()])],
+                ["copy", "piece", "used", "vectors"])
 
     def average(rows):
-        weight = rows["weight"].to_numpy()
-        total = sum(w * np.frombuffer(m, np.float32) for w, m in zip(weight, rows["model"], strict=True))
-        return rows.iloc[:1].assign(weight=weight.sum(), model=[(total / weight.sum()).astype(np.float32).tobytes()])
-
-    shape = "copy long, weight double, model binary"
-    copies = saved(texts.select("text").mapInArrow(train, shape), "model-copies")
-    while (n := copies.count()) > 1:
+        used, total = 0, 0
+        for u, v in zip(rows["used"], rows["vectors"], strict=True):
+            u = np.frombuffer(u, np.float32)
+            used, total = used + u, total + u[:, None] * np.frombuffer(v, np.float32).reshape(-1, WIDTH)
+        return rows.iloc[:1].assign(used=[used.tobytes()], vectors=[(total / used[:, None]).tobytes()])
+
+    shape = "copy long, piece long, used binary, vectors binary"
+    most = math.ceil(vocabulary.total / (WORTH * len(frequencies)))
+    copies = saved(texts.select("text").coalesce(most or 1).mapInArrow(train, shape), "model-copies")
+    while (n := copies.select("copy").distinct().count()) > 1:
         group = F.floor(F.col("copy") / FAN_IN) if n > FAN_IN else F.lit(0).cast("long")
-        copies = saved(copies.withColumn("copy", group).groupBy("copy").applyInPandas(average, shape), "model-copies")
-    model, row = Model(classes, frequencies), copies.first()
-    if row:
-        flat, at = np.frombuffer(row.model, np.float32), 0
-        for p in model.parts():
-            p[...] = flat[at:at + p.size].reshape(p.shape)
-            at += p.size
+        copies = saved(copies.withColumn("copy", group).groupBy("copy", "piece").applyInPandas(average, shape), "model-copies")
+    model = Model(own, frequencies)
+    for row in copies.select("piece", "vectors").toLocalIterator():
+        part = np.frombuffer(row.vectors, np.float32).reshape(-1, WIDTH)
+        model.vectors[row.piece:row.piece + len(part)] = part
     return model
 
 
 def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
     """Columns doc_id, n_tokens, n_known, base_score and score (log10), one row per document."""
-    place, classes = vocabulary.place, vocabulary.classes
-    log_n = np.append(np.log10(vocabulary.n + 0.5), 0.0)
-    log_all, log_rest = vocabulary.log_all, vocabulary.log_rest
+    own, log_all = len(vocabulary.n), vocabulary.log_all
+    # Tokens that share an entry get their own counts below.
+    log_n = np.append(np.log10(vocabulary.n + 0.5), np.zeros(len(vocabulary.shared)))
+    log_shared = np.append(np.zeros(own), np.log10(vocabulary.shared))
+    shipped = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
     kind = dict(docs.dtypes)["doc_id"]
 
     def run(batches):
-        for b in batches:
-            words = [tokens(t) for t in b.column("text").to_pylist()]
-            ids = [np.fromiter((place.get(w, len(place)) for w in ws), np.int64, len(ws)) for ws in words]
-            rare = [[token_hash(ws[k]) for k in np.flatnonzero(i == len(place))] for ws, i in zip(words, ids, strict=True)]
+        vocabulary, model = shipped.value
+        for b, start, words in _groups(batches, SCORED):
+            ids = [vocabulary.entries(w) for w in words]
+            rare = [[token_hash(ws[k]) for k in np.flatnonzero(i >= own)] for ws, i in zip(words, ids, strict=True)]
             n = np.array([len(i) for i in ids])
             base = np.array([log_n[i].sum() for i in ids]) - n * log_all
-            other = np.array([log_n[i[i >= classes]].sum() - (i >= classes).sum() * log_rest for i in ids])
-            modelled = [model.log_probabilities([np.minimum(i, classes) for i in ids[lo:hi]]) for lo, hi in _groups(n.tolist())]
+            modelled = model.log_probabilities(ids) - np.array([log_shared[i].sum() for i in ids])
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.array(n), pa.array(n - [len(r) for r in rare], pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(other + np.concatenate([*modelled, []]), pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
+                [b.column("doc_id").slice(start, len(ids)), pa.array(n), pa.array(n - [len(r) for r in rare], pa.int64()),
+                 pa.array(base, pa.float64()), pa.array(modelled, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     shape = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
     scored = saved(docs.select("doc_id", "text").mapInArrow(run, shape).withColumn("row", F.monotonically_increasing_id()), "model-scores")
-    hashed = counts.select("token", "n").mapInArrow(_hash_tokens(frozenset(place)), "hash long, n long")
+    hashed = counts.select("token", "n").mapInArrow(_hash_tokens(shipped), "hash long, n long")
     rare = scored.select("row", F.explode("rare").alias("hash")).join(hashed, "hash", "left")
     extra = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("logs"), F.count("n").alias("found"))
     logs, found = F.coalesce("logs", F.lit(0.0)), F.coalesce("found", F.lit(0))
@@ -235,9 +285,10 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Mod
         (F.col("base_score") + logs).alias("base_score"), (F.col("score") + logs).alias("score"))
 
 
-def _hash_tokens(known: frozenset[bytes]):
-    """Counts of the tokens not in ``known``, by hash."""
+def _hash_tokens(shipped):
+    """Counts of the tokens without an entry of their own, by hash."""
     def run(batches):
+        known = shipped.value[0].place
         for b in batches:
             rows = [(token_hash(t), n) for t, n in zip(b.column("token").to_pylist(), b.column("n").to_pylist(), strict=True) if t not in known]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(2)], ["hash", "n"])

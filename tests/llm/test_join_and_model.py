@@ -102,6 +102,33 @@ def test_class_probabilities_add_up():
     assert abs(sum(10 ** (a - before) for a in after) - 1) < 1e-3
 
 
+def test_words_just_before_predict_the_next():
+    # Made-up texts of 1,500 equally frequent words, each always followed by the same one.
+    rng = np.random.default_rng(4)
+    follows, texts = rng.permutation(1500), []
+    for word in rng.integers(0, 1500, 4000):
+        texts.append([word])
+        for _ in range(99):
+            texts[-1].append(follows[texts[-1][-1]])
+    texts = np.array(texts)
+    model = language_model.Model(1500, np.full(1501, 1 / 1501))
+    for i in range(0, 4000, 20):
+        model.train(list(texts[i:i + 20]))
+    right, turned = texts[:50, :8], texts[:50, 7::-1]
+    assert model.log_probabilities(list(right)).mean() > model.log_probabilities(list(turned)).mean() + 3
+
+
+def test_vocabulary_grows_with_the_corpus(spark):
+    own = []
+    for n in (10_000, 1_000_000):
+        counts = spark.range(n).selectExpr("cast(cast(id as string) as binary) as token", "1 + floor(10000 / (1 + id)) as n")
+        vocabulary = language_model.Vocabulary(counts)
+        own.append(len(vocabulary.n))
+        every = vocabulary.n.sum() + len(vocabulary.n) / 2 + vocabulary.shared.sum()
+        assert every == vocabulary.total + (n + len(vocabulary.shared)) / 2
+    assert own[1] > own[0] > 1024
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     root = data_root("odd")
     docs = spark.read.parquet(f"{root}/documents.parquet")
