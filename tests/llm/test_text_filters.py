@@ -86,6 +86,17 @@ def test_notices_are_found_with_changes_and_repeats(spark):
     assert got == [(0, "Apache-2.0"), (1, "MIT"), (1, "MIT"), (5, "LGPL-3.0")]
 
 
+def test_other_versions_headers_and_whole_texts_are_told_apart():
+    find = licenses.Notices(licenses.known_notices(), licenses.COVERAGE).find
+    names = lambda text: [f[0] for f in find(text)]
+    assert names("Released under the Zlib License.") == ["Zlib"]
+    assert names("This work is licensed under the GNU General Public License, version 2.") == ["GPL-2.0"]
+    assert names("Released under the BSD 2-Clause License.") == ["BSD-2-Clause"]
+    assert names("Released under the Unheard-of License.") == []  # made up
+    for license, _, text in [*licenses.HEADERS, *((n, "", t) for n, _, t in licenses.known_notices() if len(t) > 700)]:
+        assert names("# " + text.replace("\n", "\n# ")) == [license]
+
+
 def test_alignment_rises_in_both_lists():
     rng = np.random.default_rng(3)
     for _ in range(200):
@@ -94,6 +105,7 @@ def test_alignment_rises_in_both_lists():
         assert all(a[i] == b[j] for i, j in pairs)
         assert all(x[0] < y[0] and x[1] < y[1] for x, y in zip(pairs, pairs[1:]))
     assert licenses.align(list("abcd"), list("abcd")) == [(i, i) for i in range(4)]
+    assert len(licenses.align(["a"] * 5000, ["a"] * 5000)) == 5000
 
 
 def edits(a, b):
