@@ -2,11 +2,11 @@
 
 Emails, IP addresses, card and phone numbers are found by their form. Other words can still reveal
 whose they are: a word that appears in the corpus mostly beside one such value identifies it. For
-every word within ``REACH`` words of a value the corpus is counted: in how many documents the word
-stands beside that value, of all documents with the word. This is the chance to guess the value
+every word within ``REACH`` words of a value the corpus is counted: in how many texts the word
+stands beside that value, of all texts with the word. This is the chance to guess the value
 from the word. From ``GENERALISE`` on the word is replaced by a general mark wherever it appears,
-from ``REMOVE`` on it is taken out. At least ``CONTEXTS`` different surroundings must show the
-pair, so that copies of one document prove nothing.
+from ``REMOVE`` on it is taken out. At least ``CONTEXTS`` texts must show the pair. Equal texts
+count once, so that copies of one document neither prove nor hide anything.
 
 Null texts count as empty. Spans are code points, end exclusive.
 """
@@ -77,32 +77,34 @@ def _digest(text: str) -> int:
 
 
 def _surroundings(batches):
-    """For every value found: its hash, each word near it, and a hash of the words around it."""
+    """For every value found: its hash, each word near it, and the hash of the text."""
     for b in batches:
         rows = []
-        for text in b.column("text").to_pylist():
+        for text, copy in zip(b.column("text").to_pylist(), b.column("copy").to_pylist(), strict=True):
             for kind, start, end in base_spans(text or ""):
                 left = text[max(0, start - 400):start].lower().split()[-REACH:]
                 right = text[end:end + 400].lower().split()[:REACH]
-                value, around = _digest(kind + text[start:end]), _digest(" ".join([*left, "", *right]))
-                rows += [(value, w, around) for w in {x.strip(EDGES) for x in left + right} if len(w) > 2]
+                value = _digest(kind + text[start:end])
+                rows += [(value, w, copy) for w in {x.strip(EDGES) for x in left + right} if w]
         cols = list(zip(*rows, strict=True)) or [[], [], []]
         yield pa.RecordBatch.from_arrays([pa.array(cols[0], pa.int64()), pa.array(cols[1], pa.string()),
-                                          pa.array(cols[2], pa.int64())], ["value", "term", "around"])
+                                          pa.array(cols[2], pa.int64())], ["value", "term", "copy"])
 
 
 def revealing_terms(docs: DataFrame, generalise: float = GENERALISE, contexts: int = CONTEXTS) -> DataFrame:
     """Columns doc_id, term and chance: the words of each document that give a protected value away."""
-    near = saved(docs.select("text").mapInArrow(_surroundings, "value long, term string, around long"), "value-surroundings")
-    pairs = near.distinct().groupBy("term", "value").agg(F.count("*").alias("seen"))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
+    near = saved(docs.select("text", "copy").mapInArrow(_surroundings, "value long, term string, copy long").distinct(), "value-surroundings")
+    pairs = near.groupBy("term", "value").agg(F.count("*").alias("seen"))
+    beside = near.select("term", "copy").distinct().groupBy("term").agg(F.count("*").alias("all"))
     # A word that stands beside many values cannot tell which: no need to count it in the corpus.
-    narrow = (pairs.groupBy("term").agg(F.max("seen").alias("seen"), F.sum("seen").alias("all"))
-              .where((F.col("seen") >= contexts) & (F.col("seen") >= generalise * F.col("all"))).select("term", "seen"))
+    narrow = (pairs.groupBy("term").agg(F.max("seen").alias("seen")).where(F.col("seen") >= contexts).join(beside, "term")
+              .where(F.col("seen") >= generalise * F.col("all")).select("term", "seen"))
     narrow = saved(narrow, "value-terms")
-    words = docs.select("doc_id", F.explode(text_words(F.lower("text"))).alias("w"))
-    found = saved(words.select("doc_id", F.btrim("w", F.lit(EDGES)).alias("term")).join(narrow, "term").distinct(), "term-places")
-    chance = (found.groupBy("term").agg((F.max("seen") / F.count("*")).alias("chance")).where(F.col("chance") >= generalise))
-    return found.join(chance, "term").select("doc_id", "term", F.least("chance", F.lit(1.0)).alias("chance"))
+    words = docs.select("doc_id", "copy", F.explode(text_words(F.lower("text"))).alias("w"))
+    found = saved(words.select("doc_id", "copy", F.btrim("w", F.lit(EDGES)).alias("term")).join(narrow, "term").distinct(), "term-places")
+    chance = (found.select("term", "copy", "seen").distinct().groupBy("term").agg((F.max("seen") / F.count("*")).alias("chance")).where(F.col("chance") >= generalise))
+    return found.join(chance, "term").select("doc_id", "term", F.least("chance", F.lit(1.0)).alias("chance")).distinct()
 
 
 def _sanitise(text: str, terms: dict[str, float]) -> tuple[list[tuple[str, int, int]], str]:

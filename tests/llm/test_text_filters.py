@@ -79,6 +79,15 @@ def test_words_that_reveal_a_value_are_hidden_everywhere(spark):
     assert private_data.sanitise(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_and_repeated_lines_do_not_shield_a_name(spark):
+    # Made-up people: one text about "zorbla" has many copies; "Qi" always stands in the same line, with three values.
+    copied = [f"w{i} zorbla writes from zor@b.example now x{i}" for i in range(6)]
+    line = "Ask Qi at q@b.example or 10.1.2.3 or +1 555 010 9999"
+    texts = [*copied, *copied[:1] * 60, *(f"Story {i} of many. {line}" for i in range(6)), "Zorbla, was here", "then qi left"]
+    rows = {r.doc_id: r.clean_text for r in private_data.sanitise(documents(spark, texts)).collect()}
+    assert "orbla" not in rows[72] and "qi" not in rows[73] and rows[73].endswith("left")
+
+
 def test_notices_are_found_with_changes_and_repeats(spark):
     texts = ["Intro.\nLicensed under the Apache License, Version 2.0.", "released under the new MIT License " * 2, None, "",
              "the license under the version", "This work is licensed under the GNU Lesser General Public License, version 3."]
