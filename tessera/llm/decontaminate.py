@@ -134,9 +134,13 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns as they are."""
-    bad = find_items(docs, items, similarity).select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["id"]), "left_anti")
+    """The documents that hold no benchmark item, with their columns as they are.
+
+    Each text is judged by itself, also where documents have the same doc_id or none.
+    """
+    row = F.xxhash64("text", "doc_id")
+    bad = find_items(docs.select(row.alias("doc_id"), "text"), items, similarity).select(F.col("doc_id").alias("bad")).distinct()
+    return docs.join(bad, row == F.col("bad"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

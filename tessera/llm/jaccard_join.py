@@ -277,8 +277,8 @@ def _large_groups(shared: DataFrame, labels: DataFrame, sets: DataFrame) -> Data
         "family", "i", "j").applyInPandas(_compare_blocks, "a long, b long")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """Columns doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
+def _labelled(docs: DataFrame) -> DataFrame:
+    """Columns doc_id, key (the hash of its text), n (its shingles) and label, the same for all texts of a component."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     rows = keyed.select("text", "key", F.xxhash64("key", "doc_id").alias("row"))
     # One row of each text stands for its copies; others that the bitmap lets through cost time only.
@@ -313,8 +313,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     labels = components(links.union(more))
 
     known = texts.groupBy("text").agg(F.max("n").alias("n")).join(labels, "text", "left")
-    found = (keyed.select("doc_id", "key").join(known, F.col("key") == F.col("text"))
-             .select("doc_id", "n", F.coalesce("label", "key").alias("label")))
+    return (keyed.select("doc_id", "key").join(known, F.col("key") == F.col("text"))
+            .select("doc_id", "key", "n", F.coalesce("label", "key").alias("label")))
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """Columns doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
+    found = _labelled(docs)
     lowest = found.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return found.join(lowest, "label").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -323,10 +328,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of every component, that with the smallest doc_id; columns as they are.
 
-    Rows that repeat a kept doc_id stay, and so do those without a doc_id.
+    Rows with the doc_id and the text of the kept one are that document again, and stay. Documents without
+    a doc_id are all different ones: one is kept where no other of its component has a doc_id.
     """
-    drop = similar_documents(docs).where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(drop, docs["doc_id"] == drop["id"], "left_anti")
+    found = saved(_labelled(docs).where("n > 0").select("label", "doc_id", "key").distinct(), "join-documents")
+    kept = found.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("kept"))
+    other = (F.col("key") != F.col("kept.key")) | ~F.col("doc_id").eqNullSafe(F.col("kept.doc_id"))
+    drop = found.join(kept, "label").where(other).select(F.xxhash64("key", "doc_id").alias("drop"))
+    rest = docs.join(drop, F.xxhash64(F.xxhash64("text"), "doc_id") == F.col("drop"), "left_anti")
+    several = F.col("doc_id").isNull() & F.coalesce(F.btrim("text", F.lit(SPACE)) != "", F.lit(False))
+    return rest.where(~several).unionByName(rest.where(several).dropDuplicates(["text"]))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tessera.llm import jaccard_join, language_model
+from tessera.llm import decontaminate, jaccard_join, language_model
 from tests.helpers import data_root
 
 
@@ -70,6 +70,19 @@ def test_one_document_of_each_group_stays(spark):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_are_removed_one_by_one(spark):
+    # Made-up texts; doc_id 1 and no doc_id each belong to several documents.
+    item, copy = "one two three four five six seven eight nine ten", "a b c d e f g"
+    rows = [(None, item, 0), (None, "clean text", 1), (1, item, 2), (1, "other text", 3), (None, None, 4), (None, copy, 5), (None, copy, 6),
+            (0, "x y z", 7), (1, "x y z", 8), (None, "x y z", 9), (None, None, 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place int")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    places = lambda df: sorted(r.place for r in df.collect())
+    assert places(decontaminate.remove_contaminated(docs, items)) == [1, 3, 4, 5, 6, 7, 8, 9, 10]
+    left = places(jaccard_join.keep_one_of_each(docs))
+    assert left in ([1, 2, 3, 4, x, 7, 10] for x in (5, 6))
+
+
 @pytest.fixture(scope="module")
 def scores(spark):
     return language_model.document_scores(spark, data_root("odd")).collect()
