@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 import sys
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,6 @@ HALF_WIDTH = 1.5
 GROWTH = 2
 
 
-@lru_cache
 def collisions_needed(projections: int = PROJECTIONS, certainty: float = CERTAINTY) -> int:
     """The largest count that a vector within the radius reaches with probability ``certainty``."""
     p = math.erf(HALF_WIDTH / math.sqrt(2))
@@ -63,6 +62,7 @@ class SortedProjections:
         # A power of two changes no digit and keeps squares within range.
         self.scale = 2.0 ** np.ceil(np.log2(np.abs(vectors).max()))
         self.ids, self.vectors = ids, vectors / self.scale
+        self.needed = collisions_needed()
         self.squares = np.square(self.vectors).sum(axis=1)
         self.axes = np.random.default_rng(vectors.shape[1]).standard_normal((PROJECTIONS, vectors.shape[1]))
         keys = self.axes @ self.vectors.T
@@ -89,7 +89,7 @@ class SortedProjections:
         square = float(query @ query)
         doubt = 1e-12 * (square + self.squares.max())
         counts, squares = np.zeros(n, np.int64), np.full(n, np.inf)
-        needed, radius, kth = collisions_needed(), 0.0, np.inf
+        needed, radius, kth = self.needed, 0.0, np.inf
         while True:
             # Equal vectors may differ in the last digits of their projections.
             reach = HALF_WIDTH * radius + 1e-9 * self.edge
