@@ -39,11 +39,12 @@ from tessera.session import table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers need no copy of this package
 
 BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: Ends that one piece of the merge takes.
 PIECE = 1 << 18
 WORDS_AT_ONCE = 50
 CUT = re.compile(r"(?<=\S) (?=\S)")
+NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 class Tokenizers:
@@ -72,11 +73,13 @@ class Tokenizers:
 
     def encode(self, texts: list[str]):
         """Ids of both, or None where they don't spell a space and the text."""
-        own = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        for text, a, b in zip(texts, own, self.b.encode(texts, num_threads=1)):
-            want = (" " + text).encode()
-            same = b"".join(map(self.a_bytes.__getitem__, a.ids)) == want == b"".join(map(self.b_bytes.__getitem__, b))
-            yield (a.ids, b) if same else None
+        for i in range(0, len(texts), 256):  # an encoding takes far more memory than its ids
+            some = texts[i:i + 256]
+            own = self.a.encode_batch_fast([" " + t for t in some], add_special_tokens=False)
+            for text, a, b in zip(some, own, self.b.encode(some, num_threads=1)):
+                want = (" " + text).encode()
+                same = b"".join(map(self.a_bytes.__getitem__, a.ids)) == want == b"".join(map(self.b_bytes.__getitem__, b))
+                yield (a.ids, b) if same else None
 
 
 def cut_evenly(a: np.ndarray, b: np.ndarray, work: int) -> list[tuple[int, int]]:
@@ -180,46 +183,60 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values))[np.append(0, np.cumsum(sizes))])
 
 
+def _lists(ends: np.ndarray, values) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
+
+
 def _align(batches, files, limit: int):
-    """One row for each chunk, with what its documents and its id pairs need later."""
+    """One row for each document, with its words by number.
+
+    Words and id pairs are numbered in the order in which their chunk first has them, so each row also
+    lists what is new with it: the links of its new words, and new pairs with their count in the chunk.
+    """
     tokenizers = Tokenizers(*files.value)
     for number, (ids, codes, sizes, words) in enumerate(_chunks(batches, tokenizers, limit)):
         aligned = AlignedWords(words, tokenizers)
         told = (_sums(~aligned.known[codes], sizes) == 0) & (sizes > 0)
+        ends = np.append(0, np.cumsum(sizes))
         group_texts = aligned.texts()
-        digests = [hashlib.sha256(";".join(map(group_texts.__getitem__, own)).encode()).hexdigest() if known else ""
-                   for own, known in zip(np.split(codes, np.cumsum(sizes)[:-1]), told)]
+        digests = [hashlib.sha256(";".join(map(group_texts.__getitem__, codes[i:j])).encode()).hexdigest() if known else ""
+                   for i, j, known in zip(ends, ends[1:], told)]
         numbers = [_sums(n[codes], sizes) * told for n in (aligned.n_a, aligned.n_b, aligned.n_groups, aligned.n_links)]
-        docs = pa.StructArray.from_arrays([ids, pa.array(sizes * told), *map(pa.array, numbers), pa.array(digests)],
-                                          ["doc_id", "n_words", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
+
+        by_word = np.argsort(aligned.link_word, kind="stable")
+        ids_of_links = (aligned.a_ids[aligned.link_a] << 32 | aligned.b_ids[aligned.link_b])[by_word]
+        pairs, first, links = np.unique(ids_of_links, return_index=True, return_inverse=True)
+        order = np.argsort(first)
+        pairs, links = pairs[order], np.argsort(order)[links].astype(np.int32)
+        # So many words, links and pairs are known once each document is read.
+        words_known = np.append(0, np.maximum.accumulate(codes) + 1)[ends]
+        links_known = np.append(0, np.cumsum(aligned.n_links))[words_known]
+        pairs_known = np.append(0, np.maximum.accumulate(links) + 1)[links_known]
         codes = codes[np.repeat(told, sizes)]
-        pairs, code = np.unique(aligned.a_ids[aligned.link_a] << 32 | aligned.b_ids[aligned.link_b], return_inverse=True)
         seen = np.bincount(codes, minlength=len(words))
-        times = np.bincount(code, seen[aligned.link_word], len(pairs)).astype(np.int64)
-        links = pa.StructArray.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, times)], ["a", "b", "n"])
-        by_word = np.argsort(aligned.link_word, kind="stable")
-        lists = [docs, codes, code[by_word].astype(np.int32), aligned.n_links.astype(np.int32), links]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([TaskContext.get().partitionId() << 32 | number]),
-             *[pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x)) for x in lists]],
-            ["chunk", "docs", "words", "word_links", "n_word_links", "pairs"])
-
+        times = np.bincount(links, seen[aligned.link_word[by_word]], len(pairs)).astype(np.int64)
+        counted = pa.StructArray.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, times)], ["a", "b", "n"])
 
-def _add_counts(batches):
-    """Rows of documents from chunks that have got the counts of their pairs."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            docs, words, links, n_links, size, found = (batch.column(c)[row] for c in (
-                "docs", "words", "word_links", "n_word_links", "n_pairs", "found"))
-            numbers = lambda x: x.values.to_numpy(zero_copy_only=False)
-            total, best = np.zeros(size.as_py(), np.int64), np.zeros(size.as_py(), np.int64)
-            if found.is_valid and len(found):
-                at, n, highest = (c.to_numpy(zero_copy_only=False) for c in found.values.flatten())
-                total[at], best[at] = n, highest
-            columns = dict(zip(docs.values.type.names, docs.values.flatten()))
-            sizes = columns.pop("n_words").to_numpy()
-            per_doc = [_sums(_sums(x[numbers(links)], numbers(n_links))[numbers(words)], sizes) for x in (best, total)]
-            yield pa.RecordBatch.from_arrays([*columns.values(), *map(pa.array, per_doc)], [*columns, "n_best", "count_sum"])
+        chunk = np.full(len(ids), TaskContext.get().partitionId() << 32 | number)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(chunk), pa.array(np.arange(len(ids))), ids, *map(pa.array, numbers), pa.array(digests, pa.string()),
+             _lists(np.append(0, np.cumsum(sizes * told)), codes), _lists(words_known, aligned.n_links.astype(np.int32)),
+             _lists(links_known, links), pa.array(pairs_known[:-1].astype(np.int64)), _lists(pairs_known, counted)],
+            ["chunk", "place", "doc_id", *NUMBERS, "groups_sha256", "words", "n_word_links", "word_links", "pairs_before", "pairs"])
+
+
+def _add_counts(docs: pa.Table, pairs: pa.Table) -> pa.Table:
+    """The documents of one chunk with sums over the counts of its pairs."""
+    docs = docs.sort_by("place")
+    flat = lambda column: pc.list_flatten(docs[column]).to_numpy()
+    links, at = flat("word_links"), pairs["at"].to_numpy()
+    sums = []
+    for column in ("best", "times"):
+        counts = np.zeros(links.max(initial=-1) + 1, np.int64)
+        counts[at] = pairs[column].to_numpy()
+        by_word = _sums(counts[links], flat("n_word_links"))
+        sums.append(_sums(by_word[flat("words")], pc.list_value_length(docs["words"]).to_numpy()))
+    return docs.select(["doc_id", *NUMBERS, "groups_sha256"]).append_column("n_best", pa.array(sums[0])).append_column("count_sum", pa.array(sums[1]))
 
 
 def _files(spark: SparkSession, folder: str | None):
@@ -262,18 +279,19 @@ def align_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     ``folder`` holds the tokenizers' files; by default it's the one that TOKENIZER_DIR names.
     """
     rows, id_type = _rows(docs)
-    numbers = ("n_words", "n_a", "n_b", "n_groups", "n_links")
-    chunks = saved(rows.mapInArrow(partial(_align, files=_files(docs.sparkSession, folder), limit=CHUNK_BYTES), (
-        f"chunk long, docs array<struct<doc_id: {id_type}, {', '.join(f'{n}: long' for n in numbers)}, groups_sha256: string>>, "
-        "words array<int>, word_links array<int>, n_word_links array<int>, pairs array<struct<a: long, b: long, n: long>>")), "token-chunks")
-    seen = chunks.select("chunk", F.posexplode("pairs").alias("at", "pair")).select("chunk", "at", "pair.*").where("n > 0")
+    result = f"doc_id {id_type}, {', '.join(f'{n} long' for n in NUMBERS)}, groups_sha256 string"
+    texts = saved(rows.mapInArrow(partial(_align, files=_files(docs.sparkSession, folder), limit=CHUNK_BYTES), (
+        f"chunk long, place long, {result}, words array<int>, n_word_links array<int>, word_links array<int>, "
+        "pairs_before long, pairs array<struct<a: long, b: long, n: long>>")), "token-texts")
+    seen = (texts.select("chunk", "pairs_before", F.posexplode("pairs").alias("new", "pair"))
+            .select("chunk", (F.col("pairs_before") + F.col("new")).alias("at"), "pair.*").where("n > 0"))
     linked = saved(seen.groupBy("a", "b").agg(F.sum("n").alias("times")), "token-pairs")
     highest = linked.groupBy("b").agg(F.max("times").alias("highest"))
     linked = linked.join(highest, "b").select("a", "b", "times", (F.col("times") == F.col("highest")).cast("long").alias("best"))
-    found = (seen.join(linked, ["a", "b"]).groupBy("chunk")
-             .agg(F.collect_list(F.struct("at", "times", "best")).alias("found")))
-    return (chunks.withColumn("n_pairs", F.size("pairs")).drop("pairs").join(found, "chunk", "left").mapInArrow(
-        _add_counts, f"doc_id {id_type}, {', '.join(f'{n} long' for n in numbers[1:])}, groups_sha256 string, n_best long, count_sum long"))
+    counts = seen.join(linked, ["a", "b"]).select(F.col("chunk").alias("of_chunk"), "at", "times", "best")
+    # A group is one chunk, whose size is bounded.
+    return (texts.drop("pairs", "pairs_before").groupBy("chunk").cogroup(counts.groupBy("of_chunk"))
+            .applyInArrow(_add_counts, f"{result}, n_best long, count_sum long"))
 
 
 def document_alignment(spark: SparkSession, root: str) -> DataFrame:
