@@ -153,8 +153,12 @@ def _record(*values) -> Column:
 
 
 def first_token(agent: Column) -> Column:
-    """First non-empty run of ``A-Za-z0-9_-`` characters; NULL when there is none."""
-    return F.nullif(F.regexp_extract(agent, "[A-Za-z0-9_-]+", 0), F.lit(""))
+    """What stands before the first character outside ``A-Za-z0-9_-``, which may be nothing.
+
+    NULL for an agent of such characters only: a split that drops trailing empty parts leaves no token.
+    """
+    token = F.regexp_extract(agent, r"\A[A-Za-z0-9_-]*", 0)
+    return F.when((agent == "") | agent.rlike("[A-Za-z0-9_-]"), token)
 
 
 def _stages(agent: Column) -> list[tuple[str, Column]]:

@@ -75,7 +75,7 @@ def compact_time(iso_time: Column) -> Column:
 
 def _pair_pattern(key: str) -> str:
     """A ``,``/``&`` piece that is exactly ``key`` and one value once empty ``=``-parts are dropped."""
-    return rf"(?:^|[,&])=*{key}=+([^=,&]+)=*(?=[,&]|$)"
+    return rf"(?:^|[,&])=*{key}=+([^=,&]+)=*(?=[,&]|\z)"
 
 
 def with_visitor_key(df: DataFrame, fields: str = "fields") -> DataFrame:
@@ -91,7 +91,7 @@ def with_visitor_key(df: DataFrame, fields: str = "fields") -> DataFrame:
     for i, key in enumerate(VISITOR_KEYS):
         cond = F.col("_args").contains(f"{key}=") & F.col("_args").rlike(_pair_pattern(key))
         present = F.when(cond, F.lit(i)) if present is None else present.when(cond, F.lit(i))
-    last = F.array(*[F.lit(r"^.*" + _pair_pattern(k)) for k in VISITOR_KEYS])
+    last = F.array(*[F.lit(r"(?s)^.*" + _pair_pattern(k)) for k in VISITOR_KEYS])
     staged = (df.withColumn("_args", F.concat(part(f, 5), F.lit(","), part(f, 6)))
               .withColumn("_ki", present.otherwise(F.lit(-1))))
     staged = staged.withColumn("_kpat", F.when(F.col("_ki") >= 0, F.element_at(last, F.col("_ki") + 1)))
@@ -113,18 +113,18 @@ def resolve_visitors(valid: DataFrame) -> DataFrame:
         "file_name", "line_no", "visitor_key", "key_source")
 
 
-def track_ad_hits(valid: DataFrame) -> DataFrame:
-    """One tracked hit per valid line: compact time, client-type id, visitor id.
+def track_ad_hits(valid: DataFrame, *keep: str) -> DataFrame:
+    """One tracked hit per valid line: compact time, client-type id, visitor id, and the columns in ``keep``.
 
     The agent is classified inline instead of through a distinct-agents join:
     the rules are pure expressions, so per-line evaluation avoids shuffling the
     largest table by a key where one value holds a tenth of all rows.
     """
-    staged = with_visitor_key(valid.select("file_name", "line_no", "fields"))
+    staged = with_visitor_key(valid.select("file_name", "line_no", *keep, "fields"))
     staged = with_agent_attributes(staged, part(F.col("fields"), 8), "a")
-    staged = staged.select("file_name", "line_no", compact_time(part(F.col("fields"), 0)).alias("daytime"), "a",
+    staged = staged.select("file_name", "line_no", *keep, compact_time(part(F.col("fields"), 0)).alias("daytime"), "a",
                            "visitor_key")
-    return staged.select("file_name", "line_no", "daytime", ua_id(F.col("a")).alias("ua_id"),
+    return staged.select("file_name", "line_no", *keep, "daytime", ua_id(F.col("a")).alias("ua_id"),
                          stable_id(F.col("visitor_key")).alias("visitor_id"), F.col("a.catalog").alias("catalog"))
 
 
@@ -230,7 +230,7 @@ def tag_log_profiles(tag_log: DataFrame, spec: str = TAG_SPEC, names=("mobile",
 # ---------------------------------------------------------------------------
 
 # A quoted request ends at the first quote that a space follows, so it may hold other quotes.
-ACCESS_LOG_LINE = "^" + " ".join([
+ACCESS_LOG_LINE = "(?s)^" + " ".join([
     r"([0-9]+(?:\.[0-9]+)+)",  # address
     r"[^ ]+",  # identity
     r"([^ ]+)",  # user

@@ -19,6 +19,7 @@ from tessera.operators import evaluate as ev
 from tessera.operators import vectors as vec
 from tessera.operators.gd import GDConfig, margin, run_gd
 from tessera.operators.splits import hash_split
+from tessera.plans.profiles import parsed_object
 from tessera.session import fresh_dir, table
 from tessera.sources import files
 
@@ -83,7 +84,7 @@ def page_point_rejects(spark: SparkSession, root: str, out_dir: str | None = Non
     return files.round_trip_parquet(rejects[0].unionByName(rejects[1]), out_dir or fresh_dir(spark, "page-rejects"))
 
 
-BOILERPLATE_SCHEMA = "array<struct<title:string,body:string,url:string>>"
+BOILERPLATE_SCHEMA = "title string, body string, url string"
 
 
 def boilerplate_expand(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -93,10 +94,8 @@ def boilerplate_expand(spark: SparkSession, root: str, out_dir: str | None = Non
     df = rows.select("file_name", "line_no", f.alias("f")).where(F.size("f") == N_FIELDS)
     raw = part(F.col("f"), 2)
     unquoted = F.regexp_replace(F.regexp_replace(raw, '^"|"$', ""), '""', '"')
-    # As the only element of a list, text after the object makes it invalid.
-    listed = F.from_json(F.concat(F.lit("["), unquoted, F.lit("]")), BOILERPLATE_SCHEMA,
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    parsed = F.when(F.size(listed) == 1, F.try_element_at(listed, F.lit(1)))
+    # The reader of columns alone would pass over text after the object.
+    parsed = F.when(parsed_object(unquoted).isNotNull(), F.from_json(unquoted, BOILERPLATE_SCHEMA, {"allowSingleQuotes": "false"}))
     out = df.select("file_name", "line_no",
                     F.regexp_replace(part(F.col("f"), 1), '"', "").try_cast("bigint").alias("url_id"),
                     parsed["title"].alias("title"), parsed["body"].alias("body"), parsed["url"].alias("page_url"))
@@ -256,10 +255,10 @@ def page_tree_classifier(spark: SparkSession, root: str, out_dir: str | None = N
     model = fit_tree(pts, "entropy", 5)
     model.save(f"{out_dir}/model")
     spark.createDataFrame([(model.toDebugString,)], "value string").write.text(f"{out_dir}/description")
-    return _tree_scores(model, pts).select("url_id", "prediction", "probability")
+    return tree_scores(model, pts).select("url_id", "prediction", "probability")
 
 
-def _tree_scores(model: DecisionTreeClassificationModel, pts: DataFrame) -> DataFrame:
+def tree_scores(model: DecisionTreeClassificationModel, pts: DataFrame) -> DataFrame:
     return (model.transform(pts.withColumn("v", array_to_vector("features")))
             .withColumns({"prediction": F.col("prediction").cast("int"), "probability": vector_to_array("probability")[1]}))
 

@@ -274,12 +274,18 @@ def recommend_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
             .select("user_id", F.col("rank").cast("int"), "movie_id", "title", "score"))
 
 
-def similar_movies(spark: SparkSession, root: str, movie_id: int = 567, k: int = 10) -> DataFrame:
-    """Movies nearest to ``movie_id`` by cosine of item factors, with titles."""
+def similar_movies(spark: SparkSession, root: str, movie_id: int | None = None, k: int = 10) -> DataFrame:
+    """Movies nearest to ``movie_id`` by cosine of item factors, with titles.
+
+    Without a ``movie_id``, movie 567 is asked for, or the smallest rated id if 567 has no ratings.
+    """
+    rated = _ratings(spark, root).select("movie_id")
+    if movie_id is None:
+        movie_id = 567 if rated.where("movie_id = 567").limit(1).count() else rated.agg(F.min("movie_id")).first()[0]
+    elif not rated.where(F.col("movie_id") == movie_id).limit(1).count():
+        raise ValueError(f"movie {movie_id} has no ratings")
     model = rec.fit_als(_ratings(spark, root), rank=50, max_iter=10, reg=0.01)
     _, items = _factors(model)
-    if items.where(F.col("movie_id") == movie_id).limit(1).count() == 0:
-        movie_id = items.agg(F.min("movie_id")).first()[0]
     near = rec.nearest_by_cosine(items, "movie_id", movie_id, k)
     return (near.join(_titles(spark, root), "movie_id", "left")
             .select(F.col("pos").cast("int"), "movie_id", "title", "cosine"))

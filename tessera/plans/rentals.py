@@ -177,11 +177,16 @@ def rentals_train_test_split(spark: SparkSession, root: str, test_share: float =
 
 
 def merged_schema_read(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """yr=0 rows stored with casual, yr=1 rows with registered; read back as one merged table."""
+    """yr=0 rows stored with casual, yr=1 rows with registered; read back as one merged table.
+
+    Rows of any other year, or none, keep instant and cnt.
+    """
     out_dir = out_dir or fresh_dir(spark, "rentals-merged")
     r = _rentals(spark, root)
     r.where("yr = 0").select("instant", "cnt", "casual").write.parquet(f"{out_dir}/yr=0")
     r.where("yr = 1").select("instant", "cnt", "registered").write.parquet(f"{out_dir}/yr=1")
+    other = r.where("yr IS NULL OR yr NOT IN (0, 1)").select("instant", "cnt", "yr")
+    other.write.mode("append").partitionBy("yr").parquet(out_dir)
     merged = spark.read.option("mergeSchema", "true").parquet(out_dir)
     return merged.select(F.col("instant").cast("long"), F.col("cnt").cast("int"), F.col("casual").cast("int"),
                          F.col("registered").cast("int"), F.col("yr").cast("int"))
