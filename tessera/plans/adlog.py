@@ -13,6 +13,8 @@ from tessera.operators import logs
 from tessera.operators.dimension_merge import run_daily_merge
 from tessera.session import fresh_dir, spread, table
 from tessera.sources import files
+from tessera.streaming.ad_hits import daily_totals, ingest_ad_files, stored_hits
+from tessera.streaming.arrivals import land_files
 
 
 def _ad_log(spark, root):
@@ -46,6 +48,18 @@ def ad_hit_tracking(spark: SparkSession, root: str, out_dir: str | None = None)
     return hits
 
 
+def ad_hits_ingest(spark: SparkSession, root: str, work_dir: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+    """Hits and visitors of each day, from log files taken in as a stream; each line counts once.
+
+    With a ``work_dir`` of an earlier run, the stream goes on with the files that are new.
+    """
+    work_dir = work_dir or fresh_dir(spark, "ad-ingest")
+    lines = table(spark, root, "ad_log").select("file_name", "line_no", "line")
+    landing = land_files(lines, f"{work_dir}/landing")
+    ingest_ad_files(spark, landing, f"{work_dir}/store", f"{work_dir}/checkpoint", files_per_batch).awaitTermination()
+    return daily_totals(stored_hits(spark, f"{work_dir}/store"))
+
+
 def ad_hit_rejects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The quarantine of hit tracking, as stored: ad lines that are no hits, each with its reason."""
     return files.round_trip_parquet(logs.rejected_ad_lines(_ad_log(spark, root)), out_dir or fresh_dir(spark, "ad-rejects"))

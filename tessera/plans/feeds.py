@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.session import fresh_dir, table
 from tessera.sources import files
 from tessera.streaming import word_counts as wc
+from tessera.streaming.arrivals import land_files
 
 
 def _feed(spark, root):
@@ -32,28 +33,24 @@ def reconcile_copy(spark: SparkSession, root: str, out_dir: str | None = None) -
     return files.reconcile_copy(_feed(spark, root), "value", out_dir)
 
 
-def stream_file_word_counts(spark: SparkSession, root: str, work_dir: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
-    """Land the feed's files in a watched folder, stream them one file per batch,
-    and return the per-(file, word) counts the batches wrote.
-    """
+def stream_file_word_counts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Word counts of each file, streamed one file per batch in order of arrival."""
     work_dir = work_dir or fresh_dir(spark, "feed-stream")
-    landing = wc.land_files(_feed(spark, root), f"{work_dir}/landing")
-    query = wc.file_word_counts_stream(spark, landing, f"{work_dir}/sink", f"{work_dir}/checkpoint",
-                                       files_per_batch=files_per_batch)
-    query.awaitTermination()
-    return wc.read_sink(spark, f"{work_dir}/sink").groupBy("file_name", "word").agg(
-        F.sum("n").cast("long").alias("n"))
-
-
-def socket_word_counts(spark: SparkSession, root: str, seconds: int = 2) -> DataFrame:
-    """The counts a two-second socket stream would emit, computed over the feed's arrival times:
-    one batch per ``seconds``-long slot of ``arrived_at`` (``seconds`` divides a day), counts
-    within each batch only.
+    landing = wc.land_feed(_feed(spark, root), f"{work_dir}/landing")
+    wc.file_word_counts_stream(spark, landing, f"{work_dir}/sink", f"{work_dir}/checkpoint").awaitTermination()
+    return wc.read_sink(spark, f"{work_dir}/sink").select("file_name", "word", "n")
+
+
+def socket_word_counts(spark: SparkSession, root: str, seconds: int = 2, work_dir: str | None = None) -> DataFrame:
+    """Word counts of all lines that arrive within the same ``seconds``, replayed as a stream.
+
+    ``batch_start`` is the second since 1970 at which the batch begins. For lines from a live socket
+    there is ``socket_word_counts_stream``.
     """
-    ts = F.date_trunc("second", F.col("arrived_at")).cast("timestamp_ntz")
-    into_day = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    # Wall-clock arithmetic keeps the arrival type and ignores the session time zone.
-    feed = _feed(spark, root).withColumn(
-        "batch_start", ts - F.make_dt_interval(secs=(into_day % F.lit(seconds)).cast("decimal(18,6)")))
-    return wc.word_counts(feed, ["batch_start"])
+    work_dir = work_dir or fresh_dir(spark, "slot-stream")
+    feed = _feed(spark, root)
+    at = wc.utc_seconds(feed, "arrived_at")
+    slots = feed.select("value", "arrived_at", (at - F.pmod(at, F.lit(seconds))).alias("batch_start"))
+    landing = land_files(slots, f"{work_dir}/landing", "batch_start", "arrived_at")
+    wc.slot_word_counts_stream(spark, landing, f"{work_dir}/sink", f"{work_dir}/checkpoint").awaitTermination()
+    return wc.read_sink(spark, f"{work_dir}/sink", "batch_start long").select("batch_start", "word", "n")

@@ -1,27 +1,21 @@
 """Per-batch word counts over Structured Streaming.
 
-Counts are computed within each micro-batch only (nothing carries between
-batches), through ``foreachBatch``. Each batch's result is written to
-``<sink>/batch_id=<n>/`` with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding to it, and the checkpoint makes a
-restarted query continue with the first batch it had not committed.
+Counts are computed within each micro-batch only. The sink keeps them by batch and takes each word of a
+file, or of a slot of time, once, so a batch repeated after a stop changes nothing; the checkpoint makes
+a restarted query go on with the first batch that it had not finished.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import space_word_tokens
-
-FEED_SCHEMA = T.StructType([
-    T.StructField("arrived_at", T.TimestampType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-])
+from tessera.streaming.arrivals import add_new, land_files, open_store, watch
 
 
 def word_counts(lines: DataFrame, keys: list[str] | None = None, value: str = "value") -> DataFrame:
@@ -31,64 +25,54 @@ def word_counts(lines: DataFrame, keys: list[str] | None = None, value: str = "v
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def land_files(feed: DataFrame, landing: str) -> str:
-    """Write one Parquet file per arrived file under ``landing/file_name=<name>/``."""
-    (feed.select("arrived_at", "line_no", "value", "file_name").repartition("file_name")
-     .write.mode("append").partitionBy("file_name").parquet(landing))
-    return landing
+def land_feed(feed: DataFrame, landing: str) -> str:
+    """Lands the feed's files in order of arrival, for a stream to take."""
+    return land_files(feed.select("arrived_at", "line_no", "value", "file_name"), landing, arrived="arrived_at")
 
 
-def _batch_writer(sink: str):
-    def write(batch: DataFrame, batch_id: int):
-        counts = word_counts(batch, ["file_name"]).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        counts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-    return write
+def _count(rows: DataFrame, batch_id: int, sink: str, key: str) -> None:
+    counts = word_counts(rows, [key]).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    add_new(counts, sink, F.struct(key, "word"), "batch_id")
 
 
-def file_word_counts_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                            files_per_batch: int = 1, available_now: bool = True,
-                            interval: str = "20 seconds") -> StreamingQuery:
-    """Start the stream over ``landing``: at most ``files_per_batch`` new files per batch.
+def file_word_counts_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = 1,
+                            interval: str | None = None) -> StreamingQuery:
+    """Counts the words of new files in ``landing``, so many files in a batch."""
+    return watch(spark, landing, "value string, file_name string", partial(_count, sink=sink, key="file_name"),
+                 checkpoint, files_per_batch, interval)
 
-    ``available_now`` processes what has arrived and stops (for scheduled runs
-    and tests); otherwise it polls every ``interval``.
-    """
-    stream = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
-    writer = stream.writeStream.foreachBatch(_batch_writer(sink)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+
+def read_sink(spark: SparkSession, sink: str, key: str = "file_name string") -> DataFrame:
+    """All batches written so far: the key, word, n and batch_id."""
+    return open_store(spark, sink, f"{key}, word string, n long, batch_id long")
 
 
-def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """All batches written so far: file_name, word, n, batch_id."""
-    schema = "file_name string, word string, n long"
-    return spark.read.schema(schema).parquet(sink).withColumn("batch_id", F.col("batch_id").cast("long")) \
-        if _has_output(spark, sink) else spark.createDataFrame([], schema + ", batch_id long")
+def utc_seconds(df: DataFrame, column: str) -> Column:
+    """Whole seconds since 1970; timestamps without a time zone are UTC, whatever the session's zone."""
+    at = F.col(column)
+    if df.schema[column].dataType == T.TimestampNTZType():
+        return F.unix_date(at.cast("date")).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+    return F.unix_seconds(at)
 
 
-def _has_output(spark: SparkSession, sink: str) -> bool:
-    try:
-        spark.read.parquet(sink).limit(1).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+def slot_word_counts_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                            slots_per_batch: int = 100) -> StreamingQuery:
+    """Counts the words of lines that were landed by slot of arrival, ``batch_start``; a slot is never divided."""
+    return watch(spark, landing, "value string, batch_start long", partial(_count, sink=sink, key="batch_start"),
+                 checkpoint, slots_per_batch)
 
 
 def socket_word_counts_stream(spark: SparkSession, host: str, port: int, sink: str, checkpoint: str,
-                              interval: str = "2 seconds") -> StreamingQuery:
-    """Word counts of lines from a TCP socket, one result per batch of ``interval``.
+                              seconds: int = 2) -> StreamingQuery:
+    """Word counts of lines from a TCP socket, one result per batch of so many ``seconds``.
 
-    A socket cannot be replayed, so a restart may lose lines that arrived while
-    the query was down; each batch's output is still written once per batch id.
+    A socket cannot be replayed, so a restart may lose lines that arrived while the query was down.
     """
     lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
 
-    def write(batch: DataFrame, batch_id: int):
-        word_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{sink}/batch_id={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        now = F.unix_seconds(F.current_timestamp())
+        _count(batch.withColumn("batch_start", now - now % seconds), batch_id, sink, "batch_start")
 
     return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(processingTime=interval).start())
+            .trigger(processingTime=f"{seconds} seconds").start())

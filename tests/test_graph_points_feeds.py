@@ -117,9 +117,9 @@ def test_stream_restarts_without_repeating_batches(spark, root, tmp_path):
     names = sorted(r[0] for r in feed.select("file_name").distinct().collect())
     first, rest = names[: len(names) // 2], names[len(names) // 2:]
     work = str(tmp_path)
-    wc.land_files(feed.where(F.col("file_name").isin(first)), f"{work}/landing")
+    wc.land_feed(feed.where(F.col("file_name").isin(first)), f"{work}/landing")
     wc.file_word_counts_stream(spark, f"{work}/landing", f"{work}/sink", f"{work}/ckpt").awaitTermination()
-    wc.land_files(feed.where(F.col("file_name").isin(rest)), f"{work}/landing")   # more files arrive
+    wc.land_feed(feed.where(F.col("file_name").isin(rest)), f"{work}/landing")   # more files arrive
     wc.file_word_counts_stream(spark, f"{work}/landing", f"{work}/sink", f"{work}/ckpt").awaitTermination()
     out = wc.read_sink(spark, f"{work}/sink")
     per_batch = out.groupBy("batch_id").agg(F.countDistinct("file_name").alias("files")).collect()
