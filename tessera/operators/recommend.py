@@ -1,52 +1,89 @@
 """Matrix factorisation and what is computed from factor tables.
 
 Factor tables stay distributed. Scoring every item for every user never emits
-user x item rows: item factors are cut into blocks of bounded size, each block
-is shipped to the tasks, and the per-user work (rank of each relevant item,
-best k items) is done in NumPy inside ``mapInPandas``.
+user x item rows: Spark lays out a grid of user and item blocks of bounded size, and
+each task does the per-user work (rank of each relevant item, best k items) in NumPy.
 """
 
 from __future__ import annotations
 
 import sys
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.operators.relational import top_k_per_group
+from tessera.operators.relational import dense_index, top_k_per_group
 from tessera.session import checkpoint_dir
 
 # The functions below run inside Python workers; shipping this module's code with
 # them means executors need NumPy and pandas but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Item factors shipped to tasks at once: at most this many items per block.
-ITEM_BLOCK = 200_000
-# Slices of one user's relevant items scored per row.
-REL_CHUNKS = 16
+# A full ranking scores a block of items for a block of users in one task.
+ITEM_BLOCK = 50_000
+USER_BLOCK = 5_000
+
+
+class RatingModel:
+    """A fitted factorisation for ids of 64 bits.
+
+    The fit itself takes 32-bit ids, so users and items are numbered from 0, in order of id; ``users``
+    and ``items`` hold the id and ``number`` of each.
+    """
+
+    def __init__(self, als: ALSModel, users: DataFrame, items: DataFrame):
+        self.als, self.users, self.items = als, users, items
+
+    @property
+    def user_factors(self) -> DataFrame:
+        """The user id and its ``features``."""
+        return _with_ids(self.als.userFactors, self.users)
+
+    @property
+    def item_factors(self) -> DataFrame:
+        """The item id and its ``features``."""
+        return _with_ids(self.als.itemFactors, self.items)
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with a ``prediction``; pairs with a user or item that the fit did not see are left out."""
+        return self.als.transform(_numbered(pairs, self.users, self.items)).drop("user_number", "item_number")
+
+    def save(self, path: str) -> None:
+        self.als.save(f"{path}/als")
+        self.users.write.parquet(f"{path}/users")
+        self.items.write.parquet(f"{path}/items")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingModel:
+        return cls(ALSModel.load(f"{path}/als"), *(spark.read.parquet(f"{path}/{side}") for side in ("users", "items")))
+
+
+def _numbered(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    return (pairs.join(users.withColumnRenamed("number", "user_number"), users.columns[0])
+            .join(items.withColumnRenamed("number", "item_number"), items.columns[0]))
+
+
+def _with_ids(factors: DataFrame, ids: DataFrame) -> DataFrame:
+    return ids.join(factors.withColumnRenamed("id", "factor_id"), F.col("number") == F.col("factor_id")).select(
+        ids.columns[0], F.transform("features", lambda x: x.cast("double")).alias("features"))
 
 
 def fit_als(ratings: DataFrame, rank: int, max_iter: int = 10, reg: float = 0.01, seed: int = 7,
-            user: str = "user_id", item: str = "movie_id", rating: str = "rating") -> ALSModel:
+            user: str = "user_id", item: str = "movie_id", rating: str = "rating") -> RatingModel:
     """Explicit-feedback ALS; regularisation is scaled by each row's rating count (ALS-WR)."""
     checkpoint_dir(ratings.sparkSession)
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol=user, itemCol=item, ratingCol=rating,
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_number", itemCol="item_number", ratingCol=rating,
               implicitPrefs=False, coldStartStrategy="drop", seed=seed, nonnegative=False,
               checkpointInterval=10)
-    data = ratings.select(F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item),
-                          F.col(rating).cast("float").alias(rating))
-    return als.fit(data)
-
-
-def factor_table(factors: DataFrame, id_name: str) -> DataFrame:
-    """ALS factors as ``id bigint, features array<double>``."""
-    return factors.select(F.col("id").cast("long").alias(id_name),
-                          F.transform("features", lambda x: x.cast("double")).alias("features"))
+    users, items = (dense_index(ratings.select(F.col(c).cast("long")), c, "number").withColumn("number", F.col("number").cast("int"))
+                    for c in (user, item))
+    return RatingModel(als.fit(_numbered(ratings.select(user, item, F.col(rating).cast("float").alias(rating)), users, items)), users, items)
 
 
 def dot(a, b):
@@ -80,106 +117,122 @@ def nearest_by_cosine(vectors: DataFrame, id_col: str, query_id, k: int) -> Data
     return top.withColumn("pos", F.row_number().over(Window.orderBy(F.col("cosine").desc(), F.col(id_col).asc())))
 
 
-def score_rows(mat: np.ndarray, u: np.ndarray) -> np.ndarray:
-    """Scores of every row of ``mat`` against ``u``, summed the same way for every row,
-    so that equal vectors get bit-identical scores wherever they are computed.
-    """
-    return (mat * u).sum(axis=1)
-
+def _cells(user_factors: DataFrame, item_factors: DataFrame, user_col: str, item_col: str, item_block: int,
+           user_block: int, relevant: DataFrame | None = None) -> DataFrame:
+    """All users against all items, as a grid of user blocks and item blocks.
 
-def _item_blocks(item_factors: DataFrame, id_col: str, block: int):
-    """Item factor blocks as NumPy arrays, each of at most ``block`` items, read block by block."""
-    n = item_factors.count()
-    n_blocks = max(1, -(-n // block))
-    keyed = item_factors.withColumn("_b", F.pmod(F.xxhash64(id_col), F.lit(n_blocks)))
-    for b in range(n_blocks):
-        pdf = keyed.where(F.col("_b") == b).select(id_col, "features").toPandas()
-        if len(pdf):
-            yield (pdf[id_col].to_numpy(np.int64), np.vstack(pdf["features"].to_numpy()).astype(np.float64))
-
-
-def _per_block(user_frame: DataFrame, item_factors: DataFrame, item_col: str, block: int, fn,
-               schema: T.StructType) -> DataFrame:
-    """Apply ``fn(user_batch, scores, block_ids)`` per item block and union the results."""
-    sc = user_frame.sparkSession.sparkContext
-    out = None
-    for ids, mat in _item_blocks(item_factors, item_col, block):
-        bc = sc.broadcast((ids, mat))
-
-        def run(batches, bc=bc):
-            ids_b, mat_b = bc.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                u = np.vstack(pdf["features"].to_numpy()).astype(np.float64)
-                yield fn(pdf, [score_rows(mat_b, x) for x in u], ids_b)
-
-        part = user_frame.mapInPandas(run, schema)
-        out = part if out is None else out.unionByName(part)
-    return out
+    Every cell gets its items, then its users, each followed by their relevant items with score. So a
+    task streams users past one block of items, however many there are of either.
+    """
+    parts = [max(1, -(-df.count() // size)) for df, size in ((item_factors, item_block), (user_factors, user_block))]
+    dealt = lambda col, n: F.pmod(F.xxhash64(col), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    null = lambda kind: F.lit(None).cast(kind)
+    rows = item_factors.select(dealt(item_col, parts[0]).alias("items"), every(parts[1]).alias("users"), null("long").alias("user"),
+                               F.col(item_col).alias("item"), "features", null("double").alias("score"))
+    rows = rows.unionByName(user_factors.select(
+        every(parts[0]).alias("items"), dealt(user_col, parts[1]).alias("users"), F.col(user_col).alias("user"),
+        null("long").alias("item"), "features", null("double").alias("score")))
+    if relevant is not None:
+        rows = rows.unionByName(relevant.select(
+            every(parts[0]).alias("items"), dealt(user_col, parts[1]).alias("users"), F.col(user_col).alias("user"),
+            F.col(item_col).alias("item"), null("array<double>").alias("features"), "score"))
+    # Nulls come first: items before users, and a user's factors before the relevant items.
+    return rows.repartition(parts[0] * parts[1], "items", "users").sortWithinPartitions("items", "users", "user", "item")
+
+
+def _users_in_cells(batches):
+    """For each batch, a list of (user, item ids, the user's scores for them, relevant ids, their scores)."""
+    cell = user = scores = matrix = None
+    ids, vectors = [], []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        items, users, own = (pc.fill_null(batch.column(c), 0).to_numpy() for c in ("items", "users", "user"))
+        is_item = batch.column("user").is_null().to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.r_[True, np.any([np.diff(x) != 0 for x in (items, users, own, is_item.view(np.int8))], axis=0)])
+        found = []
+        for a, b in zip(starts, [*starts[1:], batch.num_rows]):
+            if cell != (items[a], users[a]):
+                cell, user, matrix, ids, vectors = (items[a], users[a]), None, None, [], []
+            features = batch.column("features").slice(a, b - a)
+            if is_item[a]:
+                ids.append(batch.column("item").slice(a, b - a).to_numpy())
+                vectors.append(features.flatten().to_numpy().reshape(b - a, -1))
+                continue
+            if not ids:
+                continue
+            if matrix is None:
+                cell_ids, matrix = np.concatenate(ids), np.ascontiguousarray(np.concatenate(vectors).T)
+            if user != own[a]:
+                # One factor after the other, as the column function ``dot`` adds them, so equal pairs score equal.
+                user, scores = own[a], np.zeros(len(cell_ids))
+                for weight, column in zip(features.flatten().to_numpy(), matrix):
+                    scores += weight * column
+            rated = batch.column("score").slice(a, b - a)
+            known = rated.is_valid()
+            found.append((user, cell_ids, scores, batch.column("item").slice(a, b - a).filter(known).to_numpy(), rated.drop_null().to_numpy()))
+        yield found
+
+
+def _emit(rows: list, names: list[str]):
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names)
+
+
+def _count_better(batches, names: list[str]):
+    """How many items of the cell rank before each relevant item."""
+    for found in _users_in_cells(batches):
+        rows = []
+        for user, ids, scores, rated, own in found:
+            if len(rated):
+                order = np.lexsort((ids, -scores))
+                falling, by_rank = -scores[order], ids[order]
+                first, last = np.searchsorted(falling, -own), np.searchsorted(falling, -own, "right")
+                better = first + [np.searchsorted(by_rank[i:j], x) for i, j, x in zip(first, last, rated)]
+                rows.append((np.full(len(rated), user), rated, better))
+        yield from _emit(rows, names)
+
+
+def _best(batches, k: int, names: list[str]):
+    """The best ``k`` items of the cell for each user."""
+    for found in _users_in_cells(batches):
+        rows = []
+        for user, ids, scores, _, _ in found:
+            least = np.partition(scores, -k)[-k] if k < len(scores) else -np.inf
+            top = np.flatnonzero(scores >= least)
+            top = top[np.lexsort((ids[top], -scores[top]))[:k]]
+            rows.append((np.full(len(top), user), ids[top], scores[top]))
+        yield from _emit(rows, names)
 
 
 def relevant_item_ranks(user_factors: DataFrame, item_factors: DataFrame, relevant: DataFrame,
                         user_col: str = "user_id", item_col: str = "movie_id",
-                        block: int = ITEM_BLOCK) -> DataFrame:
+                        block: int = ITEM_BLOCK, user_block: int = USER_BLOCK) -> DataFrame:
     """Rank (1-based) of each relevant (user, item) in the user's full item ranking.
 
-    The ranking orders all items by score descending, ties by item id. For each
-    relevant item we count, block by block, the items that beat it; ranks are
-    the summed counts plus one. Relevant items without a factor get no rank.
+    The ranking orders all items by score descending, ties by item id. Each block of items tells how many
+    of its items come before a relevant one; a rank is the sum plus one. Relevant items without a factor
+    get no rank.
     """
-    rel = (relevant.join(item_factors.withColumnRenamed("features", "item_vec"), item_col)
-           .join(user_factors, user_col))
-    # Chunk each user's relevant items by item hash, so no row holds more than a
-    # slice of one heavy user's items.
-    rel = rel.withColumn("_chunk", F.pmod(F.xxhash64(item_col), F.lit(REL_CHUNKS)))
-    per_user = rel.groupBy(user_col, "_chunk").agg(F.first("features").alias("features"),
-                                         F.collect_list(item_col).alias("rel_items"),
-                                         F.collect_list("item_vec").alias("rel_vecs"))
-    schema = T.StructType([T.StructField(user_col, T.LongType()), T.StructField(item_col, T.LongType()),
-                           T.StructField("beaten_by", T.LongType())])
-
-    def beaten(pdf, scores, ids_b):
-        users, items, counts = [], [], []
-        for uid, feats, rel_items, rel_vecs, s in zip(pdf[user_col], pdf["features"], pdf["rel_items"],
-                                                      pdf["rel_vecs"], scores):
-            u = np.asarray(feats, dtype=np.float64)
-            rel_scores = score_rows(np.vstack(rel_vecs).astype(np.float64), u)
-            for it, rs in zip(rel_items, rel_scores):
-                other = ids_b != it
-                users.append(int(uid))
-                items.append(int(it))
-                counts.append(int(np.count_nonzero(other & ((s > rs) | ((s == rs) & (ids_b < it))))))
-        return pd.DataFrame({user_col: np.array(users, dtype=np.int64), item_col: np.array(items, dtype=np.int64),
-                             "beaten_by": np.array(counts, dtype=np.int64)})
-
-    partial = _per_block(per_user, item_factors, item_col, block, beaten, schema)
-    return partial.groupBy(user_col, item_col).agg((F.sum("beaten_by") + 1).cast("long").alias("rank"))
+    scored = (relevant.distinct().join(item_factors.withColumnRenamed("features", "item_vec"), item_col).join(user_factors, user_col)
+              .select(user_col, item_col, dot(F.col("features"), F.col("item_vec")).alias("score")))
+    names = [user_col, item_col, "better"]
+    counts = _cells(user_factors, item_factors, user_col, item_col, block, user_block, scored).mapInArrow(
+        partial(_count_better, names=names), ", ".join(f"{n} long" for n in names))
+    return counts.groupBy(user_col, item_col).agg((F.sum("better") + 1).alias("rank"))
 
 
 def top_items(user_factors: DataFrame, item_factors: DataFrame, k: int, user_col: str = "user_id",
-              item_col: str = "movie_id", block: int = ITEM_BLOCK) -> DataFrame:
+              item_col: str = "movie_id", block: int = ITEM_BLOCK, user_block: int = USER_BLOCK) -> DataFrame:
     """Exact best ``k`` items per user by score, ties by item id, ranks 1..k.
 
-    Each block yields its own exact top k per user; the final pick runs over at
-    most ``k`` rows per user and block.
+    Each block of items gives its own best ``k``; the final pick runs over these.
     """
-    schema = T.StructType([T.StructField(user_col, T.LongType()), T.StructField(item_col, T.LongType()),
-                           T.StructField("score", T.DoubleType())])
-
-    def best(pdf, scores, ids_b):
-        users, items, vals = [], [], []
-        kk = min(k, len(ids_b))
-        for uid, s in zip(pdf[user_col], scores):
-            order = np.lexsort((ids_b, -s))[:kk]
-            users.extend([int(uid)] * kk)
-            items.extend(ids_b[order].tolist())
-            vals.extend(s[order].tolist())
-        return pd.DataFrame({user_col: np.array(users, dtype=np.int64), item_col: np.array(items, dtype=np.int64),
-                             "score": np.array(vals, dtype=np.float64)})
-
-    cands = _per_block(user_factors.select(user_col, "features"), item_factors, item_col, block, best, schema)
-    return top_k_per_group(cands, [user_col], [F.col("score").desc(), F.col(item_col).asc()], k)
+    names = [user_col, item_col, "score"]
+    best = _cells(user_factors.select(user_col, "features"), item_factors, user_col, item_col, block, user_block).mapInArrow(
+        partial(_best, k=k, names=names), f"{user_col} long, {item_col} long, score double")
+    return top_k_per_group(best, [user_col], [F.col("score").desc(), F.col(item_col).asc()], k)
 
 
 def average_precision(ranks: DataFrame, relevant_counts: DataFrame, user_col: str = "user_id",

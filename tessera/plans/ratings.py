@@ -236,7 +236,7 @@ def ranking_map_from_scores(spark: SparkSession, root: str, k: int = 10) -> Data
 # ---------------------------------------------------------------------------
 
 def _factors(model):
-    return rec.factor_table(model.userFactors, "user_id"), rec.factor_table(model.itemFactors, "movie_id")
+    return model.user_factors, model.item_factors
 
 
 def _mse(scored: DataFrame) -> DataFrame:
@@ -249,19 +249,16 @@ def ratings_mse(spark: SparkSession, root: str) -> DataFrame:
     """Training error of rank-50 ALS over the rating rows it can predict."""
     r = _ratings(spark, root)
     model = rec.fit_als(r, rank=50, max_iter=10, reg=0.01)
-    return _mse(model.transform(r.select("user_id", "movie_id", "rating")))
+    return _mse(model.predict(r.select("user_id", "movie_id", "rating")))
 
 
 def ratings_als_fit_save(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Fit rank-10 ALS, save it, reload it and score every rating row with the reloaded copy."""
-    from pyspark.ml.recommendation import ALSModel
-
     r = _ratings(spark, root)
     model = rec.fit_als(r, rank=10, max_iter=10, reg=0.01)
     model_dir = model_dir or fresh_dir(spark, "als-model")
-    model.write().save(model_dir)
-    loaded = ALSModel.load(model_dir)
-    scored = loaded.transform(r.select("user_id", "movie_id", "rating"))
+    model.save(model_dir)
+    scored = rec.RatingModel.load(spark, model_dir).predict(r.select("user_id", "movie_id", "rating"))
     return _mse(scored).select(F.col("n").cast("long"), "mse", "rmse")
 
 

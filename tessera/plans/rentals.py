@@ -204,8 +204,7 @@ def station_hour_factorize(spark: SparkSession, root: str, rank: int = 10, sweep
         rows = []
         for s in range(1, sweeps + 1):
             model = rec.fit_als(cells, rank=rank, max_iter=s, reg=0.01, user="row", item="col", rating="value")
-            scored = model.transform(cells.select(F.col("row").cast("int").alias("row"),
-                                                  F.col("col").cast("int").alias("col"), "value"))
+            scored = model.predict(cells)
             rmse = scored.agg(F.sqrt(F.avg(F.pow(F.col("value") - F.col("prediction"), 2)))).first()[0]
             rows.append((s, float(rmse)))
     finally:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tessera.operators import recommend as rec
 from tessera.plans import ratings
 from tessera.plans.reference_sql import reference_sql
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, data_root, duck
 
 EXACT = ["ratings_parquet_copy", "ratings_delimited_read", "movies_jdbc_read", "sql_movie_rating_counts",
          "rating_totals", "user_movie_lists", "dense_user_index", "expand_rating_range", "user_top_rated",
@@ -57,6 +57,44 @@ def test_blockwise_ranks_match_brute_force(spark):
         assert [r.movie_id for r in sorted((r for r in top if r.user_id == uid), key=lambda r: r["rank"])] == want
 
 
+def test_ranks_do_not_depend_on_the_blocks(spark):
+    rng = np.random.default_rng(4)
+    users, _ = _factors(spark, rng, 30, 3, "user_id")
+    items, _ = _factors(spark, rng, 50, 3, "movie_id", ties=True)
+    relevant = users.select("user_id").crossJoin(items.select("movie_id"))  # each user knows every item
+    whole, cut = (sorted(map(tuple, rec.relevant_item_ranks(users, items, relevant, block=b, user_block=u).collect()))
+                  for b, u in ((1000, 1000), (7, 4)))
+    assert whole == cut and len(cut) == 1500
+    for user in range(1, 31):
+        assert sorted(r for u, _, r in cut if u == user) == list(range(1, 51))
+    tops = [sorted(map(tuple, rec.top_items(users, items, 5, block=b, user_block=u).select("user_id", "rank", "movie_id").collect()))
+            for b, u in ((1000, 1000), (7, 4))]
+    assert tops[0] == tops[1] == sorted((u, r, i) for u, i, r in cut if r <= 5)
+
+
+def test_ids_of_64_bits(spark, tmp_path):
+    big = 1 << 40
+    small = spark.createDataFrame([(u, i, float(1 + (u * i) % 5)) for u in range(8) for i in range(6)], "user_id long, movie_id long, rating double")
+    large = small.select((F.col("user_id") + big).alias("user_id"), (F.col("movie_id") * big - 5).alias("movie_id"), "rating")
+    model = rec.fit_als(large, rank=3, max_iter=5)
+    model.save(f"{tmp_path}/model")
+    got = rec.RatingModel.load(spark, f"{tmp_path}/model").predict(large)
+    plain = rec.fit_als(small, rank=3, max_iter=5).predict(small)
+    assert sorted(r.prediction for r in got.collect()) == pytest.approx(sorted(r.prediction for r in plain.collect()), abs=1e-4)
+    assert {r.movie_id for r in model.item_factors.collect()} == {i * big - 5 for i in range(6)}
+    assert model.predict(small).count() == 0
+
+
+def test_training_error_matches_the_factors(spark):
+    root = data_root("sf0.001")
+    got = ratings.ratings_mse(spark, root).first()
+    r = spark.read.parquet(f"{root}/ratings.parquet")
+    model = rec.fit_als(r.select("user_id", "movie_id", "rating"), rank=50)
+    u, v = ({x[0]: np.array(x[1]) for x in f.collect()} for f in (model.user_factors, model.item_factors))
+    errors = [(x.rating - u[x.user_id] @ v[x.movie_id]) ** 2 for x in r.collect()]
+    assert got.n == len(errors) and got.mse == pytest.approx(np.mean(errors), rel=1e-2, abs=1e-4)
+
+
 def test_model_query_laws(spark):
     import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
