@@ -1,7 +1,7 @@
 """Graph jobs over edge tables: adjacency, sinks, PageRank and neighbour aggregates.
 
-PageRank is a loop of DataFrame steps. Edges are hash-partitioned by source
-once and kept, so each round's join with the ranks (hash-partitioned by vertex
+PageRank is a loop of DataFrame steps. Edges are hash-partitioned by source, and by
+part of a source with very many of them, once and kept, so each round's join with the ranks (hash-partitioned by vertex
 after the previous round's aggregation) does not reshuffle the edges. Sums
 into popular targets are combined map-side. Each round's ranks are
 checkpointed to the session's checkpoint folder, which keeps the plan a fixed
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import partitions_for
 from tessera.session import checkpoint_dir
 
 
@@ -42,61 +43,69 @@ def with_sinks(edges: DataFrame) -> DataFrame:
                     F.col("targets").isNull().alias("is_sink")))
 
 
-def _weighted_edges(edges: DataFrame) -> DataFrame:
-    """Distinct edges with 1 / out-degree of their source, partitioned by source."""
+# Edges of one source that stay together.
+SOURCE_PART = 100_000
+
+
+def _weighted_edges(edges: DataFrame, part_size: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct edges with 1 / out-degree of their source, and the degree and number of parts of each source.
+
+    The edges of a source are dealt into parts, so one that has half of all edges fills many tasks.
+    """
     e = edges.distinct()
-    deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    n = int(e.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
-    return (e.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-            .repartition(n, "src"))
+    deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).withColumn("parts", F.ceil(F.col("deg") / part_size).cast("int"))
+    deg = deg.persist()  # callers release it
+    weighted = e.join(deg, "src").select("src", F.pmod(F.xxhash64("dst"), "parts").cast("int").alias("part"), "dst",
+                                         (F.lit(1.0) / F.col("deg")).alias("w"))
+    return weighted.repartition(partitions_for(edges), "src", "part").persist(), deg
 
 
 def _contributions(w_edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    return (w_edges.join(ranks.withColumnRenamed("id", "src"), "src")
+    """Sums of the ranks that reach each vertex; ``ranks`` go to every part of their vertex, none for sinks."""
+    copies = ranks.where("parts > 0").select(F.col("id").alias("src"), "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return (w_edges.join(copies, ["src", "part"])
             .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
 
 
-def pagerank(edges: DataFrame, iters: int = 10, damping: float = 0.85) -> DataFrame:
+def pagerank(edges: DataFrame, iters: int = 10, damping: float = 0.85, part_size: int = SOURCE_PART) -> DataFrame:
     """Unnormalised PageRank: start 1, rank = (1 - d) + d * sum(rank(u) / deg(u)).
 
     Every vertex keeps a row; one with no incoming contribution gets 1 - d.
     """
     checkpoint_dir(edges.sparkSession)
-    w_edges = _weighted_edges(edges).persist()
-    verts = vertices(edges).persist()
-    ranks = verts.select("id", F.lit(1.0).alias("rank"))
+    w_edges, parts = _weighted_edges(edges, part_size)
+    verts = vertices(edges).join(parts.select(F.col("src").alias("id"), "parts"), "id", "left").fillna(0, "parts").persist()
+    ranks = verts.select("id", "parts", F.lit(1.0).alias("rank"))
     for _ in range(iters):
         contrib = _contributions(w_edges, ranks)
         ranks = (verts.join(contrib, "id", "left")
-                 .select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+                 .select("id", "parts", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
         ranks = ranks.checkpoint(eager=True)
-    w_edges.unpersist()
-    verts.unpersist()
-    return ranks
+    for used in (w_edges, verts, parts):
+        used.unpersist()
+    return ranks.select("id", "rank")
 
 
-def pagerank_normalized(edges: DataFrame, iters: int = 20, damping: float = 0.9) -> DataFrame:
+def pagerank_normalized(edges: DataFrame, iters: int = 20, damping: float = 0.9,
+                        part_size: int = SOURCE_PART) -> DataFrame:
     """PageRank that sums to 1: start 1/N, rank = (1 - d)/N + d * (S/N + sum(rank(u) / deg(u))),
     S being the previous round's total rank on vertices without out-edges.
     """
     checkpoint_dir(edges.sparkSession)
-    w_edges = _weighted_edges(edges).persist()
-    verts = vertices(edges)
-    sinks = verts.join(w_edges.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
-    verts = verts.join(sinks.select("id", F.lit(True).alias("sink")), "id", "left").select(
-        "id", F.coalesce("sink", F.lit(False)).alias("sink")).persist()
+    w_edges, parts = _weighted_edges(edges, part_size)
+    verts = vertices(edges).join(parts.select(F.col("src").alias("id"), "parts"), "id", "left").fillna(0, "parts").persist()
     n = verts.count()
-    ranks = verts.select("id", "sink", F.lit(1.0 / n).alias("rank"))
+    ranks = verts.select("id", "parts", F.lit(1.0 / n).alias("rank"))
     for _ in range(iters):
-        sink_mass = ranks.agg(F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0))).first()[0]
-        contrib = _contributions(w_edges, ranks.select("id", "rank"))
+        sink_mass = ranks.agg(F.coalesce(F.sum(F.when(F.col("parts") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
+        contrib = _contributions(w_edges, ranks)
         ranks = (verts.join(contrib, "id", "left")
-                 .select("id", "sink", (F.lit((1.0 - damping) / n) +
+                 .select("id", "parts", (F.lit((1.0 - damping) / n) +
                                         F.lit(damping) * (F.lit(float(sink_mass) / n) +
                                                           F.coalesce("c", F.lit(0.0)))).alias("rank")))
         ranks = ranks.checkpoint(eager=True)
-    w_edges.unpersist()
-    verts.unpersist()
+    for used in (w_edges, verts, parts):
+        used.unpersist()
     return ranks.select("id", "rank")
 
 

@@ -3,8 +3,8 @@
 Per-token properties (digits, stop words, length) are filters on the token
 itself, so a vocabulary is counted once and every later stage is a filter of
 that small count table. Rare-token removal needs the corpus count, which comes
-back to the tokens through a join with the counted vocabulary (broadcast only
-after its size is checked).
+back to the tokens through a join with the counted vocabulary that spreads the
+most frequent tokens over all tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import broadcast_if_small
+from tessera.operators.relational import join_counted
 from tessera.functions.text import split_keep_inner, split_nonempty
 
 # The 28 stop words removed from news text, as the news training job lists them.
@@ -71,17 +71,17 @@ def vocabulary_profile(docs: DataFrame, text: str = "text", stop_words=STOP_WORD
 
 def kept_vocabulary(docs: DataFrame, text: str = "text", stop_words=STOP_WORDS, min_len: int = 2,
                     min_count: int = 2) -> DataFrame:
-    """Tokens that survive every token filter and occur at least ``min_count`` times."""
+    """Tokens that survive every token filter and occur at least ``min_count`` times, and how often."""
     counts = token_counts(docs, F.filter(nonword_tokens(F.col(text)), lambda x: keep_token(x, stop_words, min_len)))
-    return counts.where(F.col("n") >= min_count).select("token")
+    return counts.where(F.col("n") >= min_count)
 
 
 def clean_tokens(docs: DataFrame, key: str = "path", text: str = "text", stop_words=STOP_WORDS,
                  min_len: int = 2, min_count: int = 2) -> DataFrame:
     """Per document, kept tokens in original order with repeats; emptied documents keep an empty list."""
-    vocab = broadcast_if_small(kept_vocabulary(docs, text, stop_words, min_len, min_count))
+    vocab = kept_vocabulary(docs, text, stop_words, min_len, min_count)
     toks = docs.select(key, F.posexplode(nonword_tokens(F.col(text))).alias("pos", "token"))
-    toks = toks.where(keep_token(F.col("token"), stop_words, min_len)).join(vocab, "token", "left_semi")
+    toks = join_counted(toks.where(keep_token(F.col("token"), stop_words, min_len)), vocab, "token", "n")
     lists = (toks.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("t"))
              .select(key, F.transform("t", lambda s: s["token"]).alias("tokens")))
     return (docs.select(key).join(lists, key, "left")

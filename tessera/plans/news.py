@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import recommend as rec
 from tessera.operators import text as tx
-from tessera.operators.relational import broadcast_if_small, global_index
+from tessera.operators.relational import broadcast_if_small, global_index, join_counted
 from tessera.operators.splits import hash_split, sample_with_replacement
 from tessera.session import checkpoint_dir, fresh_dir, table
 from tessera.sources import files
@@ -82,7 +82,7 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     tf = (posts.select("path", F.explode(tx.whitespace_tokens(F.col("text"))).alias("term"))
           .groupBy("path", "term").agg(F.count(F.lit(1)).cast("double").alias("tf")))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    weighted = tf.join(broadcast_if_small(df), "term")
+    weighted = join_counted(tf, df, "term", "df")
     return weighted.select("path", "term", "tf",
                            (F.col("tf") * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1))).alias("weight"))
 
@@ -96,7 +96,7 @@ def corpus_vocabulary(posts: DataFrame, min_count: int = 5) -> DataFrame:
 
 def encode_posts(posts: DataFrame, vocab: DataFrame, max_len: int = 1000) -> DataFrame:
     toks = posts.select("path", F.posexplode(tx.whitespace_tokens(F.col("text"), lower=False)).alias("pos", "word"))
-    known = toks.join(broadcast_if_small(vocab.select("word", "index")), "word")
+    known = join_counted(toks, vocab.select("word", "index", "count"), "word", "count")
     w = Window.partitionBy("path").orderBy("pos")
     numbered = known.withColumn("k", F.row_number().over(w) - 1)
     return (numbered.groupBy("path", F.floor(F.col("k") / max_len).cast("int").alias("chunk"))

@@ -5,11 +5,11 @@ transforms, classifiers, threshold curves, and parameter sweeps.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,14 +132,26 @@ def page_normalize(spark: SparkSession, root: str) -> DataFrame:
 
 def page_chi2_select(spark: SparkSession, root: str, k: int = 50, width: float = 16.0) -> DataFrame:
     """Chi-square dependence of each binned feature on the label; the top ``k`` by statistic are kept."""
-    pts = _points(spark, root).select(F.col("label").cast("double").alias("label"),
-                                      array_to_vector(vec.bin_vector(F.col("features"), width)).alias("binned"))
-    res = ChiSquareTest.test(pts, "binned", "label", flatten=True)
-    ranked = res.select(F.col("featureIndex").cast("int").alias("pos"), F.col("statistic").alias("statistic"),
-                        F.col("degreesOfFreedom").cast("int").alias("dof"), F.col("pValue").alias("p_value"))
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("statistic").desc(), F.col("pos").asc())
-    return ranked.withColumn("rank", F.row_number().over(w)).withColumn("selected", F.col("rank") <= k)
+    pts = _points(spark, root).select("label", vec.bin_vector(F.col("features"), width).alias("binned"))
+    distribution = spark.sparkContext._jvm.org.apache.commons.math3.distribution.ChiSquaredDistribution
+    # One row for each feature.
+    tested = [(r.pos, r.statistic, r.dof, 1.0 - distribution(float(r.dof)).cumulativeProbability(r.statistic) if r.dof else 1.0)
+              for r in vec.chi_square(pts, "binned", "label").collect()]
+    tested.sort(key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(*r, i, i <= k) for i, r in enumerate(tested, 1)],
+                                 "pos int, statistic double, dof int, p_value double, rank int, selected boolean")
+
+
+def point_text_layouts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The page points written as text in each layout that the regression and clustering jobs take, and read back."""
+    out_dir = out_dir or fresh_dir(spark, "point-layouts")
+    pts = _points(spark, root).select("label", "features")
+    read = []
+    for layout in files.POINT_LAYOUTS:
+        files.write_points(pts, "label", "features", layout, f"{out_dir}/{layout}")
+        read.append(files.read_points(spark, f"{out_dir}/{layout}", layout, 10 if layout == "signed" else None)
+                    .select(F.lit(layout).alias("layout"), "label", "features"))
+    return reduce(DataFrame.unionByName, read)
 
 
 def page_pca(spark: SparkSession, root: str) -> DataFrame:

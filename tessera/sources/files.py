@@ -6,14 +6,18 @@ follow are pushed into the scan where the format allows it.
 
 from __future__ import annotations
 
+import sys
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers need no copy of this package
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``value`` row per line of a file or folder."""
@@ -142,6 +146,35 @@ def read_libsvm(spark: SparkSession, path: str, n_features: int) -> DataFrame:
                      vector_to_array("features").alias("features"))
 
 
+#: Points as text: ``1,2.0 3.0`` (label, a comma, features), ``-1 2.0 3.0`` (label -1 or 1 for 0 or 1), ``2.0 3.0``.
+POINT_LAYOUTS = ("comma", "signed", "plain")
+
+
+def write_points(df: DataFrame, label: str, features: str, layout: str, path: str) -> str:
+    """One line for each point, in one of ``POINT_LAYOUTS``; labels are 0 or 1."""
+    numbers = F.array_join(F.transform(features, lambda x: x.cast("string")), " ")
+    start = {"comma": F.concat(F.col(label).cast("string"), F.lit(",")),
+             "signed": F.concat((2 * F.col(label) - 1).cast("string"), F.lit(" ")), "plain": F.lit("")}[layout]
+    return write_lines(df, F.concat(start, numbers), path)
+
+
+def read_points(spark: SparkSession, path: str, layout: str, n_features: int | None = None) -> DataFrame:
+    """Columns label (null if the layout has none) and features, the first ``n_features`` if given.
+
+    Any number of spaces may separate numbers. A number that doesn't parse is an error.
+    """
+    lines = spark.read.text(path)
+    if layout == "comma":
+        label, numbers = F.substring_index("value", ",", 1), F.regexp_replace("value", "^[^,]*,", "")
+    else:
+        label, numbers = F.lit(None).cast("string"), F.col("value")
+    found = F.transform(F.filter(F.split(numbers, " +"), lambda x: x != ""), lambda x: x.cast("double"))
+    points = lines.select(label.cast("double").alias("label"), found.alias("features"))
+    if layout == "signed":
+        points = points.select(F.col("features")[0].alias("label"), F.slice("features", 2, F.size("features")).alias("features"))
+    return points.withColumn("features", F.slice("features", 1, n_features)) if n_features else points
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
