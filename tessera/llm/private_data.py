@@ -30,7 +30,7 @@ EDGES = ".,;:!?\"'()[]{}<>*&%$#|"
 
 # A look-behind lets each run of digits be tried once, which keeps very long ones cheap.
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
+LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -52,10 +52,12 @@ def _emails(text: str):
     end, at = 0, text.find("@")
     while at >= 0:
         domain = DOMAIN.match(text, at + 1)
-        local = len(LOCAL.match(text[end:at][::-1]).group()) if domain else 0
-        if local:
+        start = at
+        while domain and start > end and text[start - 1] in LOCAL:
+            start -= 1
+        if start < at:
             end = domain.end()
-            yield at - local, end
+            yield start, end
         at = text.find("@", max(at + 1, end))
 
 

@@ -1,7 +1,9 @@
 """Quality rules, personal data, licenses, toxicity and benchmark items against plain Python."""
 
 import hashlib
+import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -62,6 +64,19 @@ def plain_spans(text):
             + [("phone", *s) for s in find(r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 8 <= len(digits(s)) <= 15)])
 
 
+def test_emails_in_long_texts():
+    # Made-up text with many signs that begin no address; the search must not look at what stands far before each.
+    text = " @a.b" * 400_000 + " x.y@a.b.c@d.e"
+    begun = time.process_time()
+    assert private_data.base_spans(text) == [("email", len(text) - 13, len(text) - 4)]
+    assert time.process_time() - begun < 20
+    pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    rng = random.Random(4)
+    for _ in range(3000):
+        text = "".join(rng.choice("a.@@ -_") for _ in range(rng.randrange(40)))
+        assert [s[1:] for s in private_data.base_spans(text) if s[0] == "email"] == [m.span() for m in pattern.finditer(text)]
+
+
 def test_personal_data_spans(spark, tmp_path):
     documents(spark, PRIVATE).write.parquet(f"{tmp_path}/documents.parquet")
     for r in private_data.personal_data(spark, str(tmp_path)).collect():
