@@ -44,15 +44,14 @@ def ascii_lower(text: Column) -> Column:
 def bitmap_of(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
     """A bitmap of ``2**bits`` places with the place of each 64-bit hash set.
 
-    Built by the executors word by word; the driver receives at most ``2**(bits-6)`` numbers,
-    whatever the input. Places come from the low bits of the hash.
+    Built by the executors word by word; the driver receives at most ``2**(bits-6)`` pairs of numbers,
+    as Arrow columns, whatever the input. Places come from the low bits of the hash.
     """
     place = F.col(column).bitwiseAND((1 << bits) - 1)
     words = (hashes.select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(63).cast("int").alias("bit"))
-             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask")).collect())
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask")).toArrow())
     out = np.zeros(1 << (bits - 6), np.int64)
-    for word, mask in words:
-        out[word] = mask
+    out[words["word"].to_numpy()] = words["mask"].to_numpy()
     return out.view(np.uint64)
 
 

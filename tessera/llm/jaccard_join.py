@@ -24,6 +24,7 @@ blank texts link with nothing. Repeated rows count as one text; an empty table g
 
 from __future__ import annotations
 
+import math
 from itertools import groupby
 
 import numpy as np
@@ -43,8 +44,10 @@ BITS = 25
 #: Shingles are counted on ``2**16`` places in each of so many parts. With many more shingles than places
 #: all look shared, and every text is indexed; more parts then save work.
 PARTS = 4096
-#: Larger groups are compared in blocks of this many texts.
+#: Larger groups are compared in blocks of twice as many texts.
 BLOCK = 128
+#: Sizes of similar sets differ by less than this factor.
+SIZE_STEP = 1.34
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -166,7 +169,10 @@ def _shingle_places(first: np.ndarray):
 
 
 def _count_places(limit: int):
-    """Bit maps of the places with two texts or more, and with more than ``limit``, from rows sorted by part."""
+    """Bit maps of the places with two texts or more, and of eights of places where one has more than ``limit``.
+
+    Rows come sorted by part.
+    """
     def run(batches):
         rows = ((part, places) for batch in batches for part, places in zip(batch.column("part").to_pylist(), batch.column("places"), strict=True))
         for part, same in groupby(rows, lambda row: row[0]):
@@ -174,18 +180,24 @@ def _count_places(limit: int):
             for _, places in same:
                 place, n = np.unique(np.frombuffer(places.as_buffer(), np.uint16), return_counts=True)
                 own[place] = np.minimum(own[place] + n, 255)
-            maps = [np.packbits(own > most, bitorder="little").tobytes() for most in (1, min(limit, 254))]
+            flags = own > 1, (own > min(limit, 254)).reshape(-1, 8).any(axis=1)
+            maps = [np.packbits(f, bitorder="little").tobytes() for f in flags]
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *[pa.array([m]) for m in maps]], ["part", "shared", "frequent"])
     return run
 
 
-def _place_maps(counted: DataFrame) -> np.ndarray:
-    """Both bit maps of all parts; their size depends on ``PARTS`` alone."""
-    maps = np.zeros((2, PARTS, 1 << 13), np.uint8)
-    for part, *both in counted.collect():
-        for i, m in enumerate(both):
-            maps[i, part] = np.frombuffer(m, np.uint8)
-    return maps.reshape(2, -1)
+def _place_maps(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Both bit maps of all parts, 36 MB together; their size depends on ``PARTS`` alone."""
+    maps = np.zeros((PARTS, 1 << 13), np.uint8), np.zeros((PARTS, 1 << 10), np.uint8)
+    for batch in counted.toArrow().to_batches():
+        for part, *both in zip(*batch.columns, strict=True):
+            for whole, own in zip(maps, both, strict=True):
+                whole[part.as_py()] = np.frombuffer(own.as_buffer(), np.uint8)
+    return maps[0].reshape(-1), maps[1].reshape(-1)
+
+
+def _is_set(bits: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _signed(first: np.ndarray, maps):
@@ -196,7 +208,8 @@ def _signed(first: np.ndarray, maps):
             sizes, signed = [], []
             for s in _sets(batch, hashes):
                 place = _place(s)
-                shared, frequent = ((m[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool) for m in maps.value)
+                shared = _is_set(maps.value[0], place)
+                frequent = shared & _is_set(maps.value[1], place >> 3)
                 sizes.append(len(s))
                 signed.append(signatures(s, shared, frequent))
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes, pa.int64()), _lists(signed)], ["text", "n", "s"])
@@ -258,23 +271,29 @@ def _compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _large_groups(shared: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links in large groups between texts outside a family's main component and all of the family."""
+    """Links in large groups between texts outside a family's main component and all of the family.
+
+    Texts meet only where their sets have similar sizes: each lies in one class of sizes, and those
+    outside the main component also look into the next smaller and the next larger class.
+    """
     heads = shared.select(F.col("text").alias("a"), F.col("head").alias("b")).distinct()
     family = components(heads).select("text", F.col("label").alias("family"))
-    rows = family.join(labels, "text", "left").withColumn("label", F.coalesce("label", "text"))
-    of_family = Window.partitionBy("family")
+    step = F.floor(F.log("n") / math.log(SIZE_STEP)).cast("int")
+    rows = (family.join(shared.groupBy("text").agg(F.first(step).alias("step")), "text")
+            .join(labels, "text", "left").withColumn("label", F.coalesce("label", "text")))
     main = (rows.groupBy("family", "label").agg(F.count("*").alias("n"))
-            .withColumn("all", F.sum("n").over(of_family)).groupBy("family", "all").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("n")))
-    rows = rows.join(main, "family").withColumn("outside", F.col("label") != F.col("main"))
-    blocks = lambda n: F.greatest(F.ceil(n / BLOCK), F.lit(1)).cast("int")
-    rows = (rows.withColumn("na", blocks(F.col("all") - F.col("n"))).withColumn("nb", blocks(F.col("all"))).where(F.col("all") > F.col("n"))
-            .join(sets, "text"))
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    own = lambda n: F.pmod(F.xxhash64("text"), n).cast("int")
-    left = rows.where("outside").select("family", own(F.col("na")).alias("i"), every(F.col("nb")).alias("j"), F.lit(0).alias("side"), "text", "shingles")
-    right = rows.select("family", every(F.col("na")).alias("i"), own(F.col("nb")).alias("j"), F.lit(1).alias("side"), "text", "shingles")
-    return left.select("family", "i", "j", "side", "text", "shingles").union(right.select("family", "i", "j", "side", "text", "shingles")).groupBy(
-        "family", "i", "j").applyInPandas(_compare_blocks, "a long, b long")
+            .groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main")))
+    rows = saved(rows.join(main, "family").select("text", "family", "step", (F.col("label") != F.col("main")).alias("outside")), "join-families")
+
+    place = ["family", "step"]
+    outside = rows.where("outside").select("text", "family", F.explode(F.array(*[F.col("step") + d for d in (-1, 0, 1)])).alias("step"))
+    blocks = lambda name: F.ceil(F.count("*") / (2 * BLOCK)).cast("int").alias(name)
+    grid = rows.groupBy(place).agg(blocks("nb")).join(outside.groupBy(place).agg(blocks("na")), place)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("text"), F.col(n)).cast("int")
+    left = outside.join(grid, place).select(*place, own("na").alias("i"), every("nb").alias("j"), F.lit(0).alias("side"), "text")
+    right = rows.join(grid, place).select(*place, every("na").alias("i"), own("nb").alias("j"), F.lit(1).alias("side"), "text")
+    return left.union(right).join(sets, "text").groupBy(*place, "i", "j").applyInPandas(_compare_blocks, "a long, b long")
 
 
 def _labelled(docs: DataFrame) -> DataFrame:
@@ -287,6 +306,7 @@ def _labelled(docs: DataFrame) -> DataFrame:
                .mapInArrow(_count_places(FREQUENT), "part int, shared binary, frequent binary"))
     maps = docs.sparkSession.sparkContext.broadcast(_place_maps(counted))
     texts = saved(rows.mapInArrow(_signed(first, maps), "text long, n long, s array<long>"), "join-texts")
+    maps.unpersist()
 
     same = Window.partitionBy("s")
     shared = saved(texts.select("text", "n", F.explode("s").alias("s"))
