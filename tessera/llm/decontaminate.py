@@ -140,7 +140,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, similarity: float = S
     """
     row = F.xxhash64("text", "doc_id")
     bad = find_items(docs.select(row.alias("doc_id"), "text"), items, similarity).select(F.col("doc_id").alias("bad")).distinct()
-    return docs.join(bad, row == F.col("bad"), "left_anti")
+    return docs.join(bad, row == bad["bad"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

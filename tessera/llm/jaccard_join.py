@@ -355,7 +355,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     kept = found.groupBy("label").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("kept"))
     other = (F.col("key") != F.col("kept.key")) | ~F.col("doc_id").eqNullSafe(F.col("kept.doc_id"))
     drop = found.join(kept, "label").where(other).select(F.xxhash64("key", "doc_id").alias("drop"))
-    rest = docs.join(drop, F.xxhash64(F.xxhash64("text"), "doc_id") == F.col("drop"), "left_anti")
+    rest = docs.join(drop, F.xxhash64(F.xxhash64("text"), "doc_id") == drop["drop"], "left_anti")
     several = F.col("doc_id").isNull() & F.coalesce(F.btrim("text", F.lit(SPACE)) != "", F.lit(False))
     return rest.where(~several).unionByName(rest.where(several).dropDuplicates(["text"]))
 

@@ -17,36 +17,26 @@ from pyspark.sql import functions as F
 from tessera.llm.common import SPACES, let, saved, text_words
 from tessera.session import table
 
-POSITION_BITS = 28
 SAMPLE_ROWS = 400
 
 
 def repeated_words(words: Column) -> Column:
     """Words that lie in a three-word window found at least twice in the text, first one included.
 
-    Windows are sorted by a number that holds 36 bits of their hash and their position, so equal
-    ones are neighbours; neighbours are then compared word by word.
+    Windows are sorted by a 64-bit hash of their words and by position, so equal ones are neighbours.
     """
-    low = (1 << POSITION_BITS) - 1
-
     def covered(h: Column) -> Column:
-        packed = F.sort_array(F.transform(
+        windows = F.sort_array(F.transform(
             F.slice(h, 1, F.greatest(F.size(h) - 2, F.lit(0))),
-            lambda x, i: F.shiftleft(F.xxhash64(x, h[i + 1], h[i + 2]), POSITION_BITS).bitwiseOR(i.cast("long"))))
-
-        place = lambda x: x.bitwiseAND(low).cast("int")
-
-        def same(x: Column, y: Column) -> Column:
-            return ((F.shiftright(x.bitwiseXOR(y), POSITION_BITS) == 0) & (h[place(x)] == h[place(y)])
-                    & (h[place(x) + 1] == h[place(y) + 1]) & (h[place(x) + 2] == h[place(y) + 2]))
+            lambda x, i: F.struct(F.xxhash64(x, h[i + 1], h[i + 2]).alias("hash"), i.cast("long").alias("at"))))
 
         def positions(s: Column) -> Column:
-            first = F.filter(F.transform(s, lambda x, i: F.when(same(x, F.get(s, i + 1)), i)), lambda i: i.isNotNull())
+            first = F.filter(F.transform(s, lambda x, i: F.when(x["hash"] == F.get(s, i + 1)["hash"], i)), lambda i: i.isNotNull())
             return let(first, lambda f: F.sort_array(F.array_union(
-                F.transform(f, lambda i: s[i].bitwiseAND(low)), F.transform(f, lambda i: s[i + 1].bitwiseAND(low)))))
+                F.transform(f, lambda i: s[i]["at"]), F.transform(f, lambda i: s[i + 1]["at"]))))
 
         start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("total"))
-        return F.aggregate(let(packed, positions), start,
+        return F.aggregate(let(windows, positions), start,
                            lambda a, p: F.struct(p.alias("last"),
                                                  (a["total"] + F.least(F.lit(3).cast("long"), p - a["last"])).alias("total")),
                            lambda a: a["total"])
@@ -85,15 +75,26 @@ RULES: dict[str, Rule] = {
 
 
 def order_rules(docs: DataFrame, rules: dict[str, Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejected documents per second, measured on at most ``sample_rows`` documents."""
+    """Rule names by rejected documents per second, measured on at most ``sample_rows`` documents.
+
+    A rule's time is its fastest of three runs, less that of a run without a rule.
+    """
     sample = saved(docs.select("text").limit(sample_rows).withColumn("words", text_words(F.col("text"))), "rule-sample")
     m = measures(F.col("text"), F.col("words"))
+
+    def measured(value: Column) -> tuple[float, int]:
+        times = []
+        for _ in range(3):
+            started = time.perf_counter()
+            result = sample.agg(value).first()[0]
+            times.append(time.perf_counter() - started)
+        return min(times), result
+
+    idle, _ = measured(F.count("words"))
     gain = {}
-    sample.count()
     for name, rule in rules.items():
-        started = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule(m))).first()[0]
-        gain[name] = rejected / (time.perf_counter() - started)
+        seconds, rejected = measured(F.count_if(rule(m)))
+        gain[name] = rejected / max(seconds - idle, 0.0001)
     return sorted(rules, key=lambda name: (-gain[name], name))
 
 

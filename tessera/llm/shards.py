@@ -60,8 +60,9 @@ def _keys(docs: DataFrame) -> tuple[Column, Column]:
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """The documents with their shard and slot; all columns stay."""
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("id"), *_keys(docs))
+    """The documents with their shard and slot; all other columns stay, those of an earlier sharding are replaced."""
+    kept = [docs[c] for c in docs.columns if c.lower() not in ("shard", "slot")]
+    rows = docs.select(F.struct(*kept).alias("row"), docs["doc_id"].alias("id"), *_keys(docs))
     return cut_by_size(rows, ["place", "id"], shards).select("row.*", "shard", "slot")
 
 

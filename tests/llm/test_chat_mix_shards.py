@@ -104,3 +104,4 @@ def test_sharded_documents_keep_their_columns(spark):
     out = shards.shard_documents(docs, 2)
     assert out.columns == ["doc_id", "text", "size", "shard", "slot"] and out.count() == 4
     assert shards.shard_documents(docs.limit(0)).count() == 0
+    assert shards.shard_documents(out, 2).columns == out.columns

@@ -83,6 +83,15 @@ def test_documents_are_removed_one_by_one(spark):
     assert left in ([1, 2, 3, 4, x, 7, 10] for x in (5, 6))
 
 
+def test_extra_columns_may_have_any_name(spark):
+    names = ["doc_id", "text", "bad", "drop", "key", "row", "label", "words"]
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(i, t, *range(6)) for i, t in enumerate([text, text, "other"])], names)
+    items = spark.createDataFrame([(7, text)], "item_id long, text string")
+    for out, left in ((decontaminate.remove_contaminated(docs, items), [2]), (jaccard_join.keep_one_of_each(docs), [0, 2])):
+        assert out.columns == names and sorted(r.doc_id for r in out.collect()) == left
+
+
 @pytest.fixture(scope="module")
 def scores(spark):
     return language_model.document_scores(spark, data_root("odd")).collect()
