@@ -337,6 +337,25 @@ def factor_profiles(spark: SparkSession, root: str, out_dir: str | None = None)
     return _profiled_factors(spark, root, out_dir)[2]
 
 
+#: Movies of one user that one task pairs with the user's others.
+PAIR_BLOCK = 1000
+
+
+def user_pairs(liked: DataFrame) -> DataFrame:
+    """Pairs a < b of each user's movies, with their columns ``of`` as n_a and n_b.
+
+    The movies of a user with many are dealt out in blocks, and each block meets all movies of that user,
+    so no task builds all pairs of one user.
+    """
+    blocks = liked.groupBy("user_id").agg(F.ceil(F.count("*") / PAIR_BLOCK).cast("int").alias("blocks"))
+    dealt = liked.join(blocks, "user_id")
+    a = dealt.select("user_id", F.pmod(F.xxhash64("movie_id"), F.col("blocks")).cast("int").alias("block"),
+                     F.col("movie_id").alias("movie_a"), F.col("of").alias("n_a"))
+    b = dealt.select("user_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+                     F.col("movie_id").alias("movie_b"), F.col("of").alias("n_b"))
+    return a.join(b, ["user_id", "block"]).where("movie_a < movie_b")
+
+
 def movie_pair_rules(spark: SparkSession, root: str, min_support: float = 0.01) -> DataFrame:
     """Rules 'who likes A also likes B' over users' sets of movies rated 4 or more.
 
@@ -348,8 +367,7 @@ def movie_pair_rules(spark: SparkSession, root: str, min_support: float = 0.01)
     least = max(1, math.ceil(round(min_support * users, 6)))
     counts = liked.groupBy("movie_id").agg(F.count("*").alias("n")).where(F.col("n") >= least)
     frequent = liked.join(counts, "movie_id").select("user_id", "movie_id", F.col("n").alias("of"))
-    a, b = (frequent.select("user_id", F.col("movie_id").alias(f"movie_{x}"), F.col("of").alias(f"n_{x}")) for x in "ab")
-    pairs = (a.join(b, "user_id").where("movie_a < movie_b").groupBy("movie_a", "movie_b")
+    pairs = (user_pairs(frequent).groupBy("movie_a", "movie_b")
              .agg(F.count("*").alias("n"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b")).where(F.col("n") >= least))
     pairs = files.round_trip_parquet(pairs, fresh_dir(spark, "movie-pairs"))
     turned = pairs.select(F.col("movie_b").alias("movie_a"), F.col("movie_a").alias("movie_b"), "n", F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"))

@@ -75,11 +75,30 @@ def nearest_centre(values: Column, centres) -> Column:
     return F.array_min(dists)
 
 
+def total_costs(points: DataFrame, *choices) -> list[float]:
+    """Summed squared distance of all points to their nearest centre, for each choice of centres, in one pass."""
+    row = points.agg(*[F.coalesce(F.sum(nearest_centre(F.col("values"), c)["d"]), F.lit(0.0)) for c in choices]).first()
+    return list(row)
+
+
+def first_points(points: DataFrame, k: int) -> list[list[float]]:
+    """The ``k`` points that come first by file and line."""
+    return [list(r["values"]) for r in points.orderBy("file_name", "line_no").limit(k).select("values").collect()]
+
+
+def cheaper_centres(points: DataFrame, centres: list[list[float]], iters: int) -> list[list[float]]:
+    """``centres``, unless the first points as centres cost less; then those, refined, as refining never adds cost."""
+    start = first_points(points, len(centres))
+    cost, start_cost = total_costs(points, centres, start)
+    return centres if cost <= start_cost else refine_centres(points, start, max_iter=iters)[0]
+
+
 def wholesale_kmeans(spark: SparkSession, root: str, k: int = 8, iters: int = 30, seed: int = 1) -> DataFrame:
+    """Cluster and squared distance of every customer; in all never dearer than the first ``k`` customers as centres."""
     pts = full_points(spark, root)
     vec = pts.withColumn("v", array_to_vector("values"))
     model = KMeans(k=k, maxIter=iters, seed=seed, featuresCol="v", predictionCol="cluster").fit(vec)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    centres = cheaper_centres(pts, [list(map(float, c)) for c in model.clusterCenters()], iters)
     near = nearest_centre(F.col("values"), centres)
     return pts.select("file_name", "line_no", near["idx"].cast("int").alias("cluster"), near["d"].alias("cost"))
 
@@ -119,9 +138,7 @@ def refine_centres(points: DataFrame, centres: list[list[float]], tol: float = 0
 def refine_centers_lloyd(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Lloyd refinement starting from the points of the k smallest (file_name, line_no)."""
     pts = full_points(spark, root)
-    start = [list(map(float, r["values"])) for r in
-             pts.orderBy("file_name", "line_no").limit(k).select("values").collect()]
-    centres, counts, _ = refine_centres(pts, start)
+    centres, counts, _ = refine_centres(pts, first_points(pts, k))
     rows = [(i, [float(x) for x in c], int(n)) for i, (c, n) in enumerate(zip(centres, counts))]
     return spark.createDataFrame(rows, "center int, coords array<double>, n_points bigint")
 

@@ -75,6 +75,13 @@ def test_older_followers_example(spark):
     assert [(r.id, r.n, r.mean_attr) for r in got] == [(1, 3, pytest.approx(8 / 3))]
 
 
+def test_dear_centres_give_way_to_the_first_points(spark):
+    points = spark.createDataFrame([("f", i, [float(x), 0.0]) for i, x in enumerate([0, 10, 1, 11])], "file_name string, line_no long, values array<double>")
+    assert wholesale.cheaper_centres(points, [[100.0, 0.0], [200.0, 0.0]], 30) == [[0.5, 0.0], [10.5, 0.0]]
+    good = [[0.4, 0.0], [10.4, 0.0]]
+    assert wholesale.cheaper_centres(points, good, 30) == good
+
+
 def test_kmeans_laws(spark, root):
     pts = wholesale.full_points(spark, root)
     X = np.array([r["values"] for r in pts.orderBy("file_name", "line_no").collect()])

@@ -121,6 +121,13 @@ def test_movie_pairs(spark, tmp_path):
     assert got == {(10, 20, "Ten", None, 2, 0.5, 2 / 3, 4 / 3), (20, 10, None, "Ten", 2, 0.5, 1.0, 4 / 3)}
 
 
+def test_pairs_of_a_user_with_many_movies(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "PAIR_BLOCK", 7)
+    liked = spark.createDataFrame([(u, m, m * 10) for u, n in ((1, 50), (2, 3), (3, 1)) for m in range(n)], "user_id long, movie_id long, of long")
+    got = sorted((r.user_id, r.movie_a, r.movie_b, r.n_a, r.n_b) for r in ratings.user_pairs(liked).collect())
+    assert got == sorted((u, a, b, a * 10, b * 10) for u, n in ((1, 50), (2, 3)) for a in range(n) for b in range(a + 1, n))
+
+
 def test_factor_profile(spark):
     factors = spark.createDataFrame([(1, [1.0, 4.0]), (2, [3.0, 4.0])], "id long, features array<double>")
     assert {tuple(r) for r in ratings.factor_profile(factors, "user").collect()} == {("user", 0, 2, 2.0, 2.0), ("user", 1, 2, 4.0, 0.0)}
