@@ -2,8 +2,8 @@
 
 Texts are lower-cased words. Every item is cut into all its windows of 15, 7, 3 or 1 words,
 the largest size that fits it; documents into such windows at every fourth word (or second, or
-first), close enough that a copy, also one with changes, holds a whole unchanged window wherever it
-starts. A window's fingerprint takes, for each of 64 bits, the majority of its words'
+first), close enough that an exact copy holds a whole window wherever it starts. So do nearly all copies
+with changes; one whose changes leave no window as it was can be missed. A window's fingerprint takes, for each of 64 bits, the majority of its words'
 hashes. Fingerprints within ``RADIUS`` bits agree in at least one of ``RADIUS + 1`` blocks of bits;
 a join on each block finds them all.
 
