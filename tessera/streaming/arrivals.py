@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 TEXT = {"sep": "\t", "lineSep": "\n", "quote": "", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false"}
 
+#: Rows of one landed file, when files are landed together.
+LANDED_ROWS = 50_000
+
 
 def land_files(rows: DataFrame, landing: str, name: str = "file_name", arrived: str | None = None) -> str:
     """Writes one Parquet file for each ``name`` into a watched folder.
@@ -34,6 +37,24 @@ def land_files(rows: DataFrame, landing: str, name: str = "file_name", arrived:
     return landing
 
 
+def land_together(rows: DataFrame, landing: str, key: str, arrived: str) -> str:
+    """Lands rows in files of about ``LANDED_ROWS``, in order of arrival, then of ``key``.
+
+    Rows with the same ``key`` stay in one file. The number of files follows the rows, however many keys
+    there are.
+    """
+    spark = rows.sparkSession
+    files = max(1, -(-rows.count() // LANDED_ROWS))
+    (rows.withColumn("arrival", F.min(arrived).over(Window.partitionBy(key)))
+     .repartitionByRange(files, "arrival", key).drop("arrival").write.mode("append").parquet(landing))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    landed = sorted((f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    for place, path in enumerate(landed, 1):
+        store.setTimes(path, place, -1)
+    return landing
+
+
 def open_store(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame:
     """What the folder ``path`` holds, which may be nothing yet."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

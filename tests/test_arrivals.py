@@ -117,3 +117,15 @@ def test_slots_hold_whole_seconds_and_add_up_to_all_words(spark, tmp_path):
         feed.withColumn("arrived_at", F.col("at").cast(kind)).drop("at").write.parquet(f"{root}/feed_lines.parquet")
         got = {tuple(r) for r in feeds.socket_word_counts(spark, root).collect()}
         assert got == {(1481500800, "a", 2), (1481500800, "b", 1), (1481500802, "a", 1)}
+
+
+@pytest.mark.parametrize("query,key", [(feeds.stream_file_word_counts, "file_name")])
+@pytest.mark.parametrize("landed_rows", [50_000, 20])
+def test_many_small_files_are_counted_in_few_batches(spark, tmp_path, monkeypatch, query, key, landed_rows):
+    monkeypatch.setattr(arrivals, "LANDED_ROWS", landed_rows)
+    feed = spark.range(600).selectExpr("concat('f', id div 2) as file_name", "id % 2 as line_no", "concat('a b', id % 2) as value",
+                                       "timestamp_seconds(1481500800 + 2 * (id div 2) + id % 2) as arrived_at")
+    feed.write.parquet(f"{tmp_path}/feed_lines.parquet")
+    got = query(spark, str(tmp_path), work_dir=f"{tmp_path}/work").collect()
+    assert len(got) == 900 and len({r[key] for r in got}) == 300 and {(r.word, r.n) for r in got} == {("a", 2), ("b0", 1), ("b1", 1)}
+    assert wc.read_sink(spark, f"{tmp_path}/work/sink").select("batch_id").distinct().count() == 1
