@@ -56,10 +56,10 @@ def utc_seconds(df: DataFrame, column: str) -> Column:
 
 
 def slot_word_counts_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                            slots_per_batch: int = 100) -> StreamingQuery:
-    """Counts the words of lines that were landed by slot of arrival, ``batch_start``; a slot is never divided."""
+                            files_per_batch: int = 100) -> StreamingQuery:
+    """Counts the words of lines by slot of arrival, ``batch_start``. The lines of a slot have landed in one file."""
     return watch(spark, landing, "value string, batch_start long", partial(_count, sink=sink, key="batch_start"),
-                 checkpoint, slots_per_batch)
+                 checkpoint, files_per_batch)
 
 
 def socket_word_counts_stream(spark: SparkSession, host: str, port: int, sink: str, checkpoint: str,

@@ -119,7 +119,7 @@ def test_slots_hold_whole_seconds_and_add_up_to_all_words(spark, tmp_path):
         assert got == {(1481500800, "a", 2), (1481500800, "b", 1), (1481500802, "a", 1)}
 
 
-@pytest.mark.parametrize("query,key", [(feeds.stream_file_word_counts, "file_name")])
+@pytest.mark.parametrize("query,key", [(feeds.stream_file_word_counts, "file_name"), (feeds.socket_word_counts, "batch_start")])
 @pytest.mark.parametrize("landed_rows", [50_000, 20])
 def test_many_small_files_are_counted_in_few_batches(spark, tmp_path, monkeypatch, query, key, landed_rows):
     monkeypatch.setattr(arrivals, "LANDED_ROWS", landed_rows)
