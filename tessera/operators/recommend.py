@@ -142,7 +142,10 @@ def _cells(user_factors: DataFrame, item_factors: DataFrame, user_col: str, item
 
 
 def _users_in_cells(batches):
-    """For each batch, a list of (user, item ids, the user's scores for them, relevant ids, their scores)."""
+    """For each user of a cell: the user, item ids, the user's scores for them, relevant ids, their scores.
+
+    Only one user's scores are held at a time.
+    """
     cell = user = scores = matrix = None
     ids, vectors = [], []
     for batch in batches:
@@ -151,7 +154,6 @@ def _users_in_cells(batches):
         items, users, own = (pc.fill_null(batch.column(c), 0).to_numpy() for c in ("items", "users", "user"))
         is_item = batch.column("user").is_null().to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(np.r_[True, np.any([np.diff(x) != 0 for x in (items, users, own, is_item.view(np.int8))], axis=0)])
-        found = []
         for a, b in zip(starts, [*starts[1:], batch.num_rows]):
             if cell != (items[a], users[a]):
                 cell, user, matrix, ids, vectors = (items[a], users[a]), None, None, [], []
@@ -163,7 +165,7 @@ def _users_in_cells(batches):
             if not ids:
                 continue
             if matrix is None:
-                cell_ids, matrix = np.concatenate(ids), np.ascontiguousarray(np.concatenate(vectors).T)
+                cell_ids, matrix, vectors = np.concatenate(ids), np.ascontiguousarray(np.concatenate(vectors).T), []
             if user != own[a]:
                 # One factor after the other, as the column function ``dot`` adds them, so equal pairs score equal.
                 user, scores = own[a], np.zeros(len(cell_ids))
@@ -171,39 +173,46 @@ def _users_in_cells(batches):
                     scores += weight * column
             rated = batch.column("score").slice(a, b - a)
             known = rated.is_valid()
-            found.append((user, cell_ids, scores, batch.column("item").slice(a, b - a).filter(known).to_numpy(), rated.drop_null().to_numpy()))
-        yield found
+            yield user, cell_ids, scores, batch.column("item").slice(a, b - a).filter(known).to_numpy(), rated.drop_null().to_numpy()
 
 
-def _emit(rows: list, names: list[str]):
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], names)
+def _emit(rows, names: list[str], together: int = 10_000):
+    """The columns that ``rows`` gives user by user, so many values at a time."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[0])
+        if size >= together:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
 
 
 def _count_better(batches, names: list[str]):
     """How many items of the cell rank before each relevant item."""
-    for found in _users_in_cells(batches):
-        rows = []
-        for user, ids, scores, rated, own in found:
+    def rows():
+        for user, ids, scores, rated, own in _users_in_cells(batches):
             if len(rated):
                 order = np.lexsort((ids, -scores))
                 falling, by_rank = -scores[order], ids[order]
                 first, last = np.searchsorted(falling, -own), np.searchsorted(falling, -own, "right")
                 better = first + [np.searchsorted(by_rank[i:j], x) for i, j, x in zip(first, last, rated)]
-                rows.append((np.full(len(rated), user), rated, better))
-        yield from _emit(rows, names)
+                yield np.full(len(rated), user), rated, better
+
+    return _emit(rows(), names)
 
 
 def _best(batches, k: int, names: list[str]):
     """The best ``k`` items of the cell for each user."""
-    for found in _users_in_cells(batches):
-        rows = []
-        for user, ids, scores, _, _ in found:
+    def rows():
+        for user, ids, scores, _, _ in _users_in_cells(batches):
             least = np.partition(scores, -k)[-k] if k < len(scores) else -np.inf
             top = np.flatnonzero(scores >= least)
             top = top[np.lexsort((ids[top], -scores[top]))[:k]]
-            rows.append((np.full(len(top), user), ids[top], scores[top]))
-        yield from _emit(rows, names)
+            yield np.full(len(top), user), ids[top], scores[top]
+
+    return _emit(rows(), names)
 
 
 def relevant_item_ranks(user_factors: DataFrame, item_factors: DataFrame, relevant: DataFrame,

@@ -1,4 +1,6 @@
+import tracemalloc
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +116,22 @@ def test_model_query_laws(spark):
         assert all(a[1] >= b[1] for a, b in zip(rows, rows[1:]))
     seg = ratings.factor_segments(spark, root)
     assert seg.where("cluster < 0 OR cluster > 4").count() == 0
+
+
+@pytest.mark.parametrize("count", [rec._best, rec._count_better])
+def test_rankings_hold_the_scores_of_one_user(count):
+    n_items, n_users = 4000, 1000
+    rng = np.random.default_rng(3)
+    rows = [(0, 0, None, i, rng.random(2).tolist(), None) for i in range(n_items)]
+    for u in range(n_users):
+        rows += [(0, 0, u, None, rng.random(2).tolist(), None), (0, 0, u, 7, None, 0.5)][:1 if count is rec._best else 2]
+    kinds = [("items", pa.int32()), ("users", pa.int32()), ("user", pa.int64()), ("item", pa.int64()),
+             ("features", pa.list_(pa.float64())), ("score", pa.float64())]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*rows), kinds)], [n for n, _ in kinds])
+    more = {"k": 3} if count is rec._best else {}
+    tracemalloc.start()
+    found = sum(b.num_rows for b in count(iter([batch]), names=["user_id", "movie_id", "value"], **more))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == n_users * more.get("k", 1)
+    assert peak < 8 * n_items * n_users / 4
