@@ -6,9 +6,10 @@ of their own, about ``OWN`` times the square root of the corpus' tokens, so the
 the corpus and still fits a task. All others share vectors by hash, and smoothed counts tell those
 that share one apart.
 
-Entries are dealt by frequency into classes, as many as a class has entries. The model predicts the
-class and then the entry in it, so a probability is normalised over both and costs the square root of
-the vocabulary. Training contrasts every class and entry with ``NOISE`` others drawn by frequency.
+Entries are dealt by frequency into classes, frequent ones into small classes. The model predicts the
+class and then the entry in it, so a probability is normalised over both and costs less than the square
+root of the vocabulary. Training contrasts every class and entry with ``NOISE`` others drawn by
+frequency; neighbours of one class share these.
 Every task trains a copy on its own texts, and the copies are averaged in a tree, each vector
 weighted by how often a copy has used it. A copy has texts enough to be worth its size.
 
@@ -26,6 +27,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,19 +37,36 @@ from tessera.session import table
 
 OWN, ORDER, WIDTH = 16, 3, 16
 NOISE, RATE = 4, 0.1
+#: Tokens of one class that are contrasted with the same noise, at most.
+ALIKE = 8
 #: Tokens of one training step, and of one step of scoring.
 BATCH, SCORED = 4096, 65536
+#: Contexts whose scores fit a core's cache.
+SCORED_AT_ONCE = 256
 #: Tokens that a copy is trained on for each entry of the vocabulary, at least.
 WORTH = 16
 #: Vectors in one row of a saved copy.
 PIECE = 16384
 FAN_IN = 32
-#: The end of a text; no word holds a space.
-END = b" "
+#: Bytes of text that are cut into tokens at once.
+TEXT_AT_ONCE = 4 << 20
 
 
-def tokens(text: str | None) -> list[bytes]:
-    return [*(text or "").encode().lower().split(), END]
+def _tokens(batches):
+    """For some rows at a time: the rows, their different tokens, the place of each token among these, and tokens in each row."""
+    for b in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(b.column("text")), 0).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(size // TEXT_AT_ONCE, prepend=0)).tolist()
+        for i, j in zip([0, *cuts], [*cuts, b.num_rows], strict=True):
+            if i == j:
+                continue
+            rows = b.slice(i, j - i)
+            text = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(rows.column("text"), "")))
+            # What is split off after the last space is the end.
+            text = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(text, "", " "))
+            words = pc.ascii_split_whitespace(text)
+            coded = words.flatten().dictionary_encode()
+            yield rows, coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy(), pc.list_value_length(words).to_numpy()
 
 
 def token_hash(token: bytes) -> int:
@@ -60,12 +79,11 @@ def _count(batches):
         return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["token", "n"])
 
     counts = Counter()
-    for b in batches:
-        for text in b.column("text").to_pylist():
-            counts.update(tokens(text))
-            if len(counts) > 400_000:
-                yield out(counts)
-                counts = Counter()
+    for _, words, places, _ in _tokens(batches):
+        counts.update(dict(zip(words, np.bincount(places, minlength=len(words)).tolist(), strict=True)))
+        if len(counts) > 400_000:
+            yield out(counts)
+            counts = Counter()
     yield out(counts)
 
 
@@ -102,8 +120,8 @@ class Vocabulary:
 
     def entries(self, words: list[bytes]) -> np.ndarray:
         ids = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
-        for k in np.flatnonzero(ids < 0):
-            ids[k] = len(self.n) + crc32(words[k]) % len(self.shared)
+        rare = np.flatnonzero(ids < 0)
+        ids[rare] = np.fromiter((crc32(words[k]) for k in rare.tolist()), np.int64, len(rare)) % len(self.shared) + len(self.n)
         return ids
 
 
@@ -115,11 +133,14 @@ class Model:
 
     def __init__(self, own: int, frequencies: np.ndarray):
         self.own, self.n = own, len(frequencies)
-        self.side = math.isqrt(self.n - 1) + 1
-        classes = np.add.reduceat(frequencies, np.arange(0, self.n, self.side))
-        self.ends = np.cumsum(np.r_[0, frequencies, classes])
-        of_class = np.repeat(classes, self.side)[:self.n]
-        self.prior = np.log(np.r_[frequencies / of_class, classes]).astype(np.float32)
+        # This many classes, so filled, leave the fewest entries to compare a token with.
+        mass = np.cumsum(np.sqrt(frequencies))
+        of_class = np.ceil(mass / mass[-1] * 0.6 * math.sqrt(self.n))
+        self.starts, self.of_class = np.unique(of_class, return_index=True, return_inverse=True)[1:]
+        classes = np.add.reduceat(frequencies, self.starts)
+        self.starts = np.append(self.starts, self.n)
+        self.ends, self.class_ends = np.cumsum(np.append(0, frequencies)), np.cumsum(classes)
+        self.prior = np.log(np.r_[frequencies / classes[self.of_class], classes]).astype(np.float32)
         # One more vector stands for the places before a text.
         self.vectors = np.zeros((self.n + 1 + len(self.prior) + ORDER, WIDTH), np.float32)
         self.into, self.out, self.near = np.split(self.vectors, [self.n + 1, self.n + 1 + len(self.prior)])
@@ -129,83 +150,131 @@ class Model:
         self.used = np.full(len(self.vectors), 1e-6, np.float32)
         self.random = np.random.default_rng(2)
 
-    def _before(self, texts: list[np.ndarray]) -> np.ndarray:
-        """The entries before each token, the nearest first."""
-        padded = np.concatenate([x for t in texts for x in (np.full(ORDER, self.n), t)])
+    def _padded(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of all texts in one row, places before a text first, and where the tokens stand in it."""
         sizes = np.array([len(t) for t in texts])
+        start = np.full(ORDER, self.n)
         at = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(texts) + 1) * ORDER, sizes)
-        return padded[at[:, None] - np.arange(1, ORDER + 1)]
+        return np.concatenate([x for t in texts for x in (start, t)]), at
 
     def _contexts(self, vectors: np.ndarray) -> np.ndarray:
-        context = np.einsum("tow,ow->tw", vectors, self.near)
+        """What stands before each place of the row."""
+        context = np.zeros_like(vectors)
+        for k, weights in enumerate(self.near, 1):
+            context[k:] += vectors[:-k] * weights
         context[:, -1] = 1
         return context
 
     def _step(self, rows: np.ndarray, steps: np.ndarray) -> None:
-        """Moves vectors by the sum of their steps, those often moved less."""
-        order = np.argsort(rows)
-        rows = rows[order]
-        first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-        step, rows, n = np.add.reduceat(steps.take(order, 0), first), rows[first], np.diff(np.r_[first, len(rows)])
-        self.squares[rows] += step * step
-        self.vectors[rows] += RATE * step / np.sqrt(self.squares[rows])
+        """Moves vectors by the sum of their steps, those often moved less. ``rows`` rise."""
+        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        rows, n = rows[first], np.diff(np.append(first, len(rows)))
+        step = np.add.reduceat(steps.view(np.complex64), first).view(np.float32)  # two numbers at a time
+        squares = self.squares.take(rows, 0)
+        squares += step * step
+        self.squares[rows] = squares
+        step *= RATE
+        step /= np.sqrt(squares, out=squares)
+        self.vectors[rows] += step
         self.used[rows] += n
 
+    def _noise(self, classes: np.ndarray) -> np.ndarray:
+        """For each of the ``classes``, ``NOISE`` of its entries and as many classes, drawn by frequency."""
+        start, end = self.starts[classes][:, None], self.starts[classes + 1][:, None]
+        low, high = self.ends[start], self.ends[end]
+        drawn = self.random.random((2, len(classes), NOISE))
+        entries = np.searchsorted(self.ends, low + drawn[0] * (high - low), "right") - 1
+        others = np.searchsorted(self.class_ends, drawn[1] * self.class_ends[-1], "right")
+        return np.concatenate([np.clip(entries, start, end - 1), self.n + np.minimum(others, len(self.class_ends) - 1)], 1)
+
     def train(self, texts: list[np.ndarray]) -> None:
-        """One step of noise-contrastive estimation."""
-        before, entry = self._before(texts), np.concatenate(texts)
-        vectors = self.into.take(before, 0)
-        context = self._contexts(vectors)
-        # For the entry in its class and for the class: the range that noise comes from.
-        start = entry // self.side * self.side
-        low = np.stack([self.ends[start], np.full(len(entry), self.ends[self.n])], 1)[..., None]
-        high = np.stack([self.ends[np.minimum(start + self.side, self.n)], np.full(len(entry), self.ends[-1])], 1)[..., None]
-        noise = np.searchsorted(self.ends, low + self.random.random((len(entry), 2, NOISE)) * (high - low), "right") - 1
-        true = np.stack([entry, self.n + entry // self.side], 1)[..., None]
-        picked = np.minimum(np.concatenate([true, noise], 2), len(self.out) - 1).reshape(len(entry), -1)
-        out = self.out.take(picked, 0)
-        # Probability that a pick comes from the data and not from the noise, which has the prior's frequencies.
-        real = 1 / (1 + NOISE * np.exp(-np.clip(np.einsum("tpw,tw->tp", out, context), -30, 30)))
-        error = -real
-        error[:, ::NOISE + 1] += 1
-        into_context = np.einsum("tp,tpw->tw", error, out)
+        """One step of noise-contrastive estimation.
+
+        Tokens are taken in order of entry. Up to ``ALIKE`` neighbours of one class form a group, which is
+        contrasted with the same noise.
+        """
+        padded, at = self._padded(texts)
+        vectors = self.into.take(padded, 0)
+        order = at[np.argsort(padded[at])]
+        entry, context = padded[order], self._contexts(vectors).take(order, 0)
+        of_class = self.of_class[entry]
+        new = np.append(True, of_class[1:] != of_class[:-1])
+        new[::ALIKE] = True
+        first = np.flatnonzero(new)
+        group = np.cumsum(new) - 1
+        slot = group * ALIKE + np.arange(len(entry)) - first[group]
+        grouped = np.zeros((len(first) * ALIKE, WIDTH), np.float32)
+        grouped[slot] = context
+        grouped = grouped.reshape(-1, ALIKE, WIDTH)
+
+        def real(scores):
+            """Probability that a pick comes from the data and not from the noise, which has the prior's frequencies."""
+            return 1 / (1 + NOISE * np.exp(-np.clip(scores, -30, 30)))
+
+        # A group's class, then its noise.
+        picked = np.concatenate([self.n + of_class[first][:, None], self._noise(of_class[first])], 1)
+        out, true = self.out.take(picked, 0), self.out.take(entry, 0)
+        error = -real(grouped @ np.ascontiguousarray(out.transpose(0, 2, 1)))
+        error[..., 0] += 1
+        true_error = 1 - real(np.einsum("tw,tw->t", true, context))[:, None]
+        into_context = (error @ out).reshape(-1, WIDTH).take(slot, 0) + true_error * true
         into_context[:, -1] = 0
-        self._step(self.n + 1 + picked.ravel(), (error[..., None] * context[:, None]).reshape(-1, WIDTH))
-        by_place = np.einsum("tw,tow->ow", into_context, vectors)
-        self._step(before.ravel(), (into_context[:, None] * self.near).reshape(-1, WIDTH))
+        rows = np.concatenate([entry, picked.ravel()])
+        steps = np.concatenate([true_error * context, (error.transpose(0, 2, 1) @ grouped).reshape(-1, WIDTH)])
+        by_row = np.argsort(rows)
+        self._step(self.n + 1 + rows[by_row], steps.take(by_row, 0))
+
+        # A token is in the context of the next ones, by place.
+        after, into = np.zeros_like(vectors), np.zeros_like(vectors)
+        after[order] = into_context
+        for k, weights in enumerate(self.near, 1):
+            into[:-k] += after[k:] * weights
+        by_place = np.stack([np.einsum("tw,tw->w", after[k:], vectors[:-k]) for k in range(1, ORDER + 1)])
+        before = np.flatnonzero(padded == self.n)
+        self._step(np.append(entry, padded[before]), into.take(np.append(order, before), 0))
         self._step(np.arange(len(self.vectors) - ORDER, len(self.vectors)), by_place)
 
+    def _log_shares(self, context: np.ndarray, true: np.ndarray, low: int, high: int) -> np.ndarray:
+        """Log of the share of each ``true`` one among those from ``low`` to ``high``."""
+        out = self.out[low:high].copy()
+        out[:, -1] += self.prior[low:high]  # contexts end with 1
+        out, logs = np.ascontiguousarray(out.T), np.empty(len(true), np.float32)
+        every = np.ones(high - low, np.float32)
+        for i in range(0, len(true), SCORED_AT_ONCE):
+            scores, rows = context[i:i + SCORED_AT_ONCE] @ out, true[i:i + SCORED_AT_ONCE] - low
+            right, top = scores[np.arange(len(rows)), rows], 0
+            if scores.max() > 60 or right.min() < -60:  # too far from 0 for plain exponentials
+                top = scores.max(1)
+                scores -= top[:, None]
+            logs[i:i + SCORED_AT_ONCE] = right - top - np.log(np.exp(scores, out=scores) @ every)
+        return logs
+
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log10 probability of each text's entries."""
-        def log_shares(context, true, low, high):
-            scores = context @ self.out[low:high].T + self.prior[low:high]
-            top = scores.max(1)
-            right = scores[np.arange(len(true)), true - low]
-            scores -= top[:, None]
-            return right - top - np.log(np.exp(scores, out=scores).sum(1))
-
-        entry = np.concatenate(texts)
-        context, of_class = self._contexts(self.into.take(self._before(texts), 0)), entry // self.side
-        logs, order = np.zeros(len(entry)), np.argsort(of_class, kind="stable")
-        cuts = np.searchsorted(of_class[order], np.arange(of_class.max() + 2))
-        parts = [(order[i:min(i + 2048, hi)], c * self.side) for c, (lo, hi) in enumerate(zip(cuts, cuts[1:], strict=False)) for i in range(lo, hi, 2048)]
-        for rows, low in parts:
-            logs[rows] = log_shares(context.take(rows, 0), entry[rows], low, min(low + self.side, self.n))
-        for i in range(0, len(entry), 2048):
-            logs[i:i + 2048] += log_shares(context[i:i + 2048], self.n + of_class[i:i + 2048], self.n, len(self.out))
+        padded, at = self._padded(texts)
+        order = np.argsort(padded[at])
+        entry, context = padded[at[order]], self._contexts(self.into.take(padded, 0)).take(at[order], 0)
+        of_class = self.of_class[entry]
+        sorted_logs = self._log_shares(context, self.n + of_class, self.n, len(self.out)).astype(float)
+        cuts = np.flatnonzero(np.append(True, of_class[1:] != of_class[:-1]))
+        for i, j in zip(cuts, np.append(cuts[1:], len(entry)), strict=True):
+            sorted_logs[i:j] += self._log_shares(context[i:j], entry[i:j], *self.starts[of_class[i]:of_class[i] + 2])
+        logs = np.empty(len(entry))
+        logs[order] = sorted_logs
         return np.add.reduceat(logs, np.cumsum([0, *map(len, texts[:-1])])) / math.log(10)
 
 
-def _groups(batches, most: int):
-    """Neighbouring rows with about ``most`` tokens: batch, first row, and the tokens of each."""
-    for b in batches:
-        start, words, size = 0, [], 0
-        for i, text in enumerate(b.column("text")):
-            words.append(tokens(text.as_py()))
-            size += len(words[-1])
-            if size >= most or i == b.num_rows - 1:
-                yield b, start, words
-                start, words, size = i + 1, [], 0
+def _together(texts: list[np.ndarray], most: int):
+    """Neighbouring texts with at most ``most`` tokens together, or a longer one alone."""
+    some, size = [], 0
+    for text in texts:
+        if some and size + len(text) > most:
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text)
+    if some:
+        yield some
 
 
 def fit(texts: DataFrame, vocabulary: Vocabulary) -> Model:
@@ -214,18 +283,13 @@ def fit(texts: DataFrame, vocabulary: Vocabulary) -> Model:
     known = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def train(batches):
-        model, seen = Model(own, frequencies), 0
-        for _, _, words in _groups(batches, BATCH):
-            ids = [known.value.entries(w) for w in words]
+        model, seen = Model(own, frequencies), False
+        for _, words, places, sizes in _tokens(batches):
+            texts = np.split(known.value.entries(words)[places], np.cumsum(sizes)[:-1])
             # A long text takes several steps.
-            pieces = [i[k:k + BATCH] for i in ids for k in range(0, len(i), BATCH)]
-            while pieces:
-                size, some = 0, []
-                while pieces and (not some or size + len(pieces[0]) <= BATCH):
-                    size += len(pieces[0])
-                    some.append(pieces.pop(0))
+            for some in _together([t[k:k + BATCH] for t in texts for k in range(0, len(t), BATCH)], BATCH):
                 model.train(some)
-                seen += size
+            seen = True
         for k in range(0, len(model.vectors) if seen else 0, PIECE):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([k], pa.int64()),
@@ -263,15 +327,19 @@ def score(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Mod
 
     def run(batches):
         vocabulary, model = shipped.value
-        for b, start, words in _groups(batches, SCORED):
-            ids = [vocabulary.entries(w) for w in words]
-            rare = [[token_hash(ws[k]) for k in np.flatnonzero(i >= own)] for ws, i in zip(words, ids, strict=True)]
-            n = np.array([len(i) for i in ids])
-            base = np.array([log_n[i].sum() for i in ids]) - n * log_all
-            modelled = model.log_probabilities(ids) - np.array([log_shared[i].sum() for i in ids])
+        for rows, words, places, n in _tokens(batches):
+            entries = vocabulary.entries(words)
+            hashes = np.zeros(len(words), np.int64)
+            for k in np.flatnonzero(entries >= own).tolist():
+                hashes[k] = token_hash(words[k])
+            ids, ends = entries[places], np.append(0, np.cumsum(n))
+            of_text = lambda values: np.add.reduceat(values, ends[:-1])
+            modelled = [model.log_probabilities(some) for some in _together(np.split(ids, ends[1:-1]), SCORED)]
+            rare = np.append(0, np.cumsum(ids >= own))[ends]
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id").slice(start, len(ids)), pa.array(n), pa.array(n - [len(r) for r in rare], pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(modelled, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
+                [rows.column("doc_id"), pa.array(n, pa.int64()), pa.array(n - np.diff(rare), pa.int64()),
+                 pa.array(of_text(log_n[ids]) - n * log_all), pa.array(np.concatenate(modelled) - of_text(log_shared[ids])),
+                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashes[places[ids >= own]]))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     shape = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<long>"

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -124,6 +125,28 @@ def test_class_probabilities_add_up():
     assert abs(sum(10 ** (a - before) for a in after) - 1) < 1e-3
 
 
+def test_frequent_words_are_compared_with_few_others():
+    frequencies = 1 / np.arange(1, 100_001)
+    model = language_model.Model(100_000, frequencies / frequencies.sum())
+    sizes = np.diff(model.starts)
+    compared = len(sizes) + (frequencies * np.repeat(sizes, sizes)).sum() / frequencies.sum()
+    assert sizes.sum() == 100_000 and compared < 1.4 * math.sqrt(100_000)
+
+
+def test_tokens_are_words_between_ascii_spaces_and_an_end():
+    # Made-up texts: all ASCII spaces, other spaces and separators, upper case beyond ASCII, blank and missing texts.
+    texts = [" A  b\t\nC\x0b\x0c\rd ", "e\x1cf g\x85h\u00a0i\u2003j", "\u00c4Z A", "", " \n ", None, "a" * 50, "a b"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    for size in (10, 1 << 20):
+        got = []
+        with pytest.MonkeyPatch.context() as m:
+            m.setattr(language_model, "TEXT_AT_ONCE", size)
+            for rows, words, places, sizes in language_model._tokens(iter([batch])):
+                assert rows.num_rows == len(sizes)
+                got += [[words[k] for k in part] for part in np.split(places, np.cumsum(sizes)[:-1])]
+        assert got == [[*(t or "").encode().lower().split(), b""] for t in texts]
+
+
 def test_words_just_before_predict_the_next():
     # Made-up texts of 1,500 equally frequent words, each always followed by the same one.
     rng = np.random.default_rng(4)
