@@ -172,8 +172,9 @@ def _chunks(batches, tokenizers: Tokenizers, limit: int):
             sizes.append(len(words))
             held += len(text.as_py() or "")
             if held >= limit:
-                yield pa.array(ids, of_type), np.concatenate(codes), np.array(sizes), list(place)
+                chunk = pa.array(ids, of_type), np.concatenate(codes), np.array(sizes), list(place)
                 ids, codes, sizes, place, held = [], [], [], defaultdict(count().__next__), 0
+                yield chunk
     if ids:
         yield pa.array(ids, of_type), np.concatenate(codes), np.array(sizes), list(place)
 
@@ -187,42 +188,48 @@ def _lists(ends: np.ndarray, values) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
 
 
-def _align(batches, files, limit: int):
+def _aligned_rows(number: int, chunk: tuple, tokenizers: Tokenizers) -> pa.RecordBatch:
     """One row for each document, with its words by number.
 
     Words and id pairs are numbered in the order in which their chunk first has them, so each row also
     lists what is new with it: the links of its new words, and new pairs with their count in the chunk.
     """
+    ids, codes, sizes, words = chunk
+    aligned = AlignedWords(words, tokenizers)
+    told = (_sums(~aligned.known[codes], sizes) == 0) & (sizes > 0)
+    ends = np.append(0, np.cumsum(sizes))
+    group_texts = aligned.texts()
+    digests = [hashlib.sha256(";".join(map(group_texts.__getitem__, codes[i:j])).encode()).hexdigest() if known else ""
+               for i, j, known in zip(ends, ends[1:], told)]
+    numbers = [_sums(n[codes], sizes) * told for n in (aligned.n_a, aligned.n_b, aligned.n_groups, aligned.n_links)]
+
+    by_word = np.argsort(aligned.link_word, kind="stable")
+    ids_of_links = (aligned.a_ids[aligned.link_a] << 32 | aligned.b_ids[aligned.link_b])[by_word]
+    pairs, first, links = np.unique(ids_of_links, return_index=True, return_inverse=True)
+    order = np.argsort(first)
+    pairs, links = pairs[order], np.argsort(order)[links].astype(np.int32)
+    # So many words, links and pairs are known once each document is read.
+    words_known = np.append(0, np.maximum.accumulate(codes) + 1)[ends]
+    links_known = np.append(0, np.cumsum(aligned.n_links))[words_known]
+    pairs_known = np.append(0, np.maximum.accumulate(links) + 1)[links_known]
+    codes = codes[np.repeat(told, sizes)]
+    seen = np.bincount(codes, minlength=len(words))
+    times = np.bincount(links, seen[aligned.link_word[by_word]], len(pairs)).astype(np.int64)
+    counted = pa.StructArray.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, times)], ["a", "b", "n"])
+
+    of_chunk = np.full(len(ids), TaskContext.get().partitionId() << 32 | number)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(of_chunk), pa.array(np.arange(len(ids))), ids, *map(pa.array, numbers), pa.array(digests, pa.string()),
+         _lists(np.append(0, np.cumsum(sizes * told)), codes), _lists(words_known, aligned.n_links.astype(np.int32)),
+         _lists(links_known, links), pa.array(pairs_known[:-1].astype(np.int64)), _lists(pairs_known, counted)],
+        ["chunk", "place", "doc_id", *NUMBERS, "groups_sha256", "words", "n_word_links", "word_links", "pairs_before", "pairs"])
+
+
+def _align(batches, files, limit: int):
     tokenizers = Tokenizers(*files.value)
-    for number, (ids, codes, sizes, words) in enumerate(_chunks(batches, tokenizers, limit)):
-        aligned = AlignedWords(words, tokenizers)
-        told = (_sums(~aligned.known[codes], sizes) == 0) & (sizes > 0)
-        ends = np.append(0, np.cumsum(sizes))
-        group_texts = aligned.texts()
-        digests = [hashlib.sha256(";".join(map(group_texts.__getitem__, codes[i:j])).encode()).hexdigest() if known else ""
-                   for i, j, known in zip(ends, ends[1:], told)]
-        numbers = [_sums(n[codes], sizes) * told for n in (aligned.n_a, aligned.n_b, aligned.n_groups, aligned.n_links)]
-
-        by_word = np.argsort(aligned.link_word, kind="stable")
-        ids_of_links = (aligned.a_ids[aligned.link_a] << 32 | aligned.b_ids[aligned.link_b])[by_word]
-        pairs, first, links = np.unique(ids_of_links, return_index=True, return_inverse=True)
-        order = np.argsort(first)
-        pairs, links = pairs[order], np.argsort(order)[links].astype(np.int32)
-        # So many words, links and pairs are known once each document is read.
-        words_known = np.append(0, np.maximum.accumulate(codes) + 1)[ends]
-        links_known = np.append(0, np.cumsum(aligned.n_links))[words_known]
-        pairs_known = np.append(0, np.maximum.accumulate(links) + 1)[links_known]
-        codes = codes[np.repeat(told, sizes)]
-        seen = np.bincount(codes, minlength=len(words))
-        times = np.bincount(links, seen[aligned.link_word[by_word]], len(pairs)).astype(np.int64)
-        counted = pa.StructArray.from_arrays([pa.array(x) for x in (pairs >> 32, pairs & 0xFFFFFFFF, times)], ["a", "b", "n"])
-
-        chunk = np.full(len(ids), TaskContext.get().partitionId() << 32 | number)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(chunk), pa.array(np.arange(len(ids))), ids, *map(pa.array, numbers), pa.array(digests, pa.string()),
-             _lists(np.append(0, np.cumsum(sizes * told)), codes), _lists(words_known, aligned.n_links.astype(np.int32)),
-             _lists(links_known, links), pa.array(pairs_known[:-1].astype(np.int64)), _lists(pairs_known, counted)],
-            ["chunk", "place", "doc_id", *NUMBERS, "groups_sha256", "words", "n_word_links", "word_links", "pairs_before", "pairs"])
+    for number, chunk in enumerate(_chunks(batches, tokenizers, limit)):
+        # In a function of its own, so that what a chunk needs is let go before the next one.
+        yield _aligned_rows(number, chunk, tokenizers)
 
 
 def _add_counts(docs: pa.Table, pairs: pa.Table) -> pa.Table:

@@ -2,9 +2,12 @@
 
 import hashlib
 import os
+import weakref
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import token_alignment as alignment
@@ -108,3 +111,20 @@ def test_cuts_keep_equal_ends_together():
         cuts = alignment.cut_evenly(a, b, 5)
         assert all(not set(a[:i]) & set(b[j:]) and not set(a[i:]) & set(b[:j]) for i, j in cuts)
         assert all(4 <= i + j - k - m <= 6 for (k, m), (i, j) in zip(cuts, cuts[1:-1]))
+
+
+def test_a_chunk_is_let_go_before_the_next(monkeypatch):
+    alive, most = weakref.WeakSet(), []
+
+    class Watched(alignment.AlignedWords):
+        def __init__(self, *args):
+            most.append(len(alive))
+            alive.add(self)
+            super().__init__(*args)
+
+    monkeypatch.setattr(alignment, "AlignedWords", Watched)
+    files = [open(os.path.join(os.environ["TOKENIZER_DIR"], f), "rb").read() for f in (alignment.BYTE_BPE, alignment.PIECE_BPE)]
+    monkeypatch.setattr(alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2, 3]), pa.array(["a b", "c d", "e f"])], ["doc_id", "text"])
+    assert sum(b.num_rows for b in alignment._align(iter([batch]), SimpleNamespace(value=files), 1)) == 3
+    assert most == [0, 0, 0]
